@@ -138,6 +138,11 @@ def samples_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stages(spark, data_dir).long
 
 
+def repeated_sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample keys with more than one reading of a parameter (the pivot's precondition)."""
+    return samples.repeated_sample_readings(_stages(spark, data_dir).typed)
+
+
 def exclusion_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_inputs(spark, data_dir)
     return samples.exclusion_matches(inputs.exclusions, build(inputs).wide)
@@ -292,6 +297,19 @@ def collection_wide(
     )
 
 
+def collection_empty_sites(
+    spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
+) -> DataFrame:
+    """Member sites of a collection with no current reading of its measurements."""
+    scanned = collection_scan(spark, data_dir, collection)
+    return coll.collection_empty_sites(scanned, read_table(spark, data_dir, "collections"), collection)
+
+
+def display_guidelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guideline limits as drawn beside distribution charts."""
+    return guidelines.display_guidelines(read_table(spark, data_dir, "determinands"))
+
+
 def series_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return coll.series_to_rows(read_table(spark, data_dir, "series"))
 

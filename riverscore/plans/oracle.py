@@ -62,6 +62,9 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "tf_index": ("tf_stats",),
     "three_factor_contribution": ("tf_stats", "tf_index"),
     "wqi_nightly_run": ("index_long",),
+    "repeated_sample_readings": ("typed_readings",),
+    "collection_empty_sites": ("collection_scan",),
+    "display_guidelines": (),
 }
 
 # Jobs whose result is, by definition, another job's result.
@@ -113,6 +116,9 @@ JOBS = (
     "parse_censored",
     "strip_all_censors",
     "parse_quality_code",
+    "repeated_sample_readings",
+    "collection_empty_sites",
+    "display_guidelines",
 )
 
 
