@@ -65,9 +65,11 @@ def passes_quality(quality: Column | str, min_quality: int) -> Column:
 def in_programme(project: Column | str, programme: str) -> Column:
     """Readings of the programme pass, and so do readings with no programme.
 
-    Text compares byte for byte: 'SW SoE ' is another programme.
+    Text compares byte for byte: 'SW SoE ' is another programme.  Written
+    as ``= OR IS NULL`` so that Parquet takes it as a pushed filter.
     """
-    return F.coalesce(_col(project) == F.lit(programme), F.lit(True))
+    p = _col(project)
+    return (p == F.lit(programme)) | p.isNull()
 
 
 def parameter_label(public_name: Column | str, units: Column | str) -> Column:

@@ -50,13 +50,13 @@ def collection_scan(
 ) -> DataFrame:
     """Current readings of every member site with every member measurement.
 
-    Sites and measurements are two separate semi joins against the distinct
-    members, so the selection is the cross product of the member sets
-    without materialising it.  Optional half-open period and exact project.
+    Sites and measurements are two separate semi joins against the member
+    rows (repeats change nothing in a semi join), so the selection is every
+    combination of the member sets without materialising it.  Optional half-open period and exact project.
     """
     rows = _members(collections, collection)
-    sites = rows.select("site").distinct()
-    measurements = rows.select("measurement").distinct()
+    sites = rows.select("site")
+    measurements = rows.select("measurement")
     df = time_range(current, start, end)
     if project is not None:
         df = df.where(F.col("project") == F.lit(project))

@@ -98,9 +98,7 @@ def observations_scan(
     Nothing is parsed and no programme or quality filter applies; site
     name and region are attached.
     """
-    wanted = F.broadcast(
-        determinands.where(F.col("measurement").isNotNull()).select("measurement").distinct()
-    )
+    wanted = F.broadcast(determinands.where(F.col("measurement").isNotNull()).select("measurement"))
     return (
         time_range(current, start, end)
         .join(wanted, "measurement", "left_semi")

@@ -151,21 +151,15 @@ def index_band(scores_by_window: DataFrame, bands: DataFrame) -> DataFrame:
 
     The lowest band also takes scores below its low and the highest band
     every score at or above its low; a NULL index gets no band.  The band
-    table is small and fixed, so the range condition is a broadcast
-    nested-loop join against at most a handful of rows; the band edges are
-    computed once from the table.
+    table is small and fixed (five rows), so the range condition is a
+    broadcast nested-loop join against it; the outer edges come from two
+    scalar subqueries over the band table.
     """
-    edges = Window.orderBy("low")
-    ranked = bands.select(
-        "band",
-        "low",
-        "high",
-        F.row_number().over(edges).alias("_i"),
-        F.count("*").over(Window.partitionBy()).alias("_n"),
-    )
-    lo = F.when(F.col("_i") == 1, F.lit(None).cast("double")).otherwise(F.col("low"))
-    hi = F.when(F.col("_i") == F.col("_n"), F.lit(None).cast("double")).otherwise(F.col("high"))
-    table = F.broadcast(ranked.select("band", lo.alias("_lo"), hi.alias("_hi")))
+    lowest = bands.select(F.min("low")).scalar()
+    highest = bands.select(F.max("low")).scalar()
+    lo = F.when(F.col("low") == lowest, F.lit(None).cast("double")).otherwise(F.col("low"))
+    hi = F.when(F.col("low") == highest, F.lit(None).cast("double")).otherwise(F.col("high"))
+    table = F.broadcast(bands.select("band", lo.alias("_lo"), hi.alias("_hi")))
     w = F.col("wqi")
     cond = (F.col("_lo").isNull() | (w >= F.col("_lo"))) & (F.col("_hi").isNull() | (w < F.col("_hi")))
     windows = scores_by_window.select(*WINDOW_KEY, "wqi")

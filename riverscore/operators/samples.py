@@ -85,9 +85,10 @@ def exclude_samples(wide: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Drop samples whose sample_id is on the exclusion list, as exact text.
 
     A sample with no sample_id stays; repeated or unmatched list rows
-    change nothing (anti join on the distinct ids).
+    change nothing.  The anti join needs no distinct ids, so the list is
+    not shuffled; it is broadcast when Spark's size estimate allows.
     """
-    ids = exclusions.where(F.col("sample_id").isNotNull()).select("sample_id").distinct()
+    ids = exclusions.where(F.col("sample_id").isNotNull()).select("sample_id")
     return wide.join(ids, "sample_id", "left_anti").select(*wide.columns)
 
 
@@ -135,7 +136,7 @@ def exclusion_matches(exclusions: DataFrame, wide: DataFrame) -> DataFrame:
         F.count("*").alias("n_listed"),
         F.max("flagged_at").alias("last_flagged_at"),
     )
-    ids = exclusions.select("sample_id").distinct()
+    ids = exclusions.select("sample_id")
     matched = (
         wide.join(ids, "sample_id", "left_semi")
         .groupBy("sample_id")

@@ -38,6 +38,7 @@ DEFAULT_MERGE_CUTOFF = dt.datetime(2020, 1, 1)
 
 
 def _stages(spark: SparkSession, data_dir: str):
+    """Every stage of the pipeline over the tables of ``data_dir``, with default settings."""
     return build(load_inputs(spark, data_dir))
 
 
@@ -53,10 +54,12 @@ def _window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every reading: the latest delivery per reading key."""
     return deliveries.current_readings(read_table(spark, data_dir, "observations"))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once: how often, and whether the values disagree."""
     return deliveries.duplicate_readings(read_table(spark, data_dir, "observations"))
 
 
@@ -82,16 +85,19 @@ def versioned_root(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings of listed sites, typed, mapped and filtered to the programme."""
     return _stages(spark, data_dir).typed
 
 
 def observations_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings of listed sites and requested measurements since 2007."""
     inputs = load_inputs(spark, data_dir)
     current = deliveries.current_readings(inputs.observations)
     return readings.observations_scan(current, inputs.sites, inputs.determinands)
 
 
 def empty_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed sites with no reading of a requested measurement since 2007."""
     inputs = load_inputs(spark, data_dir)
     current = deliveries.current_readings(inputs.observations)
     scanned = readings.observations_scan(current, inputs.sites, inputs.determinands)
@@ -99,12 +105,14 @@ def empty_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings that cannot feed the index, with the first reason each fails."""
     inputs = load_inputs(spark, data_dir)
     current = deliveries.current_readings(inputs.observations)
     return readings.quarantine_readings(current, inputs.sites, inputs.determinands)
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site visits whose readings carry several sample keys and so stay separate samples."""
     return readings.split_samples(_stages(spark, data_dir).typed)
 
 
@@ -131,10 +139,12 @@ def parse_quality_codes(
 
 
 def samples_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sample with the nine scored parameters (before exclusions)."""
     return _stages(spark, data_dir).wide
 
 
 def samples_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine labelled rows per sample after the manual exclusions, NULL values kept."""
     return _stages(spark, data_dir).long
 
 
@@ -144,11 +154,13 @@ def repeated_sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusion_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each excluded sample id: how often it is listed and how many samples it removes."""
     inputs = load_inputs(spark, data_dir)
     return samples.exclusion_matches(inputs.exclusions, build(inputs).wide)
 
 
 def guideline_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test against its guideline (seasonal Ammonia limit), with failure and excursion."""
     return _stages(spark, data_dir).tests
 
 
@@ -156,22 +168,27 @@ def guideline_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def determinand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each determinand with its display label, limits and whether it is scored."""
     return guidelines.determinand_labels(read_table(spark, data_dir, "determinands"))
 
 
 def measurement_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement names to request from the readings source."""
     return guidelines.measurement_list(read_table(spark, data_dir, "determinands"))
 
 
 def guideline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters that have a guideline, with their limits."""
     return guidelines.guideline_table(read_table(spark, data_dir, "determinands"))
 
 
 def parameter_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display colour of the index and of each coloured parameter."""
     return guidelines.parameter_colours(read_table(spark, data_dir, "determinands"))
 
 
 def site_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed sites with their catalogue grid coordinates parsed."""
     return coll.site_enrich(
         read_table(spark, data_dir, "monitoring_sites"), read_table(spark, data_dir, "site_catalog")
     )
@@ -181,35 +198,43 @@ def site_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sample year of each site, after exclusions."""
     return scoring.site_year_span(_stages(spark, data_dir).kept)
 
 
 def rolling_year_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's three-year windows holding samples, with years and sample counts."""
     return scoring.rolling_year_windows(_stages(spark, data_dir).kept)
 
 
 def yearly_parameter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive test statistics per site, calendar year and parameter."""
     return scoring.yearly_parameter_totals(_stages(spark, data_dir).tests)
 
 
 def parameter_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test statistics per site window and parameter."""
     yearly = scoring.yearly_parameter_totals(_stages(spark, data_dir).tests)
     return scoring.parameter_window_stats(yearly)
 
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples, tests, failures, failed parameters and excursion per site window."""
     return scoring.window_totals(parameter_window_stats(spark, data_dir))
 
 
 def water_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scope, frequency and amplitude factors and the index per site window."""
     return scoring.water_quality_index(window_totals(spark, data_dir))
 
 
 def window_stats_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site window with its nine parameter statistics as one ordered list."""
     return scoring.window_stats_nested(parameter_window_stats(spark, data_dir))
 
 
 def score_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index and per-parameter contributions for every site window (nine rows each)."""
     return _stages(spark, data_dir).scores
 
 
@@ -219,6 +244,7 @@ def three_factor_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published index table: ten rows per site window."""
     return _stages(spark, data_dir).index
 
 
@@ -226,30 +252,36 @@ def index_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site windows ranked within each end year by lost points, worst first."""
     return reports.site_rank(_window_scores(spark, data_dir))
 
 
 def index_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating band of each site window's index."""
     return reports.index_band(_window_scores(spark, data_dir), read_table(spark, data_dir, "index_bands"))
 
 
 def dataset_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site window holds enough samples to be complete."""
     return reports.dataset_completeness(_window_scores(spark, data_dir))
 
 
 def report_index_breakdown(
     spark: SparkSession, data_dir: str, report_year: int = settings.REPORT_YEAR
 ) -> DataFrame:
+    """Ranked sites for the window ending the year before the report year, stacked."""
     return reports.report_index_breakdown(_stages(spark, data_dir).index, report_year)
 
 
 def report_index_facets(
     spark: SparkSession, data_dir: str, report_year: int = settings.REPORT_YEAR
 ) -> DataFrame:
+    """Ranked sites for the report-year window, signed values stacked by row kind."""
     return reports.report_index_facets(_stages(spark, data_dir).index, report_year)
 
 
 def report_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index by region, site and window end year."""
     return reports.report_index_trend(_stages(spark, data_dir).index)
 
 
@@ -259,6 +291,7 @@ def report_region_distribution(
     region: str = DEFAULT_REGION,
     report_year: int = settings.REPORT_YEAR,
 ) -> DataFrame:
+    """Exact box statistics per site and parameter of one region and period."""
     inputs = load_inputs(spark, data_dir)
     return reports.report_region_distribution(build(inputs).long, inputs.determinands, region, report_year)
 
@@ -269,6 +302,7 @@ def region_distribution_approx(
     region: str = DEFAULT_REGION,
     report_year: int = settings.REPORT_YEAR,
 ) -> DataFrame:
+    """Approximate quartiles with exact counts and ranges, for dense data."""
     return reports.region_distribution_approx(_stages(spark, data_dir).long, region, report_year)
 
 
@@ -278,12 +312,14 @@ def region_distribution_approx(
 def collection_members(
     spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
 ) -> DataFrame:
+    """Distinct member sites and measurements of a named collection."""
     return coll.collection_members(read_table(spark, data_dir, "collections"), collection)
 
 
 def collection_scan(
     spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
 ) -> DataFrame:
+    """Current readings of every member site with every member measurement."""
     current = deliveries.current_readings(read_table(spark, data_dir, "observations"))
     return coll.collection_scan(current, read_table(spark, data_dir, "collections"), collection)
 
@@ -291,6 +327,7 @@ def collection_scan(
 def collection_wide(
     spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
 ) -> DataFrame:
+    """A collection as one row per site and time, one column per parameter."""
     scanned = collection_scan(spark, data_dir, collection)
     return coll.collection_wide(
         scanned, read_table(spark, data_dir, "determinands"), read_table(spark, data_dir, "site_catalog")
@@ -311,10 +348,12 @@ def display_guidelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived series unpacked into one numeric row per list position."""
     return coll.series_to_rows(read_table(spark, data_dir, "series"))
 
 
 def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct archived value text with its number, every mark removed."""
     return coll.series_value_texts(read_table(spark, data_dir, "series"))
 
 
@@ -322,6 +361,7 @@ def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wqi_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the index from the raw tables, replace both snapshots, return the index."""
     return nightly.wqi_nightly_run(spark, data_dir, job_root(spark, data_dir, "snapshots"))
 
 
@@ -342,11 +382,13 @@ def report_run_from_snapshot(
 
 
 def observations_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the observations into a stored current-readings table; return the table."""
     root = versioned_root(spark, data_dir, "stream_upsert")
     return run_upsert_stream(spark, data_dir, root)
 
 
 def stream_incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the observations, rescoring each affected site; return the maintained index."""
     root = versioned_root(spark, data_dir, "stream_rescore")
     return run_rescore_stream(spark, data_dir, root)
 
