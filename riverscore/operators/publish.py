@@ -67,3 +67,18 @@ def index_long(
         F.explode(rows).alias("_row"),
     ).select("*", "_row.*").drop("_row")
     return long.join(label_lookup(determinands), "parameter", "left").select(*INDEX_LONG_COLUMNS)
+
+
+def contributions_wide(
+    scores: DataFrame, parameters: Sequence[str] = settings.PARAMETER_ORDER
+) -> DataFrame:
+    """One row per site window with the index and one contribution column per parameter.
+
+    Written as one conditional aggregate per parameter over the window key
+    (nine rows per group), which plans as a single hash aggregate.
+    """
+    cells = [
+        F.max(F.when(F.col("parameter") == F.lit(p), F.col("contribution"))).alias(settings.wide_column(p))
+        for p in parameters
+    ]
+    return scores.groupBy(*WINDOW_KEY, "n_group", "n_all_samples", "f1", "f2", "f3", "wqi").agg(*cells)

@@ -133,7 +133,11 @@ def report_index_facets(
 
 
 def report_index_trend(index: DataFrame) -> DataFrame:
-    """The index by region, site and window end year, for trend lines."""
+    """The index by region, site and window end year, for trend lines.
+
+    Sorted by region, site name and end year for display; the sort runs on
+    one row per site window, after every aggregation.
+    """
     return (
         _windows_of(index)
         .select(
@@ -143,9 +147,16 @@ def report_index_trend(index: DataFrame) -> DataFrame:
             "year_end",
             (F.lit(100.0) - F.col("deficit")).alias("wqi"),
         )
+        .orderBy("region", "site_name", "year_end", "site")
     )
 
 
+def band_thresholds(bands: DataFrame) -> DataFrame:
+    """The inner band edges drawn as reference lines (every band's low but the lowest)."""
+    lowest = bands.select(F.min("low")).scalar()
+    return bands.where(F.col("low") > lowest).select("band", F.col("low").alias("threshold"))
+
+
 def index_band(scores_by_window: DataFrame, bands: DataFrame) -> DataFrame:
     """Rate each window's index into its band (low <= wqi < high).
 

@@ -1,8 +1,10 @@
 """Where jobs keep their state: under the cluster's shared checkpoint folder.
 
 The folder comes from the session (``spark.checkpoint.dir``, or the
-checkpoint directory set on the SparkContext).  Only when neither is set,
-as in a local test session, a fresh local folder is created and set.
+checkpoint directory set on the SparkContext).  Only when neither is set
+and the session runs in local mode, as in a test, a fresh local folder is
+created and set; on a cluster a machine-local folder would not be shared,
+so an unset folder is an error there.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="riverscore-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
