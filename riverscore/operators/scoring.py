@@ -172,7 +172,21 @@ def score_sites(
     defined contributions of a window sum to ``wqi - 100``.  They are NULL
     when the window has no failure or no excursion (0/0) or its index is NULL.
     """
-    stats = parameter_window_stats(yearly_parameter_totals(tests), window_years)
+    return score_yearly(yearly_parameter_totals(tests), n_parameters, window_years)
+
+
+def score_yearly(
+    yearly: DataFrame,
+    n_parameters: int = len(settings.PARAMETER_ORDER),
+    window_years: int = settings.WINDOW_YEARS,
+) -> DataFrame:
+    """:func:`score_sites` from stored yearly totals, which are additive.
+
+    A site's yearly totals (a few hundred rows) are all its scoring needs,
+    so a site can be rescored over its whole history without reading its
+    readings again.
+    """
+    stats = parameter_window_stats(yearly, window_years)
     scored = _with_window_scores(stats, n_parameters)
     share = F.try_divide(F.col("fail_sum"), F.col("_fail_total")) + F.try_divide(
         F.col("excursion_sum"), F.col("_excursion_total")
