@@ -1,0 +1,29 @@
+"""Broadcast of small lookup tables, with their size checked in the plan.
+
+Only lookups whose size is bounded by the domain are broadcast explicitly:
+the determinand table (one row per parameter), the seasonal limits and the
+rating bands.  ``bounded_broadcast`` makes that bound part of the plan: the
+broadcast side is capped at ``max_rows + 1`` rows, so it can never grow
+with the data, and the lookup's join key fails the query with a clear
+message if the table holds more than ``max_rows`` rows, instead of
+silently dropping rows.  The row count is a scalar subquery over the
+lookup, run once before the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bound on the rows of any fixed lookup table (parameters, limits, bands).
+MAX_LOOKUP_ROWS = 10_000
+
+
+def bounded_broadcast(df: DataFrame, key: str, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """``df`` marked for broadcast, failing the query if it exceeds ``max_rows`` rows."""
+    n = df.select(F.count("*")).scalar()
+    checked_key = F.when(n <= F.lit(max_rows), F.col(key)).otherwise(
+        F.raise_error(F.lit(f"{what} has more than {max_rows} rows; it is too large to broadcast"))
+    )
+    capped = df.limit(max_rows + 1).withColumn(key, checked_key)
+    return F.broadcast(capped)

@@ -2,7 +2,7 @@
 
 Site and determinand lookups are joined by equality on exact text.  The
 determinand lookup is a fixed ten-row table, so it is broadcast
-explicitly; the site list grows with the network, so its join strategy is
+explicitly behind a row-count check; the site list grows with the network, so its join strategy is
 left to Spark's size estimate (``spark.sql.autoBroadcastJoinThreshold``)
 and adaptive execution, which fall back to a sort-merge join when the list
 is too large to broadcast.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverscore import settings
+from riverscore.operators.lookup import bounded_broadcast
 from riverscore.functions.parsing import (
     in_programme,
     parse_censored,
@@ -44,8 +45,10 @@ def _site_names(sites: DataFrame) -> DataFrame:
 
 def measurement_map(determinands: DataFrame) -> DataFrame:
     """Response measurement name to short parameter name (fixed lookup, broadcast)."""
-    return F.broadcast(
-        determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter")
+    return bounded_broadcast(
+        determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter"),
+        "measurement",
+        "determinand lookup",
     )
 
 
@@ -98,7 +101,11 @@ def observations_scan(
     Nothing is parsed and no programme or quality filter applies; site
     name and region are attached.
     """
-    wanted = F.broadcast(determinands.where(F.col("measurement").isNotNull()).select("measurement"))
+    wanted = bounded_broadcast(
+        determinands.where(F.col("measurement").isNotNull()).select("measurement"),
+        "measurement",
+        "determinand lookup",
+    )
     return (
         time_range(current, start, end)
         .join(wanted, "measurement", "left_semi")
@@ -146,11 +153,13 @@ def quarantine_readings(
     three are exactly the readings that :func:`typed_readings` drops.
     """
     listed = sites.select("site").distinct().withColumn("_listed", F.lit(True))
-    mapped = F.broadcast(
+    mapped = bounded_broadcast(
         determinands.where(F.col("measurement").isNotNull())
         .select("measurement")
         .distinct()
-        .withColumn("_mapped", F.lit(True))
+        .withColumn("_mapped", F.lit(True)),
+        "measurement",
+        "determinand lookup",
     )
     quality = parse_quality_code("raw_quality")
     reason = (

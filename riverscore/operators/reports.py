@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riverscore import settings
 from riverscore.operators.guidelines import display_guidelines
+from riverscore.operators.lookup import bounded_broadcast
 from riverscore.operators.samples import label_lookup
 from riverscore.operators.scoring import WINDOW_KEY
 from riverscore.schemas import SITE_KEY
@@ -170,7 +171,7 @@ def index_band(scores_by_window: DataFrame, bands: DataFrame) -> DataFrame:
     highest = bands.select(F.max("low")).scalar()
     lo = F.when(F.col("low") == lowest, F.lit(None).cast("double")).otherwise(F.col("low"))
     hi = F.when(F.col("low") == highest, F.lit(None).cast("double")).otherwise(F.col("high"))
-    table = F.broadcast(bands.select("band", lo.alias("_lo"), hi.alias("_hi")))
+    table = bounded_broadcast(bands.select("band", lo.alias("_lo"), hi.alias("_hi")), "band", "band table")
     w = F.col("wqi")
     cond = (F.col("_lo").isNull() | (w >= F.col("_lo"))) & (F.col("_hi").isNull() | (w < F.col("_hi")))
     windows = scores_by_window.select(*WINDOW_KEY, "wqi")
@@ -274,7 +275,7 @@ def report_region_distribution(
             F.max(F.when(F.col("v") <= F.col("q3") + iqr * 1.5, F.col("v"))).alias("whisker_high"),
         )
     )
-    guides = F.broadcast(display_guidelines(determinands))
+    guides = bounded_broadcast(display_guidelines(determinands), "parameter", "determinand lookup")
     return (
         q.join(whiskers, group, "inner")
         .join(label_lookup(determinands), "parameter", "left")

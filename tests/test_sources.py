@@ -68,3 +68,15 @@ def test_band_thresholds(spark):
 
 def test_report_name_stamp():
     assert stamped_name("index_trend", dt.date(2016, 4, 1)) == "index_trend20160401"
+
+
+def test_bounded_broadcast_checks_its_size(spark):
+    from riverscore.operators.lookup import bounded_broadcast
+
+    facts = spark.createDataFrame([(i % 3, i) for i in range(20)], "k int, v int")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    joined = facts.join(bounded_broadcast(small, "k", "test lookup", max_rows=2), "k", "left")
+    assert joined.where("name is not null").count() == 14
+    big = spark.createDataFrame([(i, "x") for i in range(5)], "k int, name string")
+    with pytest.raises(Exception, match="test lookup has more than 2 rows"):
+        facts.join(bounded_broadcast(big, "k", "test lookup", max_rows=2), "k", "left").collect()
