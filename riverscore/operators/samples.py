@@ -27,22 +27,24 @@ def _measured(parameters: Sequence[str], derived: str, derived_from: Sequence[st
     return out
 
 
-def _pivot_cell(parameter: str) -> Column:
+def _sample_name() -> Column:
+    """The sample key as text, for error messages."""
+    return F.concat_ws(
+        ", ",
+        F.concat(F.lit("site="), F.coalesce(F.col("site"), F.lit("NULL"))),
+        F.concat(F.lit("time="), F.coalesce(F.col("time").cast("string"), F.lit("NULL"))),
+        F.concat(F.lit("project="), F.coalesce(F.col("project"), F.lit("NULL"))),
+        F.concat(F.lit("sample_id="), F.coalesce(F.col("sample_id"), F.lit("NULL"))),
+    )
+
+
+def _pivot_cell(parameter: str, sample_name: Column) -> Column:
     """Value of the sample's reading of one parameter; fails on a repeated reading.
 
     The check sits inside the value expression so it cannot be pruned away.
     """
     hit = F.col("parameter") == F.lit(parameter)
-    message = F.concat(
-        F.lit(f"repeated {parameter} reading in sample: site="),
-        F.coalesce(F.col("site"), F.lit("NULL")),
-        F.lit(", time="),
-        F.coalesce(F.col("time").cast("string"), F.lit("NULL")),
-        F.lit(", project="),
-        F.coalesce(F.col("project"), F.lit("NULL")),
-        F.lit(", sample_id="),
-        F.coalesce(F.col("sample_id"), F.lit("NULL")),
-    )
+    message = F.concat(F.lit(f"repeated {parameter} reading in sample: "), sample_name)
     return F.when(F.count_if(hit) > 1, F.raise_error(message)).otherwise(
         F.max(F.when(hit, F.col("value")))
     )
@@ -64,8 +66,9 @@ def samples_wide(
     its inputs that are not scored are not output.
     """
     measured = _measured(parameters, derived, derived_from)
+    name = _sample_name()
     pivot = typed.groupBy(*SAMPLE_KEY).agg(
-        *[_pivot_cell(p).alias(settings.wide_column(p)) for p in measured]
+        *[_pivot_cell(p, name).alias(settings.wide_column(p)) for p in measured]
     )
     left, right = (settings.wide_column(p) for p in derived_from)
     pivot = pivot.withColumn(settings.wide_column(derived), F.col(left) + F.col(right))
