@@ -86,13 +86,15 @@ def commit(
     df: DataFrame,
     partition_col: str | None = None,
     carried: dict[str, str] | None = None,
+    written: list[str] | None = None,
 ) -> dict[str, str]:
     """Write ``df`` as commit ``seq`` and publish its manifest.
 
     Without ``partition_col`` the commit replaces the whole table.  With it,
-    ``df`` holds the full new content of the partitions it touches; the
-    partitions listed in ``carried`` keep their previous directories.
-    Returns the new manifest.
+    ``df`` holds the full new content of the partitions it touches (listed
+    in ``written`` when the caller knows them, which saves a pass over
+    ``df``); the partitions listed in ``carried`` keep their previous
+    directories.  Returns the new manifest.
     """
     base = root.rstrip("/")
     attempt = _attempt()
@@ -102,7 +104,8 @@ def commit(
         entries = {WHOLE: data_dir}
     else:
         df.write.partitionBy(partition_col).parquet(data_dir)
-        written = [r[0] for r in df.select(partition_col).distinct().collect()]
+        if written is None:
+            written = [r[0] for r in df.select(partition_col).distinct().collect()]
         entries = dict(carried or {})
         entries.update({str(v): f"{data_dir}/{partition_col}={v}" for v in written})
     rows = sorted(entries.items())

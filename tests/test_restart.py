@@ -74,15 +74,15 @@ def test_upsert_stream_stopped_mid_batch_resumes(spark, data_root, scratch, monk
     real = versioned.commit
     calls = {"n": 0}
 
-    def stop_after_data(spark_, root, seq, df, partition_col=None, carried=None):
+    def stop_after_data(spark_, root, seq, df, partition_col=None, carried=None, **kwargs):
         calls["n"] += 1
         if seq == 2 and calls["n"] < 10:
             df.write.partitionBy(partition_col).parquet(f"{root}/data/seq={seq}/attempt=astopped")
             raise Stop("stopped after writing data, before the manifest")
-        return real(spark_, root, seq, df, partition_col, carried)
+        return real(spark_, root, seq, df, partition_col, carried, **kwargs)
 
     monkeypatch.setattr(upsert.versioned, "commit", stop_after_data)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="stopped after writing data"):
         upsert.run_upsert_stream(spark, data_dir, target, max_files_per_trigger=1)
     calls["n"] = 10
     got = upsert.run_upsert_stream(spark, data_dir, target, max_files_per_trigger=1)
