@@ -33,19 +33,34 @@ DELIVERY_COLUMNS = (
 )
 
 
-def latest_per_key(deliveries: DataFrame, co_partition: bool = True) -> DataFrame:
+# Range partitioning for stored tables partitioned by month of sample time:
+# each task then holds a contiguous stretch of time, so it writes files for
+# one or two months only (instead of one file per task and month), and the
+# ranges are balanced by sampling whatever the skew between sites.
+STORE_PARTITION_KEYS = ("time", "site", "project", "sample_id")
+
+
+def latest_per_key(deliveries: DataFrame, partitioning: str = "hash") -> DataFrame:
     """One row per reading key: the delivery with the greatest received_at.
 
-    Implemented as a single hash aggregate of ``max(struct(received_at,
-    ...))``: the struct orders by received_at first, and deliveries with
-    equal key and received_at are equal in every column, so the result is
-    exact and independent of row order.  Groups are single readings, so no
-    key is hot even when one site holds a large share of the log.
+    Implemented as a single aggregate of ``max(struct(received_at, ...))``:
+    the struct orders by received_at first, and deliveries with equal key
+    and received_at are equal in every column, so the result is exact and
+    independent of row order.  Groups are single readings, so no key is hot
+    even when one site holds a large share of the log.
+
+    ``partitioning`` chooses the one shuffle: ``"hash"`` on
+    :data:`MERGE_PARTITION_KEYS`, which the sample pivot reuses, or
+    ``"time_range"`` on :data:`STORE_PARTITION_KEYS`, for writing a table
+    partitioned by month.  Both are subsets of the reading key, so the
+    aggregate needs no second exchange.
     """
     payload = [c for c in DELIVERY_COLUMNS if c not in READING_KEY and c != "received_at"]
     source = deliveries.select(*DELIVERY_COLUMNS)
-    if co_partition:
+    if partitioning == "hash":
         source = source.repartition(*MERGE_PARTITION_KEYS)
+    elif partitioning == "time_range":
+        source = source.repartitionByRange(*STORE_PARTITION_KEYS)
     latest = source.groupBy(*READING_KEY).agg(
         F.max(F.struct("received_at", *payload)).alias("_latest")
     )

@@ -14,13 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverscore import settings
+from riverscore import schemas, settings
 from riverscore.operators import collections as coll
 from riverscore.operators import deliveries, guidelines, readings, reports, samples, scoring
 from riverscore.plans import nightly
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.plans.workspace import job_root
-from riverscore.sources import versioned
+from riverscore.sources import snapshots, versioned
 from riverscore.sources.tables import read_table
 from riverscore.streaming.rescore import run_rescore_stream
 from riverscore.streaming.upsert import read_current_readings, run_upsert_stream, upsert_batch
@@ -50,12 +50,48 @@ def _window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> str:
+    return job_root(spark, data_dir, "snapshots")
+
+
+def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace snapshot ``name`` with ``df`` and return the committed table."""
+    root = _snapshots(spark, data_dir)
+    snapshots.write_snapshot(spark, root, name, df)
+    return snapshots.read_snapshot(spark, root, name, df.schema)
+
+
+def _index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest index snapshot of ``data_dir``, published first if there is none."""
+    root = _snapshots(spark, data_dir)
+    if versioned.latest_seq(spark, snapshots.snapshot_path(root, snapshots.INDEX_SNAPSHOT)) is None:
+        _publish(spark, data_dir, snapshots.INDEX_SNAPSHOT, _stages(spark, data_dir).index)
+    return snapshots.read_snapshot(spark, root, snapshots.INDEX_SNAPSHOT, schemas.INDEX_LONG)
+
+
+def _dated_report(
+    spark: SparkSession, data_dir: str, name: str, df: DataFrame, run_date: dt.date | None
+) -> DataFrame:
+    """Write a report table under its name stamped with the run date; return it."""
+    root = job_root(spark, data_dir, "reports")
+    day = run_date or dt.date.today()
+    snapshots.write_dated_report(spark, root, name, day, df)
+    return snapshots.read_dated_report(spark, root, name, day, df.schema)
+
+
 # Delivery log -------------------------------------------------------------
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every reading: the latest delivery per reading key."""
-    return deliveries.current_readings(read_table(spark, data_dir, "observations"))
+    """The current state of every reading: the latest delivery per reading key.
+
+    The deliveries are upserted into the stored current-readings table of
+    ``data_dir`` (one commit; a rerun on the same log changes nothing), and
+    the stored table is returned.
+    """
+    root = job_root(spark, data_dir, "current_readings")
+    upsert_batch(spark, root, read_table(spark, data_dir, "observations"), versioned.next_seq(spark, root))
+    return read_current_readings(spark, root)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +144,10 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings that cannot feed the index, with the first reason each fails."""
     inputs = load_inputs(spark, data_dir)
     current = deliveries.current_readings(inputs.observations)
-    return readings.quarantine_readings(current, inputs.sites, inputs.determinands)
+    quarantined = readings.quarantine_readings(current, inputs.sites, inputs.determinands)
+    root = job_root(spark, data_dir, "quarantine")
+    versioned.replace_table(spark, root, quarantined)
+    return versioned.read_current(spark, root, quarantined.schema)
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +178,11 @@ def parse_quality_codes(
 
 
 def samples_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sample with the nine scored parameters (before exclusions)."""
-    return _stages(spark, data_dir).wide
+    """One row per sample with the nine scored parameters (before exclusions).
+
+    Replaces the wide-sample snapshot and returns it.
+    """
+    return _publish(spark, data_dir, snapshots.WIDE_SNAPSHOT, _stages(spark, data_dir).wide)
 
 
 def samples_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +286,11 @@ def three_factor_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published index table: ten rows per site window."""
-    return _stages(spark, data_dir).index
+    """The published index table: ten rows per site window.
+
+    Replaces the index snapshot and returns it.
+    """
+    return _publish(spark, data_dir, snapshots.INDEX_SNAPSHOT, _stages(spark, data_dir).index)
 
 
 # Reports ------------------------------------------------------------------
@@ -267,22 +312,40 @@ def dataset_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_index_breakdown(
-    spark: SparkSession, data_dir: str, report_year: int = settings.REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    report_year: int = settings.REPORT_YEAR,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
-    """Ranked sites for the window ending the year before the report year, stacked."""
-    return reports.report_index_breakdown(_stages(spark, data_dir).index, report_year)
+    """Ranked sites for the window ending the year before the report year, stacked.
+
+    Reads the index snapshot and writes the dated report table.
+    """
+    df = reports.report_index_breakdown(_index_snapshot(spark, data_dir), report_year)
+    return _dated_report(spark, data_dir, "index_breakdown", df, run_date)
 
 
 def report_index_facets(
-    spark: SparkSession, data_dir: str, report_year: int = settings.REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    report_year: int = settings.REPORT_YEAR,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
-    """Ranked sites for the report-year window, signed values stacked by row kind."""
-    return reports.report_index_facets(_stages(spark, data_dir).index, report_year)
+    """Ranked sites for the report-year window, signed values stacked by row kind.
+
+    Reads the index snapshot and writes the dated report table.
+    """
+    df = reports.report_index_facets(_index_snapshot(spark, data_dir), report_year)
+    return _dated_report(spark, data_dir, "index_facets", df, run_date)
 
 
-def report_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index by region, site and window end year."""
-    return reports.report_index_trend(_stages(spark, data_dir).index)
+def report_index_trend(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The index by region, site and window end year.
+
+    Reads the index snapshot and writes the dated report table.
+    """
+    df = reports.report_index_trend(_index_snapshot(spark, data_dir))
+    return _dated_report(spark, data_dir, "index_trend", df, run_date)
 
 
 def report_region_distribution(
@@ -290,10 +353,15 @@ def report_region_distribution(
     data_dir: str,
     region: str = DEFAULT_REGION,
     report_year: int = settings.REPORT_YEAR,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
-    """Exact box statistics per site and parameter of one region and period."""
+    """Exact box statistics per site and parameter of one region and period.
+
+    Writes the dated report table.
+    """
     inputs = load_inputs(spark, data_dir)
-    return reports.report_region_distribution(build(inputs).long, inputs.determinands, region, report_year)
+    df = reports.report_region_distribution(build(inputs).long, inputs.determinands, region, report_year)
+    return _dated_report(spark, data_dir, "region_distribution", df, run_date)
 
 
 def region_distribution_approx(
@@ -362,20 +430,21 @@ def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wqi_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index from the raw tables, replace both snapshots, return the index."""
-    return nightly.wqi_nightly_run(spark, data_dir, job_root(spark, data_dir, "snapshots"))
+    return nightly.wqi_nightly_run(spark, data_dir, _snapshots(spark, data_dir))
 
 
 def report_run_from_snapshot(
     spark: SparkSession, data_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
-    """Run the reports from the newest snapshots, rebuilding them first if none exist."""
-    snapshots = job_root(spark, data_dir, "snapshots")
-    if versioned.latest_seq(spark, f"{snapshots}/index_long") is None:
-        nightly.wqi_nightly_run(spark, data_dir, snapshots)
+    """Run the reports from the newest snapshots, rebuilding them first if any is missing."""
+    root = _snapshots(spark, data_dir)
+    names = (snapshots.WIDE_SNAPSHOT, snapshots.INDEX_SNAPSHOT)
+    if any(versioned.latest_seq(spark, snapshots.snapshot_path(root, n)) is None for n in names):
+        nightly.wqi_nightly_run(spark, data_dir, root)
     return nightly.report_run_from_snapshot(
         spark,
         data_dir,
-        snapshots,
+        root,
         job_root(spark, data_dir, "reports"),
         run_date or dt.date.today(),
     )

@@ -28,7 +28,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 WHOLE = "*"
 
@@ -67,9 +67,31 @@ def manifest_entries(spark: SparkSession, root: str, before: int | None = None)
 
 
 def read_paths(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    """Rows of the given data directories.
+
+    Partition directories (``.../<col>=<value>``) of one commit are read as
+    one dataset with a partition filter, so a commit is listed once however
+    many of its partitions are wanted.
+    """
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    whole = [p for p in paths if "=" not in p.rsplit("/", 1)[-1]]
+    grouped: dict[tuple[str, str], list[str]] = {}
+    for p in paths:
+        parent, leaf = p.rsplit("/", 1)
+        if "=" in leaf:
+            col, value = leaf.split("=", 1)
+            grouped.setdefault((parent, col), []).append(value)
+    frames = [spark.read.schema(schema).parquet(*whole)] if whole else []
+    for (parent, col), values in sorted(grouped.items()):
+        with_part = StructType(schema.fields + [StructField(col, StringType(), True)])
+        frames.append(
+            spark.read.schema(with_part).parquet(parent).where(F.col(col).isin(values)).drop(col)
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def read_current(
