@@ -34,7 +34,6 @@ from riverscore.functions.parsing import (
 # Defaults of the parameterised reports and collection jobs.
 DEFAULT_REGION = "South Basin"
 DEFAULT_COLLECTION = "Upper Kōwhai round 00-000"
-DEFAULT_MERGE_CUTOFF = dt.datetime(2020, 1, 1)
 
 
 def _stages(spark: SparkSession, data_dir: str):
@@ -99,19 +98,6 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicate_readings(read_table(spark, data_dir, "observations"))
 
 
-def merge_new_deliveries(
-    spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF
-) -> DataFrame:
-    """Store the current readings of deliveries before ``cutoff``, then upsert
-    the later deliveries into that stored table and return it."""
-    obs = read_table(spark, data_dir, "observations")
-    at = F.lit(cutoff).cast("timestamp_ntz")
-    root = versioned_root(spark, data_dir, "merge_new_deliveries")
-    upsert_batch(spark, root, obs.where(F.col("received_at") < at), 0)
-    upsert_batch(spark, root, obs.where(F.col("received_at") >= at), 1)
-    return read_current_readings(spark, root)
-
-
 def versioned_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """A fresh table folder for one run of a job (never reused)."""
     return f"{job_root(spark, data_dir, job)}/run-{uuid.uuid4().hex}"

@@ -69,7 +69,6 @@ RELATIONS: dict[str, tuple[str, ...]] = {
 
 # Jobs whose result is, by definition, another job's result.
 SAME_AS = {
-    "merge_new_deliveries": "current_readings",
     "observations_stream_upsert": "current_readings",
     "stream_incremental_rescore": "index_long",
 }

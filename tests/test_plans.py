@@ -25,9 +25,11 @@ def test_index_plan_has_no_python_or_cartesian(spark, data_root):
 def test_merge_and_pivot_share_one_shuffle(spark, data_root):
     stages = build(load_inputs(spark, f"{data_root}/sf0.001"))
     text = plan_text(stages.wide)
-    # Exchanges on the fact rows: only the one that partitions the delivery log.
-    fact_exchanges = [line for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line and line.strip().startswith(("+-", ":", "Exchange"))]
-    assert len(fact_exchanges) == 1, text
+    # Hash exchanges move fact rows; the only one partitions the delivery log.
+    # (Lookups travel by broadcast; their row-count checks use single-partition exchanges.)
+    hashed = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(hashed) == 1, text
+    assert "site#" in hashed[0] and "sample_id#" in hashed[0]
 
 
 def test_period_filter_reaches_the_scan(spark, data_root):
