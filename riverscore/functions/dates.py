@@ -1,0 +1,29 @@
+"""Date parts and display stamps of sample times."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Display formats of dates and times in captions and report names.
+DATE_FORMAT = "dd/MM/yyyy"
+YEAR_FORMAT = "yyyy"
+DATE_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+FILE_STAMP_FORMAT = "yyyyMMdd"
+
+
+def date_stamps(ts: Column | str) -> dict[str, Column]:
+    """The four display stamps of a timestamp, as named columns."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return {
+        "date": F.date_format(c, DATE_FORMAT),
+        "year": F.date_format(c, YEAR_FORMAT),
+        "date_time": F.date_format(c, DATE_TIME_FORMAT),
+        "file_stamp": F.date_format(c, FILE_STAMP_FORMAT),
+    }
+
+
+def category_ordinal(value: Column | str, levels: list[str] | tuple[str, ...]) -> Column:
+    """1-based position of a value in a fixed display order; NULL when not listed."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.nullif(F.array_position(F.array(*[F.lit(v) for v in levels]), c), F.lit(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riverscore import settings
 from riverscore.operators.guidelines import display_guidelines
 from riverscore.operators.lookup import bounded_broadcast
+from riverscore.operators.ordered import running_total
 from riverscore.operators.samples import label_lookup
 from riverscore.operators.scoring import WINDOW_KEY
 from riverscore.schemas import SITE_KEY
@@ -27,24 +28,28 @@ def _rank_order() -> list[Column]:
 def site_rank(scores_by_window: DataFrame) -> DataFrame:
     """Rank the site windows of each end year by lost points, worst first.
 
-    Input: one row per site window with ``wqi``.  The ranking partitions by
-    end year, so one task sorts the site windows of one year: a dimension-
-    sized set (one row per site), not readings.
+    Input: one row per site window with ``wqi``.  See :func:`rank_by_year`.
     """
     windows = scores_by_window.select(*SITE_KEY, "year_end", (F.lit(100.0) - F.col("wqi")).alias("deficit"))
-    return _rank_by_year(windows)
+    return rank_by_year(windows)
 
 
-def _rank_by_year(windows: DataFrame) -> DataFrame:
-    by_year = Window.partitionBy("year_end")
-    return windows.select(
+def rank_by_year(windows: DataFrame) -> DataFrame:
+    """Consecutive ranks 1..n within each end year, without gathering a year in one task.
+
+    Ranks come from :func:`riverscore.operators.ordered.running_total` over
+    a global sort, so one large year spreads over many tasks.  Ties are
+    broken by site_name, then site (byte order): no ties or gaps.
+    """
+    ranked = running_total(windows, ["year_end"], _rank_order())
+    return ranked.select(
         "year_end",
-        F.row_number().over(by_year.orderBy(*_rank_order())).alias("site_rank"),
+        (F.col("_before") + 1).cast("int").alias("site_rank"),
         "site_name",
         "region",
         "site",
         "deficit",
-        F.count("*").over(by_year).alias("n_sites"),
+        F.col("_total").cast("bigint").alias("n_sites"),
     )
 
 
@@ -61,7 +66,7 @@ def _stack_order(parameters: Sequence[str]) -> Column:
 def _ranked_year(index: DataFrame, year_end: int) -> DataFrame:
     """Rows of one end year with each site's rank among the sites of that year."""
     rows = index.where(F.col("year_end") == F.lit(year_end))
-    ranks = _rank_by_year(_windows_of(rows).select(*SITE_KEY, "year_end", "deficit")).select(
+    ranks = rank_by_year(_windows_of(rows).select(*SITE_KEY, "year_end", "deficit")).select(
         "site", "site_rank"
     )
     return rows.join(ranks, "site", "inner")
@@ -209,28 +214,20 @@ def _region_values(
 def _quartiles_from_counts(counts: DataFrame, group: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact interpolated quantiles from (group, distinct value, count) rows.
 
-    Each distinct value covers the 0-based ranks ``[below, below + cnt)``.
-    The order statistics at ``floor((n-1)p)`` and ``ceil((n-1)p)`` are the
-    values whose rank range covers them; they are picked with conditional
-    ``min`` aggregates, then interpolated.  The only per-group ordered pass
-    is the running count over *distinct* values, which bounds a dense
-    group's sort by its distinct readings rather than its rows, and the
-    window operator spills to disk when a group is large.
+    Each distinct value covers the 0-based ranks ``[before, before + cnt)``,
+    where ``before`` is a running total over the values of its group
+    (:func:`riverscore.operators.ordered.running_total`, which never sorts a
+    group in one task).  The order statistics at ``floor((n-1)p)`` and
+    ``ceil((n-1)p)`` are the values whose rank range covers them, picked
+    with conditional ``min`` aggregates, then interpolated.
     """
-    w = Window.partitionBy(*group).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        *group,
-        "v",
-        "_cnt",
-        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_below"),
-        F.sum("_cnt").over(Window.partitionBy(*group)).alias("n"),
-    )
+    ranked = running_total(counts, group, ["v"], weight="_cnt").withColumnRenamed("_total", "n")
     aggs = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        covers_lo = (F.col("_below") <= lo_rank) & (lo_rank < F.col("_below") + F.col("_cnt"))
-        covers_hi = (F.col("_below") <= hi_rank) & (hi_rank < F.col("_below") + F.col("_cnt"))
+        covers_lo = (F.col("_before") <= lo_rank) & (lo_rank < F.col("_before") + F.col("_cnt"))
+        covers_hi = (F.col("_before") <= hi_rank) & (hi_rank < F.col("_before") + F.col("_cnt"))
         aggs += [
             F.min(F.when(covers_lo, F.col("v"))).alias(f"_lo{i}"),
             F.min(F.when(covers_hi, F.col("v"))).alias(f"_hi{i}"),

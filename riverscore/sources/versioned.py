@@ -56,14 +56,22 @@ def latest_seq(spark: SparkSession, root: str, before: int | None = None) -> int
 
 
 def manifest_entries(spark: SparkSession, root: str, before: int | None = None) -> dict[str, str]:
-    """Partition to data directory of the newest commit (older than ``before``)."""
-    seq = latest_seq(spark, root, before)
-    if seq is None:
+    """Partition to data directory of the newest commit (older than ``before``).
+
+    One query: the newest sequence number is a scalar subquery, so only the
+    manifest rows of that commit reach the driver.
+    """
+    manifests = _manifests(spark, root)
+    if manifests is None:
+        return {}
+    if before is not None:
+        manifests = manifests.where(F.col("seq") < before)
+    newest = manifests.select(F.max("seq")).scalar()
+    rows = manifests.where(F.col("seq") == newest).select("attempt", "part", "path").collect()
+    if not rows:
         return {}
-    rows = _manifests(spark, root).where(F.col("seq") == seq)
-    attempt = rows.agg(F.min("attempt").alias("a")).first()["a"]
-    entries = rows.where(F.col("attempt") == attempt).select("part", "path").collect()
-    return {r["part"]: r["path"] for r in entries}
+    attempt = min(r["attempt"] for r in rows)
+    return {r["part"]: r["path"] for r in rows if r["attempt"] == attempt}
 
 
 def read_paths(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:

@@ -134,3 +134,55 @@ def test_approx_quartiles_are_close_ranks(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
         assert ranks and min(abs(k - target) for k in ranks) <= -(-0.01 * n // 1)
     assert r["v_min"] <= r["q1"] <= r["median"] <= r["q3"] <= r["v_max"]
+
+
+def test_rank_across_many_partitions_equals_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(600):
+        year = 2010 + i % 3
+        deficit = None if i % 41 == 0 else float(rnd.choice([0.0, 5.5, 12.25, 12.25, 40.0, rnd.random() * 60]))
+        rows.append((f"name{rnd.randint(0, 40):02d}", "R", f"site{i:04d}", year, deficit))
+    df = spark.createDataFrame(rows, "site_name string, region string, site string, year_end int, deficit double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        from riverscore.operators.reports import rank_by_year
+
+        got = {(r["year_end"], r["site"]): (r["site_rank"], r["n_sites"]) for r in rank_by_year(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    for year in (2010, 2011, 2012):
+        members = [r for r in rows if r[3] == year]
+        members.sort(key=lambda r: (r[4] is None, -(r[4] or 0.0), r[0].encode(), r[2].encode()))
+        for k, r in enumerate(members, start=1):
+            expected[(year, r[2])] = (k, len(members))
+    assert got == expected
+
+
+def test_weighted_running_total_across_partitions(spark):
+    import random
+
+    from riverscore.operators.ordered import running_total
+
+    rnd = random.Random(11)
+    rows = [(f"g{rnd.randint(0, 4)}", float(v), rnd.randint(1, 9)) for v in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        got = {(r["g"], r["v"]): (r["_before"], r["_total"]) for r in running_total(df, ["g"], ["v"], "c").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        total = sum(r[2] for r in members)
+        before = 0
+        for r in members:
+            assert got[(g, r[1])] == (before, total)
+            before += r[2]

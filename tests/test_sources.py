@@ -80,3 +80,15 @@ def test_bounded_broadcast_checks_its_size(spark):
     big = spark.createDataFrame([(i, "x") for i in range(5)], "k int, name string")
     with pytest.raises(Exception, match="test lookup has more than 2 rows"):
         facts.join(bounded_broadcast(big, "k", "test lookup", max_rows=2), "k", "left").collect()
+
+
+def test_date_stamps_and_category_order(spark):
+    from riverscore.functions.dates import category_ordinal, date_stamps
+
+    df = spark.createDataFrame([(dt.datetime(2016, 4, 1, 9, 5, 7), "pH"), (dt.datetime(2016, 4, 1), "Zinc")],
+                               "t timestamp_ntz, p string")
+    rows = df.select(*[c.alias(k) for k, c in date_stamps("t").items()],
+                     category_ordinal("p", ["Turbidity", "pH"]).alias("o")).collect()
+    assert (rows[0]["date"], rows[0]["year"], rows[0]["date_time"], rows[0]["file_stamp"]) == (
+        "01/04/2016", "2016", "01/04/2016 09:05:07", "20160401")
+    assert (rows[0]["o"], rows[1]["o"]) == (2, None)
