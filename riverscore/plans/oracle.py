@@ -1,8 +1,9 @@
 """Independent DuckDB statements of what the jobs return.
 
-Each ``.sql`` file in ``riverscore/sql`` defines one relation in terms of
-the input tables and of other relations by name; a statement for a job is
-the chain of ``WITH`` clauses it depends on.  They serve as tests: the same
+Each ``.sql`` file in ``riverscore/plans/sql``, beside the jobs it
+states, defines one relation in terms of the input tables and of other
+relations by name; a statement for a job is the chain of ``WITH`` clauses
+it depends on.  They serve as tests: the same
 results written once more, in another engine and another dialect.
 """
 
@@ -122,7 +123,7 @@ JOBS = (
 
 
 def _load(name: str) -> str:
-    return resources.files("riverscore").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files("riverscore.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def statement(name: str) -> str:
