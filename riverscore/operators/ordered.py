@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverscore.sources.workspace import shared_dir
+
 # Bits of a monotonically increasing id that hold the row's position
 # within its partition (the partition index sits above them).
 _ROW_BITS = 33
@@ -34,6 +36,7 @@ def running_total(
     rank in its group.  The order must be total within a group for ranks to
     be unique.
     """
+    shared_dir(df.sparkSession)  # checkpoint() writes under the session's shared folder
     ordered = df.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_id"), _ROW_BITS)
     located = ordered.withColumn("_part", part).withColumn(

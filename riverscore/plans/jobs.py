@@ -19,7 +19,7 @@ from riverscore.operators import collections as coll
 from riverscore.operators import deliveries, guidelines, readings, reports, samples, scoring
 from riverscore.plans import nightly
 from riverscore.plans.pipeline import build, load_inputs
-from riverscore.plans.workspace import job_root
+from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.tables import read_table
 from riverscore.streaming.rescore import run_rescore_stream
