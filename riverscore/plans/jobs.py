@@ -55,9 +55,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> str:
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Replace snapshot ``name`` with ``df`` and return the committed table."""
-    root = _snapshots(spark, data_dir)
-    snapshots.write_snapshot(spark, root, name, df)
-    return snapshots.read_snapshot(spark, root, name, df.schema)
+    return snapshots.publish_snapshot(spark, _snapshots(spark, data_dir), name, df)
 
 
 def _index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +71,7 @@ def _dated_report(
 ) -> DataFrame:
     """Write a report table under its name stamped with the run date; return it."""
     root = job_root(spark, data_dir, "reports")
-    day = run_date or dt.date.today()
-    snapshots.write_dated_report(spark, root, name, day, df)
-    return snapshots.read_dated_report(spark, root, name, day, df.schema)
+    return snapshots.publish_dated_report(spark, root, name, run_date or dt.date.today(), df)
 
 
 # Delivery log -------------------------------------------------------------
@@ -126,9 +122,7 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_inputs(spark, data_dir)
     current = deliveries.current_readings(inputs.observations)
     quarantined = readings.quarantine_readings(current, inputs.sites, inputs.determinands)
-    root = job_root(spark, data_dir, "quarantine")
-    versioned.replace_table(spark, root, quarantined)
-    return versioned.read_current(spark, root, quarantined.schema)
+    return versioned.replace_and_read(spark, job_root(spark, data_dir, "quarantine"), quarantined)
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:

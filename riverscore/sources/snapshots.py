@@ -22,11 +22,16 @@ def snapshot_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> int:
+def write_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> dict[str, str]:
     """Replace snapshot ``name`` with ``df``; readers never see a mix."""
     return versioned.replace_table(spark, snapshot_path(root, name), df)
 
 
+def publish_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace snapshot ``name`` with ``df`` and return the committed version."""
+    return versioned.replace_and_read(spark, snapshot_path(root, name), df)
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """The newest committed version of snapshot ``name``."""
     return versioned.read_current(spark, snapshot_path(root, name), schema)
@@ -46,6 +51,13 @@ def write_dated_report(
     return path
 
 
+def publish_dated_report(
+    spark: SparkSession, root: str, name: str, run_date: dt.date, df: DataFrame
+) -> DataFrame:
+    """Write a report table under its date-stamped name and return the committed version."""
+    return versioned.replace_and_read(spark, snapshot_path(root, stamped_name(name, run_date)), df)
+
+
 def read_dated_report(
     spark: SparkSession, root: str, name: str, run_date: dt.date, schema: StructType
 ) -> DataFrame:

@@ -149,8 +149,11 @@ def next_seq(spark: SparkSession, root: str) -> int:
     return 0 if seq is None else seq + 1
 
 
-def replace_table(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Publish ``df`` as the new whole content of the table; returns its sequence number."""
-    seq = next_seq(spark, root)
-    commit(spark, root, seq, df)
-    return seq
+def replace_table(spark: SparkSession, root: str, df: DataFrame) -> dict[str, str]:
+    """Publish ``df`` as the new whole content of the table; returns the new manifest."""
+    return commit(spark, root, next_seq(spark, root), df)
+
+
+def replace_and_read(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the table's new content and return exactly the committed files."""
+    return read_paths(spark, df.schema, sorted(replace_table(spark, root, df).values()))
