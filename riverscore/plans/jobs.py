@@ -23,7 +23,7 @@ from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.tables import read_table
 from riverscore.streaming.rescore import run_rescore_stream
-from riverscore.streaming.upsert import read_current_readings, run_upsert_stream, upsert_batch
+from riverscore.streaming.upsert import rebuild_current_readings, run_upsert_stream
 from riverscore.functions.parsing import (
     is_censored,
     parse_censored,
@@ -80,13 +80,11 @@ def _dated_report(
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every reading: the latest delivery per reading key.
 
-    The deliveries are upserted into the stored current-readings table of
-    ``data_dir`` (one commit; a rerun on the same log changes nothing), and
-    the stored table is returned.
+    Writes the stored current-readings table of ``data_dir`` (partitioned by
+    month, ready for later deliveries to be upserted into it) and returns it.
     """
     root = job_root(spark, data_dir, "current_readings")
-    upsert_batch(spark, root, read_table(spark, data_dir, "observations"), versioned.next_seq(spark, root))
-    return read_current_readings(spark, root)
+    return rebuild_current_readings(spark, root, read_table(spark, data_dir, "observations"))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

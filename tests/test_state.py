@@ -77,3 +77,16 @@ def test_rescore_stream_equals_batch_index(spark, data_root, scratch):
     got = run_rescore_stream(spark, data_dir, target, max_files_per_trigger=1)
     expected = build(load_inputs(spark, data_dir)).index
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_rebuilt_table_takes_later_upserts(spark, data_root, scratch):
+    from riverscore.streaming.upsert import rebuild_current_readings
+
+    obs = read_table(spark, f"{data_root}/sf0.001", "observations")
+    early, late = obs.where("received_at < '2018-01-01'"), obs.where("received_at >= '2018-01-01'")
+    first = rebuild_current_readings(spark, scratch, early)
+    assert rows(first) == rows(current_readings(early))
+    upsert_batch(spark, scratch, late, versioned.next_seq(spark, scratch))
+    assert rows(read_current_readings(spark, scratch)) == rows(current_readings(obs))
+    again = rebuild_current_readings(spark, scratch, obs)
+    assert rows(again) == rows(current_readings(obs))
