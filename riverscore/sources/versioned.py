@@ -24,6 +24,7 @@ the table (a few hundred at most), so it is read on the driver.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -134,16 +135,28 @@ def commit(
         entries = {WHOLE: data_dir}
     else:
         df.write.partitionBy(partition_col).parquet(data_dir)
-        if written is None:
-            written = [r[0] for r in df.select(partition_col).distinct().collect()]
         entries = dict(carried or {})
-        entries.update({str(v): f"{data_dir}/{partition_col}={v}" for v in written})
+        if written is None:
+            entries.update(_written_partitions(spark, data_dir, partition_col))
+        else:
+            entries.update({str(v): f"{data_dir}/{partition_col}={v}" for v in written})
     rows = sorted(entries.items())
     manifest = spark.createDataFrame(rows, "part string, path string").coalesce(1)
     manifest.write.parquet(f"{base}/manifest/seq={seq}/attempt={attempt}")
     return entries
 
 
+def _written_partitions(spark: SparkSession, data_dir: str, partition_col: str) -> dict[str, str]:
+    """Partition value to folder, from the file listing of a finished write (no job runs)."""
+    prefix = f"{partition_col}="
+    found: dict[str, str] = {}
+    for path in spark.read.parquet(data_dir).inputFiles():
+        for segment in path.split("/"):
+            if segment.startswith(prefix):
+                found[unquote(segment[len(prefix):])] = f"{data_dir}/{segment}"
+    return found
+
+
 def next_seq(spark: SparkSession, root: str) -> int:
     seq = latest_seq(spark, root)
     return 0 if seq is None else seq + 1
