@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
-from riverscore import schemas
 from riverscore.operators.deliveries import current_readings
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources import versioned
