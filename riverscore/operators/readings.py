@@ -52,6 +52,25 @@ def measurement_map(determinands: DataFrame) -> DataFrame:
     )
 
 
+def programme_readings(
+    current: DataFrame,
+    determinands: DataFrame,
+    programme: str = settings.PROGRAMME,
+    min_quality: int = settings.MIN_QUALITY,
+) -> DataFrame:
+    """Parse, map and filter current readings, before any site lookup.
+
+    Narrow operations only, so the partitioning of the merged deliveries
+    is kept for the pivot into samples.
+    """
+    return (
+        current.join(measurement_map(determinands), "measurement", "left")
+        .withColumn("value", parse_censored("raw_value"))
+        .withColumn("quality", parse_quality_code("raw_quality"))
+        .where(in_programme("project", programme) & passes_quality("quality", min_quality))
+    )
+
+
 def typed_readings(
     current: DataFrame,
     sites: DataFrame,
@@ -67,14 +86,8 @@ def typed_readings(
     programme's readings and those with no programme, with a passing or
     missing quality code.
     """
-    return (
-        current.join(_site_names(sites), "site", "inner")
-        .join(measurement_map(determinands), "measurement", "left")
-        .withColumn("value", parse_censored("raw_value"))
-        .withColumn("quality", parse_quality_code("raw_quality"))
-        .where(in_programme("project", programme) & passes_quality("quality", min_quality))
-        .select(*TYPED_COLUMNS)
-    )
+    readings = programme_readings(current, determinands, programme, min_quality)
+    return readings.join(_site_names(sites), "site", "inner").select(*TYPED_COLUMNS)
 
 
 def time_range(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:

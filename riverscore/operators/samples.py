@@ -55,6 +55,7 @@ def samples_wide(
     parameters: Sequence[str] = settings.PARAMETER_ORDER,
     derived: str = settings.DERIVED_PARAMETER,
     derived_from: Sequence[str] = settings.DERIVED_FROM,
+    sites: DataFrame | None = None,
 ) -> DataFrame:
     """One row per sample with one column per scored parameter.
 
@@ -64,12 +65,23 @@ def samples_wide(
     when it has any typed reading, even one with no parameter or value.  The
     derived parameter is the sum of its inputs, NULL when either is NULL;
     its inputs that are not scored are not output.
+
+    With ``sites``, ``typed`` holds readings without site names (see
+    :func:`riverscore.operators.readings.programme_readings`): the pivot
+    groups on (site, time, project, sample_id) and the listed sites' names
+    are attached to the much smaller sample rows afterwards.  Whatever join
+    strategy the site list gets, readings are then never re-partitioned by
+    site, so a site holding a large share of the readings never lands its
+    pivot in one task.
     """
     measured = _measured(parameters, derived, derived_from)
     name = _sample_name()
-    pivot = typed.groupBy(*SAMPLE_KEY).agg(
+    key = SAMPLE_KEY if sites is None else tuple(c for c in SAMPLE_KEY if c not in ("site_name", "region"))
+    pivot = typed.groupBy(*key).agg(
         *[_pivot_cell(p, name).alias(settings.wide_column(p)) for p in measured]
     )
+    if sites is not None:
+        pivot = pivot.join(sites.select("site", "site_name", "region"), "site", "inner")
     left, right = (settings.wide_column(p) for p in derived_from)
     pivot = pivot.withColumn(settings.wide_column(derived), F.col(left) + F.col(right))
     return pivot.select(*SAMPLE_KEY, *[settings.wide_column(p) for p in parameters])

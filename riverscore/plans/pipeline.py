@@ -17,7 +17,7 @@ from riverscore import settings
 from riverscore.operators.deliveries import current_readings
 from riverscore.operators.guidelines import guideline_tests
 from riverscore.operators.publish import index_long
-from riverscore.operators.readings import time_range, typed_readings
+from riverscore.operators.readings import programme_readings, time_range, typed_readings
 from riverscore.operators.samples import exclude_samples, samples_long, samples_wide
 from riverscore.operators.scoring import score_sites
 from riverscore.sources.tables import read_table
@@ -87,9 +87,15 @@ def score_from_current(
     parameters: Sequence[str] = settings.PARAMETER_ORDER,
     seasonal: bool = True,
 ) -> Stages:
-    """The pipeline from an already merged current-readings table."""
+    """The pipeline from an already merged current-readings table.
+
+    ``typed`` is the published typed-readings table; the samples are pivoted
+    from the same readings before the site lookup (see
+    :func:`riverscore.operators.samples.samples_wide`).
+    """
     typed = typed_readings(current, inputs.sites, inputs.determinands, programme, min_quality)
-    wide = samples_wide(typed, parameters)
+    readings = programme_readings(current, inputs.determinands, programme, min_quality)
+    wide = samples_wide(readings, parameters, sites=inputs.sites)
     kept = exclude_samples(wide, inputs.exclusions)
     long = samples_long(wide, inputs.exclusions, inputs.determinands, parameters)
     tests = guideline_tests(long, inputs.determinands, inputs.seasonal_limits if seasonal else None)
