@@ -163,14 +163,15 @@ def band_thresholds(bands: DataFrame) -> DataFrame:
     return bands.where(F.col("low") > lowest).select("band", F.col("low").alias("threshold"))
 
 
-def index_band(scores_by_window: DataFrame, bands: DataFrame) -> DataFrame:
+def index_band(scores_by_window: DataFrame, bands: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rate each window's index into its band (low <= wqi < high).
 
     The lowest band also takes scores below its low and the highest band
     every score at or above its low; a NULL index gets no band.  The band
     table is small and fixed (five rows), so the range condition is a
     broadcast nested-loop join against it; the outer edges come from two
-    scalar subqueries over the band table.
+    scalar subqueries over the band table.  ``keep`` names further window
+    columns to carry through.
     """
     lowest = bands.select(F.min("low")).scalar()
     highest = bands.select(F.max("low")).scalar()
@@ -179,8 +180,26 @@ def index_band(scores_by_window: DataFrame, bands: DataFrame) -> DataFrame:
     table = bounded_broadcast(bands.select("band", lo.alias("_lo"), hi.alias("_hi")), "band", "band table")
     w = F.col("wqi")
     cond = (F.col("_lo").isNull() | (w >= F.col("_lo"))) & (F.col("_hi").isNull() | (w < F.col("_hi")))
-    windows = scores_by_window.select(*WINDOW_KEY, "wqi")
-    return windows.join(table, cond, "left").select(*WINDOW_KEY, "wqi", "band")
+    windows = scores_by_window.select(*WINDOW_KEY, "wqi", *keep)
+    return windows.join(table, cond, "left").select(*WINDOW_KEY, "wqi", "band", *keep)
+
+
+def band_counts(
+    scores_by_window: DataFrame, bands: DataFrame, min_complete_samples: int = settings.MIN_COMPLETE_SAMPLES
+) -> DataFrame:
+    """Site windows per window end year and rating band, and how many are complete.
+
+    The summary behind the band lines of the index charts: how the sites of
+    each year spread over the bands.  Windows without an index count under
+    a NULL band, so every window is counted once.  The grouping has one
+    row per year and band, so the aggregate is combined map-side and the
+    shuffle carries only those partial counts.
+    """
+    rated = index_band(scores_by_window, bands, keep=("n_group",))
+    return rated.groupBy("year_end", "band").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.count_if(F.col("n_group") >= F.lit(min_complete_samples)).alias("n_complete"),
+    )
 
 
 def dataset_completeness(

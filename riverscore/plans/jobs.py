@@ -279,6 +279,11 @@ def index_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.index_band(_window_scores(spark, data_dir), read_table(spark, data_dir, "index_bands"))
 
 
+def band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site windows per window end year and rating band, with the complete ones."""
+    return reports.band_counts(_window_scores(spark, data_dir), read_table(spark, data_dir, "index_bands"))
+
+
 def dataset_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site window holds enough samples to be complete."""
     return reports.dataset_completeness(_window_scores(spark, data_dir))

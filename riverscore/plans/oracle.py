@@ -32,6 +32,7 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "site_rank": ("window_scores",),
     "index_band": ("window_scores",),
     "dataset_completeness": ("window_scores",),
+    "band_counts": ("window_scores", "index_band"),
     "report_index_trend": ("index_long",),
     "index_year_ranked": ("index_long", "site_rank"),
     "report_index_breakdown": ("index_year_ranked",),
@@ -89,6 +90,7 @@ JOBS = (
     "report_region_distribution",
     "report_index_trend",
     "index_band",
+    "band_counts",
     "dataset_completeness",
     "site_rank",
     "parameter_colours",

@@ -8,6 +8,7 @@ import pytest
 
 from riverscore import schemas
 from riverscore.operators.reports import (
+    band_counts,
     dataset_completeness,
     index_band,
     region_distribution_approx,
@@ -40,6 +41,18 @@ def test_bands(spark):
         "Poor", "Marginal", "Fair", "Good", "Excellent", "Excellent", "Poor", None]
 
 
+def test_band_counts_count_every_window_once(spark):
+    rows = [
+        ("A", 2016, 44.99, 30), ("B", 2016, 45.0, 29), ("C", 2016, 45.5, 31), ("D", 2016, None, 40),
+        ("E", 2016, None, 2), ("A", 2017, 100.0, 36), ("B", 2017, -0.002, 0),
+    ]
+    got = sorted((tuple(r) for r in band_counts(windows(spark, rows), bands(spark)).collect()), key=repr)
+    assert got == sorted([
+        (2016, "Poor", 1, 1), (2016, "Marginal", 2, 1), (2016, None, 2, 1),
+        (2017, "Excellent", 1, 1), (2017, "Poor", 1, 0),
+    ], key=repr)
+
+
 def test_completeness(spark):
     df = windows(spark, [("A", 2016, 50.0, 29), ("B", 2016, None, 30)])
     got = {r["site"]: r["complete"] for r in dataset_completeness(df).collect()}
