@@ -22,6 +22,7 @@ from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.tables import read_table
+from riverscore.streaming.quarantine import run_quarantine_stream
 from riverscore.streaming.rescore import run_rescore_stream
 from riverscore.streaming.upsert import rebuild_current_readings, run_upsert_stream
 from riverscore.functions.parsing import (
@@ -439,6 +440,12 @@ def observations_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert_stream(spark, data_dir, root)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the observations, keeping the quarantined readings current; return them."""
+    root = versioned_root(spark, data_dir, "stream_quarantine")
+    return run_quarantine_stream(spark, data_dir, root)
+
+
 def stream_incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, rescoring each affected site; return the maintained index."""
     root = versioned_root(spark, data_dir, "stream_rescore")

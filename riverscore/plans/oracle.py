@@ -73,6 +73,7 @@ RELATIONS: dict[str, tuple[str, ...]] = {
 SAME_AS = {
     "observations_stream_upsert": "current_readings",
     "stream_incremental_rescore": "index_long",
+    "stream_quarantine": "quarantine_readings",
 }
 
 # Jobs stated by the relation of the same name.

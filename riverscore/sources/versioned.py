@@ -137,7 +137,7 @@ def commit(
         df.write.partitionBy(partition_col).parquet(data_dir)
         entries = dict(carried or {})
         if written is None:
-            entries.update(_written_partitions(spark, data_dir, partition_col))
+            entries.update(_written_partitions(spark, data_dir, partition_col, df.schema))
         else:
             entries.update({str(v): f"{data_dir}/{partition_col}={v}" for v in written})
     rows = sorted(entries.items())
@@ -146,11 +146,17 @@ def commit(
     return entries
 
 
-def _written_partitions(spark: SparkSession, data_dir: str, partition_col: str) -> dict[str, str]:
-    """Partition value to folder, from the file listing of a finished write (no job runs)."""
+def _written_partitions(
+    spark: SparkSession, data_dir: str, partition_col: str, schema: StructType
+) -> dict[str, str]:
+    """Partition value to folder, from the file listing of a finished write (no job runs).
+
+    The declared schema lets an empty write (no partition folders) list as
+    no partitions instead of failing schema inference.
+    """
     prefix = f"{partition_col}="
     found: dict[str, str] = {}
-    for path in spark.read.parquet(data_dir).inputFiles():
+    for path in spark.read.schema(schema).parquet(data_dir).inputFiles():
         for segment in path.split("/"):
             if segment.startswith(prefix):
                 found[unquote(segment[len(prefix):])] = f"{data_dir}/{segment}"

@@ -88,3 +88,57 @@ def test_upsert_stream_stopped_mid_batch_resumes(spark, data_root, scratch, monk
     expected = current_readings(read_table(spark, data_dir, "observations"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert got.count() == expected.count() == got.select(*schemas.READING_KEY).distinct().count()
+
+
+def test_quarantine_stream_follows_redeliveries(spark, data_root, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from riverscore.operators.readings import quarantine_readings
+    from riverscore.plans.pipeline import load_inputs
+    from riverscore.streaming import quarantine
+
+    folder = f"{data_root}/sf0.001"
+    src = read_table(spark, folder, "observations")
+    data_dir = f"{scratch}/data"
+    for name in ("monitoring_sites", "determinands", "seasonal_limits", "sample_exclusions"):
+        read_table(spark, folder, name).write.parquet(f"{data_dir}/{name}.parquet")
+    table = f"{data_dir}/observations.parquet"
+    src.repartition(3).write.parquet(table)
+    inputs = load_inputs(spark, data_dir)
+    before = quarantine_readings(current_readings(src), inputs.sites, inputs.determinands)
+    # A later delivery, made up for the test: it corrects every quarantined reading to a
+    # plain number and breaks a few good readings with unparsable text.
+    later = F.col("received_at") + F.expr("INTERVAL 1 DAY")
+    fixed = before.where(F.col("reason") == "value_unparsed").select("site", "time", "measurement", "project", "sample_id")
+    latest = current_readings(src)
+    fixes = latest.join(fixed, ["site", "time", "measurement", "project", "sample_id"], "left_semi").withColumn(
+        "raw_value", F.lit("1.5")
+    )
+    breaks = latest.join(before.select("site", "time", "measurement", "project", "sample_id"),
+                         ["site", "time", "measurement", "project", "sample_id"], "left_anti").limit(25).withColumn(
+        "raw_value", F.lit("see comment")
+    )
+    redelivered = fixes.unionByName(breaks).withColumn("received_at", later).select(*src.columns)
+    assert redelivered.count() >= 25
+    redelivered.coalesce(1).write.mode("append").parquet(table)
+
+    target = f"{scratch}/quarantine"
+    real = versioned.commit
+    calls = {"n": 0}
+
+    def stop_once(spark_, root, seq, df, partition_col=None, carried=None, **kwargs):
+        if root.endswith("/quarantine") and seq == 2 and calls["n"] == 0:
+            calls["n"] += 1
+            raise Stop("stopped between the readings and the quarantine commit")
+        return real(spark_, root, seq, df, partition_col, carried, **kwargs)
+
+    monkeypatch.setattr(quarantine.versioned, "commit", stop_once)
+    with pytest.raises(Exception, match="stopped between"):
+        quarantine.run_quarantine_stream(spark, data_dir, target, max_files_per_trigger=1)
+    got = quarantine.run_quarantine_stream(spark, data_dir, target, max_files_per_trigger=1)
+    all_rows = read_table(spark, data_dir, "observations")
+    expected = quarantine_readings(current_readings(all_rows), inputs.sites, inputs.determinands)
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    reasons = {r["reason"] for r in got.collect()}
+    assert "value_unparsed" in reasons
