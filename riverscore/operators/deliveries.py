@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 
 from riverscore.schemas import READING_KEY
 
-# Columns by which the delivery log is hash-partitioned before the merge.
-# They are a subset of both the reading key and the sample key, so the
-# shuffle that merges deliveries also serves the pivot of readings into
-# samples later in the plan: Spark sees the partitioning already satisfies
-# the pivot's clustering and plans no second exchange.
-MERGE_PARTITION_KEYS = ("site", "time", "project", "sample_id")
-
 DELIVERY_COLUMNS = (
     "site",
     "time",
@@ -46,27 +39,29 @@ def latest_per_key(deliveries: DataFrame, partitioning: str = "hash") -> DataFra
     Implemented as a single aggregate of ``max(struct(received_at, ...))``:
     the struct orders by received_at first, and deliveries with equal key
     and received_at are equal in every column, so the result is exact and
-    independent of row order.  Groups are single readings, so no key is hot
-    even when one site holds a large share of the log.
-
-    ``partitioning`` chooses the one shuffle: ``"hash"`` on
-    :data:`MERGE_PARTITION_KEYS`, which the sample pivot reuses, or
-    ``"time_range"`` on :data:`STORE_PARTITION_KEYS`, for writing a table
-    partitioned by month.  Both are subsets of the reading key, so the
-    aggregate needs no second exchange.
+    independent of row order.
+
+    The aggregate is left to Spark's two-phase plan: each task first keeps
+    the latest delivery per key among its own rows, and only those partial
+    rows are shuffled on the reading key.  A reading delivered very many
+    times (repeats or corrections, even a large share of the whole log)
+    therefore reaches the shuffle as one row per input task, never as one
+    task holding all of its deliveries.
+
+    ``partitioning="time_range"`` range-partitions the merged rows on
+    :data:`STORE_PARTITION_KEYS` afterwards, for writing a table
+    partitioned by month.
     """
     payload = [c for c in DELIVERY_COLUMNS if c not in READING_KEY and c != "received_at"]
-    source = deliveries.select(*DELIVERY_COLUMNS)
-    if partitioning == "hash":
-        source = source.repartition(*MERGE_PARTITION_KEYS)
-    elif partitioning == "time_range":
-        source = source.repartitionByRange(*STORE_PARTITION_KEYS)
-    latest = source.groupBy(*READING_KEY).agg(
-        F.max(F.struct("received_at", *payload)).alias("_latest")
-    )
-    return latest.select(
-        *[F.col(c) if c in READING_KEY else F.col(f"_latest.{c}").alias(c) for c in DELIVERY_COLUMNS]
+    latest = (
+        deliveries.select(*DELIVERY_COLUMNS)
+        .groupBy(*READING_KEY)
+        .agg(F.max(F.struct("received_at", *payload)).alias("_latest"))
+        .select(*[F.col(c) if c in READING_KEY else F.col(f"_latest.{c}").alias(c) for c in DELIVERY_COLUMNS])
     )
+    if partitioning == "time_range":
+        latest = latest.repartitionByRange(*STORE_PARTITION_KEYS)
+    return latest
 
 
 def current_readings(observations: DataFrame) -> DataFrame:
@@ -91,11 +86,12 @@ def duplicate_readings(observations: DataFrame) -> DataFrame:
     One row per reading key with several deliveries: how many, how many
     distinct rows (1 for exact repeats, 2+ for corrections), how many
     distinct value texts (NULL counts as one) and the delivery time range.
-    The three aggregation levels (row, value, key) all group on supersets
-    of the partitioning keys, so the log is shuffled once and each level
-    runs partition-local.
+    Each of the three levels (row, value, key) is aggregated partially
+    before its shuffle, so exact copies collapse inside the task that read
+    them: a reading repeated across a large share of the log is shuffled
+    as one row per task, and the later levels move only distinct rows.
     """
-    rows = observations.select(*DELIVERY_COLUMNS).repartition(*MERGE_PARTITION_KEYS)
+    rows = observations.select(*DELIVERY_COLUMNS)
     per_row = rows.groupBy(*DELIVERY_COLUMNS).agg(F.count("*").alias("_copies"))
     per_value = per_row.groupBy(*READING_KEY, "raw_value").agg(
         F.sum("_copies").alias("_copies"),

@@ -22,14 +22,41 @@ def test_index_plan_has_no_python_or_cartesian(spark, data_root):
         assert bad not in text
 
 
-def test_merge_and_pivot_share_one_shuffle(spark, data_root):
+def operators_in_order(text: str) -> list[str]:
+    """Node names of a formatted plan, numbered from the scans up."""
+    import re
+
+    return [m.group(1) for m in re.finditer(r"^\(\d+\) (\w+)", text, re.MULTILINE)]
+
+
+def assert_combined_before_each_exchange(text: str) -> None:
+    """Every hash exchange of fact rows is fed by a partial aggregate, not by raw rows."""
+    nodes = operators_in_order(text)
+    exchanges = [i for i, name in enumerate(nodes) if name == "Exchange"]
+    assert exchanges, text
+    for i in exchanges:
+        below = [n for n in nodes[:i] if n not in ("Sort", "Project", "Filter", "ColumnarToRow")]
+        assert below and below[-1].endswith("Aggregate"), text
+
+
+def test_merge_combines_deliveries_before_the_shuffle(spark, data_root):
+    from riverscore.operators.deliveries import current_readings, duplicate_readings
+    from riverscore.sources.tables import read_table
+
+    obs = read_table(spark, f"{data_root}/sf0.001", "observations")
+    assert_combined_before_each_exchange(plan_text(current_readings(obs)))
+    assert_combined_before_each_exchange(plan_text(duplicate_readings(obs)))
+
+
+def test_wide_samples_shuffle_fact_rows_twice(spark, data_root):
     stages = build(load_inputs(spark, f"{data_root}/sf0.001"))
     text = plan_text(stages.wide)
-    # Hash exchanges move fact rows; the only one partitions the delivery log.
-    # (Lookups travel by broadcast; their row-count checks use single-partition exchanges.)
+    # Hash exchanges move fact rows: the merge (on the reading key) and the pivot
+    # (on the sample key), each after a partial aggregate.  Lookups travel by
+    # broadcast; their row-count checks use single-partition exchanges.
     hashed = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
-    assert len(hashed) == 1, text
-    assert "site#" in hashed[0] and "sample_id#" in hashed[0]
+    assert len(hashed) == 2, text
+    assert all("site#" in line and "sample_id#" in line for line in hashed)
 
 
 def test_period_filter_reaches_the_scan(spark, data_root):

@@ -86,3 +86,44 @@ def test_rebuilt_table_takes_later_upserts(spark, data_root, scratch):
     assert rows(read_current_readings(spark, scratch)) == rows(current_readings(obs))
     again = rebuild_current_readings(spark, scratch, obs)
     assert rows(again) == rows(current_readings(obs))
+
+
+def test_hot_reading_merge_and_audit_equal_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from riverscore import schemas
+    from riverscore.operators.deliveries import DELIVERY_COLUMNS, duplicate_readings
+
+    # Made-up delivery log: one reading delivered 600 times (repeats and corrections,
+    # spread over many input partitions) beside a few ordinary readings, NULL sample ids
+    # and NULL values.
+    rnd = random.Random(7)
+    t0 = dt.datetime(2016, 3, 1, 9, 0)
+    rows = []
+    for _ in range(600):
+        received = t0 + dt.timedelta(days=rnd.randrange(40))
+        # Equal key and received_at are copies: derive the payload from the delivery time.
+        value = None if received.day % 7 == 0 else f"{received.day}.5"
+        rows.append(("HOT", t0, "pH", value, "600", None, "P1", None, received))
+    for k in range(5):
+        for r in range(k + 1):
+            rows.append((f"S{k}", t0, "Nitrate", f"{k}.{r}", "600", None, "P1", f"id{k}", t0 + dt.timedelta(days=r)))
+    df = spark.createDataFrame(rows, schemas.OBSERVATIONS).select(*DELIVERY_COLUMNS).repartition(13)
+
+    latest = {}
+    for row in rows:
+        key = (row[0], row[1], row[2], row[6], row[7])
+        if key not in latest or row[8] > latest[key][8]:
+            latest[key] = row
+    got = sorted((tuple(r) for r in current_readings(df).collect()), key=repr)
+    assert got == sorted(latest.values(), key=repr)
+
+    audit = {(r["site"], r["measurement"]): r for r in duplicate_readings(df).collect()}
+    hot = [r for r in rows if r[0] == "HOT"]
+    assert audit[("HOT", "pH")]["n_deliveries"] == 600
+    assert audit[("HOT", "pH")]["n_distinct_rows"] == len(set(hot))
+    assert audit[("HOT", "pH")]["n_values"] == len({r[3] for r in hot})
+    assert audit[("HOT", "pH")]["first_received"] == min(r[8] for r in hot)
+    assert ("S0", "Nitrate") not in audit
+    assert audit[("S4", "Nitrate")]["n_deliveries"] == 5
