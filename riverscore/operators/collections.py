@@ -125,9 +125,13 @@ def collection_wide(
 
 
 def collection_empty_sites(scanned: DataFrame, collections: DataFrame, collection: str) -> DataFrame:
-    """Member sites of a collection with no reading in the scan."""
+    """Member sites of a collection with no reading in the scan.
+
+    As in :func:`riverscore.operators.readings.empty_sites`, the readings
+    are reduced to distinct sites before the join.
+    """
     sites = _members(collections, collection).select("site").distinct()
-    return sites.join(scanned.select("site"), "site", "left_anti")
+    return sites.join(scanned.select("site").distinct(), "site", "left_anti")
 
 
 def series_to_rows(series: DataFrame) -> DataFrame:

@@ -139,8 +139,14 @@ def observations_scan(
 
 
 def empty_sites(sites: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Listed sites with no reading in a scan (the scan's period and measurements)."""
-    return sites.join(scanned.select("site"), "site", "left_anti").select("site", "site_name", "region")
+    """Listed sites with no reading in a scan (the scan's period and measurements).
+
+    The readings are reduced to their distinct sites first, combined in the
+    tasks that read them, so a site holding a large share of all readings
+    reaches the join as a handful of rows.
+    """
+    seen = scanned.select("site").distinct()
+    return sites.join(seen, "site", "left_anti").select("site", "site_name", "region")
 
 
 QUARANTINE_REASONS = (

@@ -71,3 +71,17 @@ def test_site_enrich(spark):
     assert (got["S1"]["easting"], got["S1"]["northing"], got["S1"]["in_catalog"]) == (0.0, None, True)
     assert (got["S2"]["easting"], got["S2"]["in_catalog"]) == (None, True)
     assert got["S3"]["in_catalog"] is False
+
+
+def test_empty_sites_with_one_dominant_site(spark):
+    from riverscore.operators.readings import empty_sites
+
+    # Made-up readings: site A holds almost every row, B one reading, C and D none.
+    rows = [("A", D(2016, 1, 1) + dt.timedelta(hours=h), "pH", "7", "600", None, "P1", None, D(2016, 2, 1))
+            for h in range(300)]
+    rows.append(("B", D(2016, 1, 1), "pH", None, "600", None, "P1", "b1", D(2016, 2, 1)))
+    scanned = observations(spark, rows).repartition(7)
+    listed = sites(spark, names=("A", "B", "C", "D"))
+    got = sorted(r["site"] for r in empty_sites(listed, scanned).collect())
+    assert got == ["C", "D"]
+    assert empty_sites(listed, scanned).columns == ["site", "site_name", "region"]
