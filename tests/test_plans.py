@@ -22,20 +22,27 @@ def test_index_plan_has_no_python_or_cartesian(spark, data_root):
         assert bad not in text
 
 
-def operators_in_order(text: str) -> list[str]:
-    """Node names of a formatted plan, numbered from the scans up."""
+def plan_nodes(text: str) -> list[tuple[str, str]]:
+    """(name, details) of each node of a formatted plan, numbered from the scans up."""
     import re
 
-    return [m.group(1) for m in re.finditer(r"^\(\d+\) (\w+)", text, re.MULTILINE)]
+    heads = list(re.finditer(r"^\(\d+\) (\w+)", text, re.MULTILINE))
+    ends = [m.start() for m in heads[1:]] + [len(text)]
+    return [(m.group(1), text[m.end():end]) for m, end in zip(heads, ends)]
 
 
 def assert_combined_before_each_exchange(text: str) -> None:
-    """Every hash exchange of fact rows is fed by a partial aggregate, not by raw rows."""
-    nodes = operators_in_order(text)
-    exchanges = [i for i, name in enumerate(nodes) if name == "Exchange"]
-    assert exchanges, text
-    for i in exchanges:
-        below = [n for n in nodes[:i] if n not in ("Sort", "Project", "Filter", "ColumnarToRow")]
+    """Every hash exchange is fed by a partial aggregate, not by raw rows.
+
+    Single-partition exchanges (the row-count guard of a broadcast lookup)
+    are not hash exchanges and are not checked.
+    """
+    nodes = plan_nodes(text)
+    hashed = [i for i, (name, details) in enumerate(nodes)
+              if name == "Exchange" and "Arguments: hashpartitioning(" in details]
+    assert hashed, text
+    for i in hashed:
+        below = [n for n, _ in nodes[:i] if n not in ("Sort", "Project", "Filter", "ColumnarToRow")]
         assert below and below[-1].endswith("Aggregate"), text
 
 
@@ -48,6 +55,15 @@ def test_merge_combines_deliveries_before_the_shuffle(spark, data_root):
     assert_combined_before_each_exchange(plan_text(duplicate_readings(obs)))
 
 
+def test_empty_sites_shuffle_distinct_sites_only(spark, data_root):
+    from riverscore.plans import jobs
+
+    text = plan_text(jobs.empty_sites(spark, f"{data_root}/sf0.001"))
+    assert_combined_before_each_exchange(text)
+    assert any("Arguments: hashpartitioning(site#" in details and "measurement#" not in details
+               for name, details in plan_nodes(text) if name == "Exchange")
+
+
 def test_wide_samples_shuffle_fact_rows_twice(spark, data_root):
     stages = build(load_inputs(spark, f"{data_root}/sf0.001"))
     text = plan_text(stages.wide)
