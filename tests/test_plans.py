@@ -58,10 +58,11 @@ def test_merge_combines_deliveries_before_the_shuffle(spark, data_root):
 def test_empty_sites_shuffle_distinct_sites_only(spark, data_root):
     from riverscore.plans import jobs
 
-    text = plan_text(jobs.empty_sites(spark, f"{data_root}/sf0.001"))
-    assert_combined_before_each_exchange(text)
-    assert any("Arguments: hashpartitioning(site#" in details and "measurement#" not in details
-               for name, details in plan_nodes(text) if name == "Exchange")
+    for job in (jobs.empty_sites, jobs.collection_empty_sites):
+        text = plan_text(job(spark, f"{data_root}/sf0.001"))
+        assert_combined_before_each_exchange(text)
+        assert any("Arguments: hashpartitioning(site#" in details and "measurement#" not in details
+                   for name, details in plan_nodes(text) if name == "Exchange")
 
 
 def test_wide_samples_shuffle_fact_rows_twice(spark, data_root):
