@@ -10,8 +10,8 @@ table, also partitioned by month.  A re-delivery that fixes a reading takes
 it out of quarantine; one that breaks it puts it in.  Work per batch
 follows the months it touches, not the length of the history.
 
-Both tables commit batch ``n`` as version ``n`` starting from version
-``n - 1``, so a batch re-run after a restart commits the same content.
+Both tables commit batch ``n`` as version ``n`` starting from the newest
+version before ``n``, so a batch re-run after a restart commits the same content.
 A change to the site list or determinand lookup is not a delivery: rebuild
 the table with the batch job (:func:`riverscore.plans.jobs.quarantine_readings`).
 """
