@@ -33,7 +33,7 @@ DELIVERY_COLUMNS = (
 STORE_PARTITION_KEYS = ("time", "site", "project", "sample_id")
 
 
-def latest_per_key(deliveries: DataFrame, partitioning: str = "hash") -> DataFrame:
+def latest_per_key(deliveries: DataFrame, partitioning: str = "key") -> DataFrame:
     """One row per reading key: the delivery with the greatest received_at.
 
     Implemented as a single aggregate of ``max(struct(received_at, ...))``:
@@ -48,10 +48,13 @@ def latest_per_key(deliveries: DataFrame, partitioning: str = "hash") -> DataFra
     therefore reaches the shuffle as one row per input task, never as one
     task holding all of its deliveries.
 
-    ``partitioning="time_range"`` range-partitions the merged rows on
-    :data:`STORE_PARTITION_KEYS` afterwards, for writing a table
-    partitioned by month.
+    With ``partitioning="key"`` the merged rows stay hash-partitioned on
+    the reading key, as the aggregate leaves them; ``"time_range"``
+    range-partitions them on :data:`STORE_PARTITION_KEYS` afterwards, for
+    writing a table partitioned by month.
     """
+    if partitioning not in ("key", "time_range"):
+        raise ValueError(f"unknown partitioning: {partitioning}")
     payload = [c for c in DELIVERY_COLUMNS if c not in READING_KEY and c != "received_at"]
     latest = (
         deliveries.select(*DELIVERY_COLUMNS)
