@@ -18,7 +18,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from riverscore.llm.batches import text_slices
-from riverscore.llm.components import components
 from riverscore.operators.ordered import running_total
 from riverscore.sources.workspace import shared_dir
 
@@ -89,12 +88,25 @@ def _replied_to(parts: DataFrame) -> DataFrame:
     return votes.groupBy("id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "size", "parent_id")).alias("parent_id"))
 
 
+def _first_messages(parents: DataFrame) -> DataFrame:
+    """For each message with a parent, the first message of its conversation.
+
+    Every round doubles the number of replies that a row has followed back.
+    """
+    while True:
+        above = parents.select(F.col("id").alias("parent_id"), F.col("parent_id").alias("next"))
+        moved = parents.join(above, "parent_id", "left").checkpoint()
+        if moved.where("next IS NOT NULL").isEmpty():
+            return parents
+        parents = moved.select("id", F.coalesce("next", "parent_id").alias("parent_id"))
+
+
 def conversations(
     messages: DataFrame, key: str = "message_id", sent: str = "sent", speaker: str = "role", text: str = "text"
 ) -> DataFrame:
     """Order messages into conversations, without their quotations.
 
-    One row per message: ``key``, ``conversation_id`` (its smallest key),
+    One row per message: ``key``, ``conversation_id`` (the key of its first message),
     ``position`` from 1, so that replies follow what they answer, ``parent_id``
     (null if the message answers none that is known), ``speaker`` and ``text``.
     Keys are whole numbers; rows with the same key count as one message, and rows
@@ -108,7 +120,7 @@ def conversations(
     single = rows.groupBy("id").agg(F.min(F.struct("sent", "speaker", "text")).alias("x")).select("id", "x.*")
     parts = _parts(single).checkpoint()
     parents = _replied_to(parts).checkpoint()
-    groups = components(parents.select(F.col("id").alias("a"), F.col("parent_id").alias("b"))).toDF("id", "conversation_id")
+    groups = _first_messages(parents).toDF("id", "conversation_id")
     joined = parts.drop("lines").join(parents, "id", "left").join(groups, "id", "left")
     joined = joined.withColumn("conversation_id", F.coalesce("conversation_id", "id"))
     return running_total(joined, ["conversation_id"], ["sent", "id"]).select(
