@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverscore.llm.batches import extended, keyed_text, map_texts
 from riverscore.llm.perfect_hash import PerfectHash
-from riverscore.llm.remembered import RememberingEncoder
+from riverscore.llm.remembered import RememberingEncoder, pack
 
 #: How a text is cut into pre-tokens; tokens never cross these cuts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,15 +88,15 @@ class Vocabulary:
             at = end[at]
         return ids
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of each piece: whole tokens from the perfect hash, the rest merged."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of each piece: whole tokens from the perfect hash, the rest merged."""
         words = [[word.encode() for word in self.split(piece)] for piece in pieces]
         distinct = list({word for split in words for word in split})
         ids = {}
         for word, slot in zip(distinct, self.index.slots(_hashes(distinct)).tolist()):
             whole = slot >= 0 and self.slot_token[slot] == word
-            ids[word] = [self.ranks[word]] if whole else self.merge(word)
-        return [[i for word in split for i in ids[word]] for split in words]
+            ids[word] = pack([self.ranks[word]] if whole else self.merge(word))
+        return [b"".join([ids[word] for word in split]) for split in words]
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of a text from its packed ids."""

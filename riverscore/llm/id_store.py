@@ -161,7 +161,7 @@ def fetch(spark: SparkSession, folder: str, keys: DataFrame, value: Column | Non
         for batch in batches:
             for shard, starts, lengths, raw in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 ids = np.frombuffer(raw, dtype="<u2").astype("<u4").tobytes()
-                made = [ids[4 * (a - starts[0]) :][: 4 * n] for a, n in zip(starts, lengths)]
+                made = [ids[4 * (a - starts[0]) : 4 * (a - starts[0] + n)] for a, n in zip(starts, lengths)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard] * len(made), pa.int32()), pa.array(starts, pa.int64()), pa.array(made, pa.binary())],
                     names=["shard", "start", "ids"],

@@ -13,6 +13,7 @@ import re
 import struct
 from collections.abc import Callable
 
+import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -28,7 +29,10 @@ _PIECES = re.compile(
 
 #: Pieces of one generation in a worker's memory, which holds two. A full one replaces the
 #: older, so frequent pieces stay known; results don't depend on it.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+
+#: A pre-token of its own, one token that no word of letters has, and how many words go together.
+_BORDER, _TOGETHER = "|", 1000
 
 #: Longer pieces are encoded each time, so that the memory's size stays bounded.
 LONGEST = 200
@@ -42,10 +46,10 @@ def pack(ids: list[int]) -> bytes:
 class RememberingEncoder:
     """Packs the ids of each text.
 
-    ``encode_pieces`` takes distinct pieces and returns the ids of each.
+    ``encode_pieces`` takes distinct pieces and returns the packed ids of each.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]) -> None:
         self._encode_pieces = encode_pieces
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -53,7 +57,7 @@ class RememberingEncoder:
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         found = {piece: self._older[piece] for piece in pieces if piece in self._older}
         new = [piece for piece in pieces if piece not in found]
-        found.update((piece, pack(ids)) for piece, ids in zip(new, self._encode_pieces(new)))
+        found.update(zip(new, self._encode_pieces(new)))
         return found
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -75,8 +79,24 @@ def library_encoder(path: str) -> RememberingEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode_pieces(pieces: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    border = tokenizer.encode(_BORDER, add_special_tokens=False).ids
+
+    def encode_all(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        # Words of letters only are encoded many at a time, with a border between them.
+        words = [piece for piece in pieces if piece.removeprefix(" ").isalpha()]
+        found = {}
+        for start in range(0, len(words), _TOGETHER):
+            some = words[start : start + _TOGETHER]
+            ids = np.array(encode_all([_BORDER.join([*some, ""])])[0], dtype="<u4")
+            ends = np.flatnonzero(ids == border[0]).tolist()
+            packed = ids.tobytes()
+            found.update((word, packed[4 * a : 4 * b]) for word, a, b in zip(some, [0, *(x + 1 for x in ends)], ends))
+        others = [piece for piece in pieces if piece not in found]
+        found.update((piece, pack(ids)) for piece, ids in zip(others, encode_all(others)))
+        return [found[piece] for piece in pieces]
 
     return RememberingEncoder(encode_pieces)
 
