@@ -91,14 +91,21 @@ def _replied_to(parts: DataFrame) -> DataFrame:
 def _first_messages(parents: DataFrame) -> DataFrame:
     """For each message with a parent, the first message of its conversation.
 
-    Every round doubles the number of replies that a row has followed back.
+    Every round doubles the number of replies that a row has followed back. Rows
+    that have arrived stay out of later rounds, so these only hold long conversations.
     """
+    arrived, under_way = parents.limit(0), parents
     while True:
-        above = parents.select(F.col("id").alias("parent_id"), F.col("parent_id").alias("next"))
-        moved = parents.join(above, "parent_id", "left").checkpoint()
-        if moved.where("next IS NOT NULL").isEmpty():
-            return parents
-        parents = moved.select("id", F.coalesce("next", "parent_id").alias("parent_id"))
+        known = under_way.withColumn("first", F.lit(False)).union(arrived.withColumn("first", F.lit(True)))
+        above = known.select(F.col("id").alias("parent_id"), F.col("parent_id").alias("next"), "first")
+        moved = under_way.join(above, "parent_id", "left").select(
+            "id", F.coalesce("next", "parent_id").alias("parent_id"), F.coalesce("first", F.lit(True)).alias("first")
+        )
+        moved = moved.checkpoint()
+        arrived = arrived.union(moved.where("first").drop("first"))
+        under_way = moved.where("NOT first").drop("first")
+        if under_way.isEmpty():
+            return arrived
 
 
 def conversations(
