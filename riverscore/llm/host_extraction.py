@@ -178,8 +178,9 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
                 best: dict[str, float] = {}
                 for container in read_page(page or "").containers:
                     best[container.path] = max(container.score, best.get(container.path, 0.0))
+                top = max(best.values()) or 1.0  # every page has the same say, however long it is
                 for path, score in best.items():
-                    sums[host, path] = sums.get((host, path), 0.0) + score
+                    sums[host, path] = sums.get((host, path), 0.0) + score / top
             yield pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in sums], pa.string()), pa.array([p for _, p in sums], pa.string()), pa.array(list(sums.values()), pa.float64())],
                 names=["host", "path", "score"],
@@ -187,7 +188,7 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
 
     rows = pages.select(_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{source}`").cast("string").alias("html"))
     scored = rows.mapInArrow(votes, "host string, path string, score double").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    return scored.groupBy("host").agg(F.min_by("path", F.struct(-F.round("score", 3), "path")).alias("path"))
+    return scored.groupBy("host").agg(F.min_by("path", F.struct(-F.round("score", 6), "path")).alias("path"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
