@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.  Text such as 'NaN', 'Inf', '1f',
 # '0x1A' or '1,200' does not match, although Spark's cast would accept some.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Censoring marks on laboratory results ('<0.005', '>2419.6').
 CENSOR_MARKS = "<>"
@@ -23,9 +23,10 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """Trimmed text as a double when it is a decimal number, else NULL."""
+    """Trimmed text as a double when it is a decimal number that fits one, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def remove_first_censor(text: Column | str) -> Column:

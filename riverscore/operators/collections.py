@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from riverscore import settings
 from riverscore.functions.parsing import parse_decimal, strip_all_censors
-from riverscore.operators.lookup import bounded_broadcast
-from riverscore.operators.readings import time_range
+from riverscore.operators.readings import measurement_map, time_range
 
 COLLECTION_PARAMETERS = (
     "Turbidity",
@@ -100,12 +99,7 @@ def collection_wide(
     running one join per series.  A site, time and parameter with several
     readings fails the job, naming them.
     """
-    mapping = bounded_broadcast(
-        determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter"),
-        "measurement",
-        "determinand lookup",
-    )
-    readings = scanned.join(mapping, "measurement", "inner").withColumn("value", strip_all_censors("raw_value"))
+    readings = scanned.join(measurement_map(determinands), "measurement", "inner").withColumn("value", strip_all_censors("raw_value"))
 
     def cell(p: str):
         hit = F.col("parameter") == F.lit(p)

@@ -46,7 +46,8 @@ def latest_per_key(deliveries: DataFrame, partitioning: str = "key") -> DataFram
     rows are shuffled on the reading key.  A reading delivered very many
     times (repeats or corrections, even a large share of the whole log)
     therefore reaches the shuffle as one row per input task, never as one
-    task holding all of its deliveries.
+    task holding all of its deliveries.  Columns that a caller drops
+    beforehand (the comment, for scores) don't travel.
 
     With ``partitioning="key"`` the merged rows stay hash-partitioned on
     the reading key, as the aggregate leaves them; ``"time_range"``
@@ -55,12 +56,13 @@ def latest_per_key(deliveries: DataFrame, partitioning: str = "key") -> DataFram
     """
     if partitioning not in ("key", "time_range"):
         raise ValueError(f"unknown partitioning: {partitioning}")
-    payload = [c for c in DELIVERY_COLUMNS if c not in READING_KEY and c != "received_at"]
+    columns = [c for c in DELIVERY_COLUMNS if c in deliveries.columns]
+    payload = [c for c in columns if c not in READING_KEY and c != "received_at"]
     latest = (
-        deliveries.select(*DELIVERY_COLUMNS)
+        deliveries.select(*columns)
         .groupBy(*READING_KEY)
         .agg(F.max(F.struct("received_at", *payload)).alias("_latest"))
-        .select(*[F.col(c) if c in READING_KEY else F.col(f"_latest.{c}").alias(c) for c in DELIVERY_COLUMNS])
+        .select(*[F.col(c) if c in READING_KEY else F.col(f"_latest.{c}").alias(c) for c in columns])
     )
     if partitioning == "time_range":
         latest = latest.repartitionByRange(*STORE_PARTITION_KEYS)

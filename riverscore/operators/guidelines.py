@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from riverscore import settings
 from riverscore.functions.parsing import parameter_label
-from riverscore.operators.lookup import bounded_broadcast
 from riverscore.schemas import SAMPLE_KEY
 
 
@@ -90,18 +89,14 @@ def guideline_tests(
     stored as NULL with ``infinite`` true, so sums skip it while the flag
     still voids the scores that depend on it.
     """
-    limits = bounded_broadcast(determinands.select("parameter", "lower", "upper"), "parameter", "determinand lookup")
+    limits = determinands.select("parameter", "lower", "upper")
     tests = long.join(limits, "parameter", "left")
     if seasonal_limits is not None:
-        rules = bounded_broadcast(
-            seasonal_limits.select(
-                "parameter",
-                F.col("month_from").alias("_from"),
-                F.col("month_to").alias("_to"),
-                F.col("upper").alias("_seasonal_upper"),
-            ),
+        rules = seasonal_limits.select(
             "parameter",
-            "seasonal limit table",
+            F.col("month_from").alias("_from"),
+            F.col("month_to").alias("_to"),
+            F.col("upper").alias("_seasonal_upper"),
         )
         in_season = F.month("time").between(F.col("_from"), F.col("_to"))
         tests = tests.join(rules, "parameter", "left").withColumn(

@@ -1,11 +1,8 @@
 """Typed readings of the monitoring programme, and audits of the log.
 
-Site and determinand lookups are joined by equality on exact text.  The
-determinand lookup is a fixed ten-row table, so it is broadcast
-explicitly behind a row-count check; the site list grows with the network, so its join strategy is
-left to Spark's size estimate (``spark.sql.autoBroadcastJoinThreshold``)
-and adaptive execution, which fall back to a sort-merge join when the list
-is too large to broadcast.
+Site and determinand lookups are joined by equality on exact text.  How to
+join is left to Spark's size estimate (``spark.sql.autoBroadcastJoinThreshold``)
+and adaptive execution: a small lookup is broadcast, a large one is not.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverscore import settings
-from riverscore.operators.lookup import bounded_broadcast
 from riverscore.functions.parsing import (
     in_programme,
     parse_censored,
@@ -44,12 +40,8 @@ def _site_names(sites: DataFrame) -> DataFrame:
 
 
 def measurement_map(determinands: DataFrame) -> DataFrame:
-    """Response measurement name to short parameter name (fixed lookup, broadcast)."""
-    return bounded_broadcast(
-        determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter"),
-        "measurement",
-        "determinand lookup",
-    )
+    """Response measurement name to short parameter name."""
+    return determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter")
 
 
 def programme_readings(
@@ -114,11 +106,7 @@ def observations_scan(
     Nothing is parsed and no programme or quality filter applies; site
     name and region are attached.
     """
-    wanted = bounded_broadcast(
-        determinands.where(F.col("measurement").isNotNull()).select("measurement"),
-        "measurement",
-        "determinand lookup",
-    )
+    wanted = determinands.where(F.col("measurement").isNotNull()).select("measurement")
     return (
         time_range(current, start, end)
         .join(wanted, "measurement", "left_semi")
@@ -172,14 +160,7 @@ def quarantine_readings(
     three are exactly the readings that :func:`typed_readings` drops.
     """
     listed = sites.select("site").distinct().withColumn("_listed", F.lit(True))
-    mapped = bounded_broadcast(
-        determinands.where(F.col("measurement").isNotNull())
-        .select("measurement")
-        .distinct()
-        .withColumn("_mapped", F.lit(True)),
-        "measurement",
-        "determinand lookup",
-    )
+    mapped = measurement_map(determinands).select("measurement").distinct().withColumn("_mapped", F.lit(True))
     quality = parse_quality_code("raw_quality")
     reason = (
         F.when(F.col("_listed").isNull(), F.lit(QUARANTINE_REASONS[0]))

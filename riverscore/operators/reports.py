@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riverscore import settings
 from riverscore.operators.guidelines import display_guidelines
-from riverscore.operators.lookup import bounded_broadcast
 from riverscore.operators.ordered import running_total
 from riverscore.operators.samples import label_lookup
 from riverscore.operators.scoring import WINDOW_KEY
@@ -167,20 +166,27 @@ def index_band(scores_by_window: DataFrame, bands: DataFrame, keep: Sequence[str
     """Rate each window's index into its band (low <= wqi < high).
 
     The lowest band also takes scores below its low and the highest band
-    every score at or above its low; a NULL index gets no band.  The band
-    table is small and fixed (five rows), so the range condition is a
-    broadcast nested-loop join against it; the outer edges come from two
-    scalar subqueries over the band table.  ``keep`` names further window
-    columns to carry through.
+    every score at or above its low; a NULL index gets no band.  Bands are
+    listed under each whole number that they reach, which makes this an
+    equality join with the range as a further condition; the outer edges
+    come from two scalar subqueries over the band table.  ``keep`` names
+    further window columns to carry through.
     """
     lowest = bands.select(F.min("low")).scalar()
     highest = bands.select(F.max("low")).scalar()
     lo = F.when(F.col("low") == lowest, F.lit(None).cast("double")).otherwise(F.col("low"))
     hi = F.when(F.col("low") == highest, F.lit(None).cast("double")).otherwise(F.col("high"))
-    table = bounded_broadcast(bands.select("band", lo.alias("_lo"), hi.alias("_hi")), "band", "band table")
+    reach = F.sequence(F.floor("low"), F.floor(F.coalesce(hi, F.col("low"))))
+    table = bands.select("band", lo.alias("_lo"), hi.alias("_hi"), F.explode(reach).alias("_unit"))
     w = F.col("wqi")
-    cond = (F.col("_lo").isNull() | (w >= F.col("_lo"))) & (F.col("_hi").isNull() | (w < F.col("_hi")))
-    windows = scores_by_window.select(*WINDOW_KEY, "wqi", *keep)
+    windows = scores_by_window.select(*WINDOW_KEY, "wqi", *keep).withColumn(
+        "_unit", F.when(w.isNotNull(), F.floor(F.least(F.greatest(w, lowest), highest)))
+    )
+    cond = (
+        (windows["_unit"] == table["_unit"])
+        & (F.col("_lo").isNull() | (w >= F.col("_lo")))
+        & (F.col("_hi").isNull() | (w < F.col("_hi")))
+    )
     return windows.join(table, cond, "left").select(*WINDOW_KEY, "wqi", "band", *keep)
 
 
@@ -291,7 +297,7 @@ def report_region_distribution(
             F.max(F.when(F.col("v") <= F.col("q3") + iqr * 1.5, F.col("v"))).alias("whisker_high"),
         )
     )
-    guides = bounded_broadcast(display_guidelines(determinands), "parameter", "determinand lookup")
+    guides = display_guidelines(determinands)
     return (
         q.join(whiskers, group, "inner")
         .join(label_lookup(determinands), "parameter", "left")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riverscore import settings
 from riverscore.functions.parsing import parameter_label
-from riverscore.operators.lookup import bounded_broadcast
 from riverscore.schemas import SAMPLE_KEY
 
 
@@ -109,12 +108,8 @@ def exclude_samples(wide: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def label_lookup(determinands: DataFrame) -> DataFrame:
-    """Parameter to display label (fixed lookup, broadcast)."""
-    return bounded_broadcast(
-        determinands.select("parameter", parameter_label("public_name", "units").alias("label")),
-        "parameter",
-        "determinand lookup",
-    )
+    """Parameter to display label."""
+    return determinands.select("parameter", parameter_label("public_name", "units").alias("label"))
 
 
 def unpivot_samples(

@@ -9,22 +9,28 @@ committed).  Report parameters default to the programme's settings.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverscore import schemas, settings
 from riverscore.operators import collections as coll
-from riverscore.operators import deliveries, guidelines, readings, reports, samples, scoring
+from riverscore.operators import deliveries, guidelines, overviews, publish, readings, reports, samples, scoring
 from riverscore.plans import nightly
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
+from riverscore.sources.inputs import Progress, input_files, input_version, progress
 from riverscore.sources.tables import read_table
 from riverscore.streaming.quarantine import run_quarantine_stream
 from riverscore.streaming.rescore import run_rescore_stream
-from riverscore.streaming.upsert import rebuild_current_readings, run_upsert_stream
+from riverscore.streaming.upsert import (
+    read_current_readings,
+    rebuild_current_readings,
+    run_upsert_stream,
+    upsert_batch,
+)
 from riverscore.functions.parsing import (
     is_censored,
     parse_censored,
@@ -32,6 +38,9 @@ from riverscore.functions.parsing import (
     passes_quality,
 )
 
+# The tables that the index is built from.
+SCORED_TABLES = ("observations", "monitoring_sites", "determinands", "seasonal_limits", "sample_exclusions")
+
 # Defaults of the parameterised reports and collection jobs.
 DEFAULT_REGION = "South Basin"
 DEFAULT_COLLECTION = "Upper Kōwhai round 00-000"
@@ -51,22 +60,35 @@ def _window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> str:
-    return job_root(spark, data_dir, "snapshots")
+    """Where snapshots of the present inputs are kept; changed inputs have another folder."""
+    version = input_version(spark, data_dir, SCORED_TABLES)
+    return f"{job_root(spark, data_dir, 'snapshots')}/{version}"
+
+
+def _current_snapshots(spark: SparkSession, data_dir: str) -> str:
+    """As :func:`_snapshots`, with both snapshots written unless they are there."""
+    root = _snapshots(spark, data_dir)
+    names = (snapshots.WIDE_SNAPSHOT, snapshots.INDEX_SNAPSHOT)
+    if any(versioned.latest_seq(spark, snapshots.snapshot_path(root, n)) is None for n in names):
+        nightly.wqi_nightly_run(spark, data_dir, root)
+    return root
 
 
-def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace snapshot ``name`` with ``df`` and return the committed table."""
-    return snapshots.publish_snapshot(spark, _snapshots(spark, data_dir), name, df)
+def _wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _current_snapshots(spark, data_dir)
+    return snapshots.read_snapshot(spark, root, snapshots.WIDE_SNAPSHOT, schemas.SAMPLES_WIDE)
 
 
 def _index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest index snapshot of ``data_dir``, published first if there is none."""
-    root = _snapshots(spark, data_dir)
-    if versioned.latest_seq(spark, snapshots.snapshot_path(root, snapshots.INDEX_SNAPSHOT)) is None:
-        _publish(spark, data_dir, snapshots.INDEX_SNAPSHOT, _stages(spark, data_dir).index)
+    root = _current_snapshots(spark, data_dir)
     return snapshots.read_snapshot(spark, root, snapshots.INDEX_SNAPSHOT, schemas.INDEX_LONG)
 
 
+def _progress(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("observations",)) -> Progress:
+    """The stored table of a job that follows the delivery log."""
+    return progress(spark, job_root(spark, data_dir, job), input_files(spark, data_dir, tables))
+
+
 def _dated_report(
     spark: SparkSession, data_dir: str, name: str, df: DataFrame, run_date: dt.date | None
 ) -> DataFrame:
@@ -81,11 +103,16 @@ def _dated_report(
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every reading: the latest delivery per reading key.
 
-    Writes the stored current-readings table of ``data_dir`` (partitioned by
-    month, ready for later deliveries to be upserted into it) and returns it.
+    Keeps a stored table, partitioned by month.  The first call builds it from
+    the whole log; later ones upsert the deliveries of new files only.
     """
-    root = job_root(spark, data_dir, "current_readings")
-    return rebuild_current_readings(spark, root, read_table(spark, data_dir, "observations"))
+    stored = _progress(spark, data_dir, "current_readings")
+    if not stored.started or versioned.latest_seq(spark, stored.root) is None:
+        return rebuild_current_readings(spark, stored.root, read_table(spark, data_dir, "observations"))
+    if stored.unread:
+        new = spark.read.schema(schemas.OBSERVATIONS).parquet(*stored.unread)
+        upsert_batch(spark, stored.root, new, versioned.next_seq(spark, stored.root))
+    return read_current_readings(spark, stored.root)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,18 +128,30 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stages(spark, data_dir).typed
 
 
-def observations_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_scan(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime | None = settings.HISTORY_START,
+    end: dt.datetime | None = None,
+) -> DataFrame:
     """Current readings of listed sites and requested measurements since 2007."""
     inputs = load_inputs(spark, data_dir)
-    current = deliveries.current_readings(inputs.observations)
-    return readings.observations_scan(current, inputs.sites, inputs.determinands)
+    current = deliveries.current_readings(readings.time_range(inputs.observations, start, end))
+    return readings.observations_scan(current, inputs.sites, inputs.determinands, start, end)
 
 
-def empty_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed sites with no reading of a requested measurement since 2007."""
+def empty_sites(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime | None = settings.HISTORY_START,
+    end: dt.datetime | None = None,
+) -> DataFrame:
+    """Listed sites with no reading of a requested measurement since 2007.
+
+    Any delivery shows that a site has readings, so the log isn't merged.
+    """
     inputs = load_inputs(spark, data_dir)
-    current = deliveries.current_readings(inputs.observations)
-    scanned = readings.observations_scan(current, inputs.sites, inputs.determinands)
+    scanned = readings.observations_scan(inputs.observations, inputs.sites, inputs.determinands, start, end)
     return readings.empty_sites(inputs.sites, scanned)
 
 
@@ -154,9 +193,9 @@ def parse_quality_codes(
 def samples_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sample with the nine scored parameters (before exclusions).
 
-    Replaces the wide-sample snapshot and returns it.
+    Returns the wide-sample snapshot, written anew if the inputs have changed.
     """
-    return _publish(spark, data_dir, snapshots.WIDE_SNAPSHOT, _stages(spark, data_dir).wide)
+    return _wide_snapshot(spark, data_dir)
 
 
 def samples_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +301,9 @@ def three_factor_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published index table: ten rows per site window.
 
-    Replaces the index snapshot and returns it.
+    Returns the index snapshot, written anew if the inputs have changed.
     """
-    return _publish(spark, data_dir, snapshots.INDEX_SNAPSHOT, _stages(spark, data_dir).index)
+    return _index_snapshot(spark, data_dir)
 
 
 # Reports ------------------------------------------------------------------
@@ -336,10 +375,11 @@ def report_region_distribution(
 ) -> DataFrame:
     """Exact box statistics per site and parameter of one region and period.
 
-    Writes the dated report table.
+    Reads the wide-sample snapshot and writes the dated report table.
     """
     inputs = load_inputs(spark, data_dir)
-    df = reports.report_region_distribution(build(inputs).long, inputs.determinands, region, report_year)
+    long = samples.samples_long(_wide_snapshot(spark, data_dir), inputs.exclusions, inputs.determinands)
+    df = reports.report_region_distribution(long, inputs.determinands, region, report_year)
     return _dated_report(spark, data_dir, "region_distribution", df, run_date)
 
 
@@ -350,7 +390,44 @@ def region_distribution_approx(
     report_year: int = settings.REPORT_YEAR,
 ) -> DataFrame:
     """Approximate quartiles with exact counts and ranges, for dense data."""
-    return reports.region_distribution_approx(_stages(spark, data_dir).long, region, report_year)
+    inputs = load_inputs(spark, data_dir)
+    sites = inputs.sites.where(F.col("region") == F.lit(region))
+    chosen = replace(inputs, sites=sites, observations=inputs.observations.join(sites.select("site"), "site", "left_semi"))
+    return reports.region_distribution_approx(build(chosen).long, region, report_year)
+
+
+def contributions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site window with its index and one contribution column per parameter."""
+    return publish.contributions_wide(_stages(spark, data_dir).scores)
+
+
+def region_lost_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean index points lost to each parameter, per region and window end year."""
+    return overviews.region_lost_points(contributions_wide(spark, data_dir))
+
+
+def band_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index values at which a better rating band begins."""
+    return reports.band_thresholds(read_table(spark, data_dir, "index_bands"))
+
+
+def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months in which a site was not sampled."""
+    return overviews.sampling_gaps(_stages(spark, data_dir).kept)
+
+
+def site_map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed site with its place, captions and latest rating.
+
+    Replaces the stored table behind the public map and returns it.
+    """
+    scores = _window_scores(spark, data_dir)
+    rated = reports.index_band(scores, read_table(spark, data_dir, "index_bands"), keep=("n_group",))
+    complete = F.col("n_group") >= F.lit(settings.MIN_COMPLETE_SAMPLES)
+    feed = overviews.site_map_feed(
+        read_table(spark, data_dir, "monitoring_sites"), site_enrich(spark, data_dir), rated.withColumn("complete", complete)
+    )
+    return versioned.replace_and_read(spark, job_root(spark, data_dir, "site_map_feed"), feed)
 
 
 # Collections and archived series -----------------------------------------
@@ -363,30 +440,63 @@ def collection_members(
     return coll.collection_members(read_table(spark, data_dir, "collections"), collection)
 
 
+def _collection_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    collection: str,
+    start: dt.datetime | None,
+    end: dt.datetime | None,
+    project: str | None,
+) -> DataFrame:
+    """All deliveries for a collection: the choice looks at key columns only, so it comes before the merge."""
+    log = read_table(spark, data_dir, "observations")
+    return coll.collection_scan(log, read_table(spark, data_dir, "collections"), collection, start, end, project)
+
+
 def collection_scan(
-    spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
+    spark: SparkSession,
+    data_dir: str,
+    collection: str = DEFAULT_COLLECTION,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    project: str | None = None,
 ) -> DataFrame:
     """Current readings of every member site with every member measurement."""
-    current = deliveries.current_readings(read_table(spark, data_dir, "observations"))
-    return coll.collection_scan(current, read_table(spark, data_dir, "collections"), collection)
+    return deliveries.current_readings(_collection_deliveries(spark, data_dir, collection, start, end, project))
 
 
 def collection_wide(
-    spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
+    spark: SparkSession,
+    data_dir: str,
+    collection: str = DEFAULT_COLLECTION,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    project: str | None = None,
 ) -> DataFrame:
-    """A collection as one row per site and time, one column per parameter."""
-    scanned = collection_scan(spark, data_dir, collection)
+    """A collection as one row per site and time, one column per parameter.
+
+    Also writes the member sites without readings to the side table
+    ``collection_empty_sites``.
+    """
+    empty = collection_empty_sites(spark, data_dir, collection, start, end, project)
+    versioned.replace_table(spark, job_root(spark, data_dir, "collection_empty_sites"), empty)
+    scanned = collection_scan(spark, data_dir, collection, start, end, project)
     return coll.collection_wide(
         scanned, read_table(spark, data_dir, "determinands"), read_table(spark, data_dir, "site_catalog")
     )
 
 
 def collection_empty_sites(
-    spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
+    spark: SparkSession,
+    data_dir: str,
+    collection: str = DEFAULT_COLLECTION,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    project: str | None = None,
 ) -> DataFrame:
-    """Member sites of a collection with no current reading of its measurements."""
-    scanned = collection_scan(spark, data_dir, collection)
-    return coll.collection_empty_sites(scanned, read_table(spark, data_dir, "collections"), collection)
+    """Member sites of a collection with no reading of its measurements."""
+    delivered = _collection_deliveries(spark, data_dir, collection, start, end, project)
+    return coll.collection_empty_sites(delivered, read_table(spark, data_dir, "collections"), collection)
 
 
 def display_guidelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,13 +517,8 @@ def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Entry points with state ----------------------------------------------------
 
 
-def versioned_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A fresh table folder for one run of a job (never reused)."""
-    return f"{job_root(spark, data_dir, job)}/run-{uuid.uuid4().hex}"
-
-
 def wqi_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the index from the raw tables, replace both snapshots, return the index."""
+    """Rebuild the index from the raw tables, overwrite both snapshots, return the index."""
     return nightly.wqi_nightly_run(spark, data_dir, _snapshots(spark, data_dir))
 
 
@@ -421,10 +526,7 @@ def report_run_from_snapshot(
     spark: SparkSession, data_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
     """Run the reports from the newest snapshots, rebuilding them first if any is missing."""
-    root = _snapshots(spark, data_dir)
-    names = (snapshots.WIDE_SNAPSHOT, snapshots.INDEX_SNAPSHOT)
-    if any(versioned.latest_seq(spark, snapshots.snapshot_path(root, n)) is None for n in names):
-        nightly.wqi_nightly_run(spark, data_dir, root)
+    root = _current_snapshots(spark, data_dir)
     return nightly.report_run_from_snapshot(
         spark,
         data_dir,
@@ -435,19 +537,20 @@ def report_run_from_snapshot(
 
 
 def observations_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the observations into a stored current-readings table; return the table."""
-    root = versioned_root(spark, data_dir, "stream_upsert")
-    return run_upsert_stream(spark, data_dir, root)
+    """Stream the observations into a stored current-readings table; return the table.
+
+    A later call resumes from the checkpoint and reads new files only.
+    """
+    return run_upsert_stream(spark, data_dir, _progress(spark, data_dir, "stream_upsert").root)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, keeping the quarantined readings current; return them."""
-    root = versioned_root(spark, data_dir, "stream_quarantine")
-    return run_quarantine_stream(spark, data_dir, root)
+    tables = ("observations", "monitoring_sites", "determinands")
+    return run_quarantine_stream(spark, data_dir, _progress(spark, data_dir, "stream_quarantine", tables).root)
 
 
 def stream_incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, rescoring each affected site; return the maintained index."""
-    root = versioned_root(spark, data_dir, "stream_rescore")
-    return run_rescore_stream(spark, data_dir, root)
+    return run_rescore_stream(spark, data_dir, _progress(spark, data_dir, "stream_rescore", SCORED_TABLES).root)
 

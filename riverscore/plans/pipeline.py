@@ -74,8 +74,17 @@ def build(
     The period bounds apply to the sample time before the merge, so they
     are pushed to the observations scan.
     """
-    current = current_readings(time_range(inputs.observations, start, end))
-    return score_from_current(current, inputs, programme, min_quality, window_years, parameters, seasonal)
+    log = time_range(inputs.observations, start, end)
+    return score_from_current(
+        current_readings(log),
+        inputs,
+        programme,
+        min_quality,
+        window_years,
+        parameters,
+        seasonal,
+        scored=current_readings(log.drop("qa_comment")),
+    )
 
 
 def score_from_current(
@@ -86,15 +95,17 @@ def score_from_current(
     window_years: int = settings.WINDOW_YEARS,
     parameters: Sequence[str] = settings.PARAMETER_ORDER,
     seasonal: bool = True,
+    scored: DataFrame | None = None,
 ) -> Stages:
     """The pipeline from an already merged current-readings table.
 
     ``typed`` is the published typed-readings table; the samples are pivoted
     from the same readings before the site lookup (see
-    :func:`riverscore.operators.samples.samples_wide`).
+    :func:`riverscore.operators.samples.samples_wide`).  ``scored`` has the
+    same readings with only the columns that scores need.
     """
     typed = typed_readings(current, inputs.sites, inputs.determinands, programme, min_quality)
-    readings = programme_readings(current, inputs.determinands, programme, min_quality)
+    readings = programme_readings(current if scored is None else scored, inputs.determinands, programme, min_quality)
     wide = samples_wide(readings, parameters, sites=inputs.sites)
     kept = exclude_samples(wide, inputs.exclusions)
     long = samples_long(wide, inputs.exclusions, inputs.determinands, parameters)

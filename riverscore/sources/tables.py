@@ -26,13 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a lookup table kept as CSV: header row, quoted fields with commas
-    and doubled quotes, an empty field as missing, numbers such as 1.00E-04."""
+    and doubled quotes, an empty field as missing, numbers such as 1.00E-04.
+    Spaces and backslashes are kept as they stand."""
     return (
         spark.read.schema(schemas.TABLES[name])
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("charToEscapeQuoteEscaping", "\0")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riverscore.operators.publish import contributions_wide, index_long
 from riverscore.operators.reports import band_thresholds
 from riverscore.sources.snapshots import stamped_name
+from riverscore.operators.readings import measurement_map
 from riverscore.sources.tables import append_feeds, read_lookup_csv
 
 from builders import bands, determinands
@@ -70,16 +71,12 @@ def test_report_name_stamp():
     assert stamped_name("index_trend", dt.date(2016, 4, 1)) == "index_trend20160401"
 
 
-def test_bounded_broadcast_checks_its_size(spark):
-    from riverscore.operators.lookup import bounded_broadcast
-
-    facts = spark.createDataFrame([(i % 3, i) for i in range(20)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
-    joined = facts.join(bounded_broadcast(small, "k", "test lookup", max_rows=2), "k", "left")
-    assert joined.where("name is not null").count() == 14
-    big = spark.createDataFrame([(i, "x") for i in range(5)], "k int, name string")
-    with pytest.raises(Exception, match="test lookup has more than 2 rows"):
-        facts.join(bounded_broadcast(big, "k", "test lookup", max_rows=2), "k", "left").collect()
+def test_lookup_of_any_size(spark):
+    rows = [(f"m{i}", f"p{i}") for i in range(20_000)]
+    lookup = measurement_map(spark.createDataFrame(rows, "measurement string, parameter string"))
+    facts = spark.createDataFrame([("m7",), ("m19999",), ("other",)], "measurement string")
+    found = {r["measurement"]: r["parameter"] for r in facts.join(lookup, "measurement", "left").collect()}
+    assert found == {"m7": "p7", "m19999": "p19999", "other": None}
 
 
 def test_date_stamps_and_category_order(spark):
