@@ -1,27 +1 @@
 """Scalar column expressions shared by the operators."""
-
-from riverscore.functions.parsing import (
-    DECIMAL_PATTERN,
-    in_programme,
-    is_censored,
-    parameter_label,
-    parse_censored,
-    parse_decimal,
-    parse_quality_code,
-    passes_quality,
-    remove_first_censor,
-    strip_all_censors,
-)
-
-__all__ = [
-    "DECIMAL_PATTERN",
-    "in_programme",
-    "is_censored",
-    "parameter_label",
-    "parse_censored",
-    "parse_decimal",
-    "parse_quality_code",
-    "passes_quality",
-    "remove_first_censor",
-    "strip_all_censors",
-]

@@ -40,14 +40,3 @@ def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-
-
-def append_feeds(frames: list[DataFrame]) -> DataFrame:
-    """Append tables whose columns differ, by name; missing columns become NULL.
-
-    Duplicates are kept.  Meant for one table per feed, not one per site.
-    """
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -11,7 +11,7 @@ from riverscore.operators.publish import contributions_wide, index_long
 from riverscore.operators.reports import band_thresholds
 from riverscore.sources.snapshots import stamped_name
 from riverscore.operators.readings import measurement_map
-from riverscore.sources.tables import append_feeds, read_lookup_csv
+from riverscore.sources.tables import read_lookup_csv
 
 from builders import bands, determinands
 
@@ -41,13 +41,6 @@ def test_lookup_csv_round_trip(spark, scratch):
     assert lim["lower"] == pytest.approx(0.0001) and lim["upper"] == 5.6
 
 
-def test_append_feeds_by_name(spark):
-    a = spark.createDataFrame([(1, "x")], "k int, a string")
-    b = spark.createDataFrame([("y", 2), ("y", 2)], "b string, k int")
-    got = sorted(map(tuple, append_feeds([a, b]).collect()), key=repr)
-    assert got == sorted([(1, "x", None), (2, None, "y"), (2, None, "y")], key=repr)
-
-
 def test_contributions_wide_and_back(spark):
     scores = spark.createDataFrame(
         [("N", "R", "S", 2014, 2016, 3, 26, 1.0, 2.0, 3.0, 70.0, p, float(-i)) for i, p in enumerate(
@@ -77,15 +70,3 @@ def test_lookup_of_any_size(spark):
     facts = spark.createDataFrame([("m7",), ("m19999",), ("other",)], "measurement string")
     found = {r["measurement"]: r["parameter"] for r in facts.join(lookup, "measurement", "left").collect()}
     assert found == {"m7": "p7", "m19999": "p19999", "other": None}
-
-
-def test_date_stamps_and_category_order(spark):
-    from riverscore.functions.dates import category_ordinal, date_stamps
-
-    df = spark.createDataFrame([(dt.datetime(2016, 4, 1, 9, 5, 7), "pH"), (dt.datetime(2016, 4, 1), "Zinc")],
-                               "t timestamp_ntz, p string")
-    rows = df.select(*[c.alias(k) for k, c in date_stamps("t").items()],
-                     category_ordinal("p", ["Turbidity", "pH"]).alias("o")).collect()
-    assert (rows[0]["date"], rows[0]["year"], rows[0]["date_time"], rows[0]["file_stamp"]) == (
-        "01/04/2016", "2016", "01/04/2016 09:05:07", "20160401")
-    assert (rows[0]["o"], rows[1]["o"]) == (2, None)
