@@ -10,3 +10,5 @@ per output and runs unchanged from a laptop to a cluster.
 """
 
 __all__ = ["settings", "schemas"]
+
+__version__ = "0.2.0"

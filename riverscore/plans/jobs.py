@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverscore import schemas, settings
+from riverscore import __version__, schemas, settings
 from riverscore.operators import collections as coll
 from riverscore.operators import deliveries, guidelines, overviews, publish, readings, reports, samples, scoring
 from riverscore.plans import nightly
@@ -60,9 +60,12 @@ def _window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> str:
-    """Where snapshots of the present inputs are kept; changed inputs have another folder."""
+    """Where snapshots of the present inputs are kept.
+
+    Changed inputs have another folder, and so has another release of the library.
+    """
     version = input_version(spark, data_dir, SCORED_TABLES)
-    return f"{job_root(spark, data_dir, 'snapshots')}/{version}"
+    return f"{job_root(spark, data_dir, 'snapshots')}/{__version__}/{version}"
 
 
 def _current_snapshots(spark: SparkSession, data_dir: str) -> str:
@@ -375,10 +378,14 @@ def report_region_distribution(
 ) -> DataFrame:
     """Exact box statistics per site and parameter of one region and period.
 
-    Reads the wide-sample snapshot and writes the dated report table.
+    Reads the years it needs of the wide-sample snapshot and writes the dated
+    report table.
     """
     inputs = load_inputs(spark, data_dir)
-    long = samples.samples_long(_wide_snapshot(spark, data_dir), inputs.exclusions, inputs.determinands)
+    root = _current_snapshots(spark, data_dir)
+    years = range(report_year - settings.WINDOW_YEARS, report_year)
+    wide = snapshots.read_years(spark, root, snapshots.WIDE_SNAPSHOT, schemas.SAMPLES_WIDE, years)
+    long = samples.samples_long(wide, inputs.exclusions, inputs.determinands)
     df = reports.report_region_distribution(long, inputs.determinands, region, report_year)
     return _dated_report(spark, data_dir, "region_distribution", df, run_date)
 

@@ -30,8 +30,10 @@ from riverscore.sources.snapshots import (
     WIDE_SNAPSHOT,
     read_dated_report,
     read_snapshot,
+    read_years,
     write_dated_report,
     write_snapshot,
+    write_yearly_snapshot,
 )
 
 
@@ -51,7 +53,7 @@ def wqi_nightly_run(
     """
     inputs = load_inputs(spark, data_dir)
     stages = build(inputs, start=start)
-    write_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, stages.wide)
+    write_yearly_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, stages.wide)
     wide = read_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, schemas.SAMPLES_WIDE)
     long = samples_long(wide, inputs.exclusions, inputs.determinands)
     tests = guideline_tests(long, inputs.determinands, inputs.seasonal_limits)
@@ -79,7 +81,8 @@ def report_run_from_snapshot(
     one row per report: its name, the stamped path and its row count.
     """
     inputs = load_inputs(spark, data_dir)
-    wide = read_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, schemas.SAMPLES_WIDE)
+    years = range(report_year - settings.WINDOW_YEARS, report_year)
+    wide = read_years(spark, snapshot_root, WIDE_SNAPSHOT, schemas.SAMPLES_WIDE, years)
     index = read_snapshot(spark, snapshot_root, INDEX_SNAPSHOT, schemas.INDEX_LONG)
     long = samples_long(wide, inputs.exclusions, inputs.determinands)
     tables = {

@@ -8,8 +8,10 @@ under a name stamped with the run date as ``yyyyMMdd``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverscore.sources import versioned
@@ -27,9 +29,19 @@ def write_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) ->
     return versioned.replace_table(spark, snapshot_path(root, name), df)
 
 
-def publish_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace snapshot ``name`` with ``df`` and return the committed version."""
-    return versioned.replace_and_read(spark, snapshot_path(root, name), df)
+def write_yearly_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> dict[str, str]:
+    """As :func:`write_snapshot`, with the rows stored by calendar year of ``time``."""
+    path = snapshot_path(root, name)
+    yearly = df.withColumn("year", F.year("time")).hint("rebalance", "year")
+    return versioned.commit(spark, path, versioned.next_seq(spark, path), yearly, "year")
+
+
+def read_years(
+    spark: SparkSession, root: str, name: str, schema: StructType, years: Iterable[int]
+) -> DataFrame:
+    """The given calendar years of a snapshot stored by year; other years aren't scanned."""
+    entries = versioned.manifest_entries(spark, snapshot_path(root, name))
+    return versioned.read_paths(spark, schema, [entries[str(y)] for y in years if str(y) in entries])
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:

@@ -92,3 +92,11 @@ def test_collection_reports_its_empty_sites_and_takes_a_period(spark, tables):
     part = jobs.collection_wide(spark, tables, start=start, end=end)
     expected = whole.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     assert 0 < part.count() == expected.count() < whole.count()
+
+
+def test_region_report_scans_three_years(spark, tables):
+    root = jobs._current_snapshots(spark, tables)
+    wide = jobs.snapshots.read_years(spark, root, "samples_wide", jobs.schemas.SAMPLES_WIDE, range(2013, 2016))
+    assert {row[0] for row in wide.select(F.year("time")).distinct().collect()} == {2013, 2014, 2015}
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
