@@ -25,8 +25,8 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_HIDDEN = re.compile(r"\shidden(?=[\s/]|\Z)|\shidden\s*=\s*[\"']?(?!false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is code or other raw text.
 _RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "select"}
@@ -39,6 +39,8 @@ _OUTSIDE_MARKS = set(
     "popup promo promoted promotion related reply replies respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+#: Those of them that also count on an element named for the main text.
+_OTHER_ARTICLES = {"ad", "advert", "comment", "comments", "related", "replies", "reply", "sponsored"}
 #: Elements that can hold the main text, and so take part in the vote.
 _CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 #: Elements named for the main text count for more.
@@ -141,10 +143,10 @@ def read_page(source: str) -> _Page:
             at = end.end() if end else length
             continue
         marks = [a or b or c for a, b, c in _MARKS.findall(match[3])]
-        words = set(_WORDS.findall(" ".join(marks).lower()))
-        shut = stack[-1][2] or tag in _OUTSIDE or tag not in _CONTAINERS - {"div", "section", "td"} and (
-            bool(words & _OUTSIDE_MARKS) or bool(match[3]) and bool(_HIDDEN.search(match[3]))
-        )
+        words = {word.lower() for word in _WORDS.findall(" ".join(marks))}
+        telling = set() if tag == "body" else _OTHER_ARTICLES if tag in _WEIGHTS else _OUTSIDE_MARKS
+        hidden = tag != "body" and match[3] and _HIDDEN.search(match[3])
+        shut = stack[-1][2] or tag in _OUTSIDE or bool(words & telling) or bool(hidden)
         around = stack[-1][1]
         if tag in _CONTAINERS and not shut:
             name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for mark in marks for x in mark.lower().split()})])
