@@ -88,8 +88,9 @@ def _index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _progress(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("observations",)) -> Progress:
-    """The stored table of a job that follows the delivery log."""
-    return progress(spark, job_root(spark, data_dir, job), input_files(spark, data_dir, tables))
+    """The stored table of a job that follows the delivery log, kept per release of the library."""
+    base = f"{job_root(spark, data_dir, job)}/{__version__}"
+    return progress(spark, base, input_files(spark, data_dir, tables))
 
 
 def _dated_report(

@@ -8,10 +8,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from riverscore import __version__
 from riverscore.functions.parsing import parse_decimal
 from riverscore.plans import jobs
 from riverscore.sources import versioned
-from riverscore.sources.inputs import input_files, progress
+from riverscore.sources.inputs import input_files
 from riverscore.sources.workspace import job_root
 
 
@@ -53,12 +54,12 @@ def test_current_readings_and_stream_read_only_new_files(spark, data_root, table
     add_later_deliveries(spark, data_root, tables)
     files = input_files(spark, tables, ["observations"])
     for job in ("current_readings", "stream_upsert"):
-        seen = versioned.read_current(spark, f"{job_root(spark, tables, job)}/files", files.schema)
+        seen = versioned.read_current(spark, f"{job_root(spark, tables, job)}/{__version__}/files", files.schema)
         assert files.join(seen, ["path"], "left_anti").count() == 1
     expected = sorted(map(str, jobs.deliveries.current_readings(jobs.read_table(spark, tables, "observations")).collect()))
     for job in (jobs.current_readings, jobs.observations_stream_upsert):
         assert sorted(map(str, job(spark, tables).select(*jobs.deliveries.DELIVERY_COLUMNS).collect())) == expected
-    streamed = progress(spark, job_root(spark, tables, "stream_upsert"), files)
+    streamed = jobs._progress(spark, tables, "stream_upsert")
     assert streamed.started and not streamed.unread
     # One batch for the first files and one for the new file: the second call went on from the first.
     assert versioned.latest_seq(spark, f"{streamed.root}/table") == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from riverscore.operators.deliveries import current_readings
@@ -9,7 +11,7 @@ from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources import versioned
 from riverscore.sources.snapshots import read_snapshot, write_snapshot
 from riverscore.sources.tables import read_table
-from riverscore.streaming.rescore import run_rescore_stream
+from riverscore.streaming.rescore import rescore_batch, run_rescore_stream
 from riverscore.streaming.upsert import read_current_readings, run_upsert_stream, upsert_batch
 
 from test_index_cases import assert_same_rows
@@ -89,7 +91,6 @@ def test_rebuilt_table_takes_later_upserts(spark, data_root, scratch):
 
 
 def test_hot_reading_merge_and_audit_equal_brute_force(spark):
-    import datetime as dt
     import random
 
     from riverscore import schemas
@@ -127,3 +128,21 @@ def test_hot_reading_merge_and_audit_equal_brute_force(spark):
     assert audit[("HOT", "pH")]["first_received"] == min(r[8] for r in hot)
     assert ("S0", "Nitrate") not in audit
     assert audit[("S4", "Nitrate")]["n_deliveries"] == 5
+
+
+def test_a_late_delivery_rewrites_one_bucket_of_sites(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    log = read_table(spark, data_dir, "observations")
+    rescore_batch(spark, data_dir, scratch, log, 0)
+    before = {name: versioned.manifest_entries(spark, f"{scratch}/{name}") for name in ("yearly", "index")}
+    name = read_table(spark, data_dir, "determinands").where("parameter = 'pH'").first()["measurement"]
+    listed = read_table(spark, data_dir, "monitoring_sites").select("site")
+    scored = log.where((F.col("project") == "SW SoE") & (F.col("measurement") == name))
+    row = scored.join(listed, "site", "left_semi").orderBy("time", "site").first()
+    same = (F.col("site") == row["site"]) & (F.col("time") == F.lit(row["time"]).cast("timestamp_ntz"))
+    late = log.where(same & (F.col("measurement") == name)).limit(1).withColumn("raw_value", F.lit("9.9"))
+    late = late.withColumn("received_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    rescore_batch(spark, data_dir, scratch, late, 1)
+    for name, entries in before.items():
+        after = versioned.manifest_entries(spark, f"{scratch}/{name}")
+        assert sum(after[bucket] != path for bucket, path in entries.items()) == 1 and set(after) == set(entries)
