@@ -155,3 +155,24 @@ def series_value_texts(series: DataFrame) -> DataFrame:
         .distinct()
         .select("raw_value", strip_all_censors("raw_value").alias("value"))
     )
+
+
+def archive_backfill(current: DataFrame, observations: DataFrame, series: DataFrame) -> DataFrame:
+    """Current readings, and the archived readings that were never delivered.
+
+    Any delivery of the same site, time and measurement wins over the
+    archive, whatever its project or sample.  Where an archived series
+    repeats a time, its last value counts.  Archived texts stay as they are.
+    """
+    reading = ["site", "time", "measurement"]
+    archived = (
+        series.select("site", "measurement", F.posexplode(F.arrays_zip("times", "values")).alias("_i", "_e"))
+        .select("site", "measurement", "_i", F.col("_e.times").alias("time"), F.col("_e.values").alias("raw_value"))
+        .where(F.col("time").isNotNull())
+        .groupBy(*reading)
+        .agg(F.max(F.struct("_i", "raw_value"))["raw_value"].alias("raw_value"))
+    )
+    missing = archived.join(observations.select(*reading).distinct(), reading, "left_anti")
+    return current.withColumn("source", F.lit("delivery")).unionByName(
+        missing.withColumn("source", F.lit("archive")), allowMissingColumns=True
+    )

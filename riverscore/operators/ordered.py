@@ -70,3 +70,33 @@ def running_total(
     return joined.withColumn("_before", F.col("_offset") + in_part).drop(
         "_id", "_part", "_pos", "_w", "_first", "_offset", "_block"
     )
+
+
+def quantiles_from_counts(counts: DataFrame, group: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles from (group, distinct value, count) rows.
+
+    Each distinct value covers the 0-based ranks ``[before, before + cnt)``,
+    where ``before`` is a running total over the values of its group
+    (:func:`running_total`, which never sorts a group in one task).  The
+    order statistics at ``floor((n-1)p)`` and ``ceil((n-1)p)`` are the values
+    whose rank range covers them, picked with conditional ``min`` aggregates,
+    then interpolated.
+    """
+    ranked = running_total(counts, group, ["v"], weight="_cnt").withColumnRenamed("_total", "n")
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+        covers_lo = (F.col("_before") <= lo_rank) & (lo_rank < F.col("_before") + F.col("_cnt"))
+        covers_hi = (F.col("_before") <= hi_rank) & (hi_rank < F.col("_before") + F.col("_cnt"))
+        aggs += [
+            F.min(F.when(covers_lo, F.col("v"))).alias(f"_lo{i}"),
+            F.min(F.when(covers_hi, F.col("v"))).alias(f"_hi{i}"),
+        ]
+    agg = ranked.groupBy(*group, "n").agg(*aggs)
+    out = [F.col(c) for c in (*group, "n")]
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo, hi, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), pos - F.floor(pos)
+        out.append((lo + (hi - lo) * frac).alias(f"_q{i}"))
+    return agg.select(*out)

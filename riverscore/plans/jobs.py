@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from riverscore import __version__, schemas, settings
 from riverscore.operators import collections as coll
-from riverscore.operators import deliveries, guidelines, overviews, publish, readings, reports, samples, scoring
+from riverscore.operators import deliveries, guidelines, history, overviews, publish, readings, reports, samples, scoring
 from riverscore.plans import nightly
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
-from riverscore.sources.inputs import Progress, input_files, input_version, progress
+from riverscore.sources.inputs import Progress, input_files, input_version, progress, remember
 from riverscore.sources.tables import read_table
 from riverscore.streaming.quarantine import run_quarantine_stream
 from riverscore.streaming.rescore import run_rescore_stream
@@ -43,6 +43,7 @@ SCORED_TABLES = ("observations", "monitoring_sites", "determinands", "seasonal_l
 
 # Defaults of the parameterised reports and collection jobs.
 DEFAULT_REGION = "South Basin"
+DEFAULT_KNOWN_AT = dt.datetime(2020, 1, 1)
 DEFAULT_COLLECTION = "Upper Kōwhai round 00-000"
 
 
@@ -53,7 +54,10 @@ def _stages(spark: SparkSession, data_dir: str):
 
 def _window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per site window with its index (from the per-parameter scores)."""
-    scores = _stages(spark, data_dir).scores
+    return _per_window(_stages(spark, data_dir).scores)
+
+
+def _per_window(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("parameter") == F.lit(settings.PARAMETER_ORDER[0])).drop(
         "parameter", "contribution"
     )
@@ -93,6 +97,13 @@ def _progress(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, .
     return progress(spark, base, input_files(spark, data_dir, tables))
 
 
+def _stream_root(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("observations",)) -> str:
+    """Where a stream goes on.  Its checkpoint knows what it has read, so the files are noted before it runs."""
+    seen = _progress(spark, data_dir, job, tables)
+    remember(spark, seen)
+    return seen.root
+
+
 def _dated_report(
     spark: SparkSession, data_dir: str, name: str, df: DataFrame, run_date: dt.date | None
 ) -> DataFrame:
@@ -111,11 +122,13 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     the whole log; later ones upsert the deliveries of new files only.
     """
     stored = _progress(spark, data_dir, "current_readings")
-    if not stored.started or versioned.latest_seq(spark, stored.root) is None:
-        return rebuild_current_readings(spark, stored.root, read_table(spark, data_dir, "observations"))
-    if stored.unread:
+    if not stored.started:
+        rebuild_current_readings(spark, stored.root, read_table(spark, data_dir, "observations"))
+    elif stored.unread:
         new = spark.read.schema(schemas.OBSERVATIONS).parquet(*stored.unread)
-        upsert_batch(spark, stored.root, new, versioned.next_seq(spark, stored.root))
+        upsert_batch(spark, stored.root, new, versioned.next_seq(spark, stored.root), exclusive=True)
+    # Only now: a run stopped earlier reads the same files again, which changes nothing.
+    remember(spark, stored)
     return read_current_readings(spark, stored.root)
 
 
@@ -438,6 +451,36 @@ def site_map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.replace_and_read(spark, job_root(spark, data_dir, "site_map_feed"), feed)
 
 
+# History of sites -----------------------------------------------------------
+
+
+def index_revisions(
+    spark: SparkSession, data_dir: str, known_at: dt.datetime = DEFAULT_KNOWN_AT
+) -> DataFrame:
+    """Each site window's index as known on a past date and as it is now.
+
+    Leaves out deliveries received and exclusions made since then; the other
+    tables have no history.
+    """
+    now = load_inputs(spark, data_dir)
+    then = replace(
+        now,
+        observations=now.observations.where(F.col("received_at") < F.lit(known_at).cast("timestamp_ntz")),
+        exclusions=now.exclusions.where(F.col("flagged_at") < F.lit(known_at).cast("timestamp_ntz")),
+    )
+    return history.index_revisions(_per_window(build(then).scores), _per_window(build(now).scores))
+
+
+def parameter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each parameter rises or falls over the years at each site, like months compared."""
+    return history.parameter_trends(_stages(spark, data_dir).long)
+
+
+def suspect_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples to consider for the exclusion list: several values far outside their site's history."""
+    return history.suspect_samples(_stages(spark, data_dir).kept)
+
+
 # Collections and archived series -----------------------------------------
 
 
@@ -517,6 +560,20 @@ def series_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return coll.series_to_rows(read_table(spark, data_dir, "series"))
 
 
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined reading history: current readings, and archived ones never delivered.
+
+    Returns the stored history, written anew if the inputs have changed.
+    """
+    version = input_version(spark, data_dir, ("observations", "series"))
+    root = f"{job_root(spark, data_dir, 'reading_history')}/{__version__}/{version}"
+    log = read_table(spark, data_dir, "observations")
+    combined = coll.archive_backfill(deliveries.current_readings(log), log, read_table(spark, data_dir, "series"))
+    if versioned.latest_seq(spark, root) is None:
+        versioned.replace_table(spark, root, combined)
+    return versioned.read_current(spark, root, combined.schema)
+
+
 def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct archived value text with its number, every mark removed."""
     return coll.series_value_texts(read_table(spark, data_dir, "series"))
@@ -549,16 +606,16 @@ def observations_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A later call resumes from the checkpoint and reads new files only.
     """
-    return run_upsert_stream(spark, data_dir, _progress(spark, data_dir, "stream_upsert").root)
+    return run_upsert_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_upsert"))
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, keeping the quarantined readings current; return them."""
     tables = ("observations", "monitoring_sites", "determinands")
-    return run_quarantine_stream(spark, data_dir, _progress(spark, data_dir, "stream_quarantine", tables).root)
+    return run_quarantine_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_quarantine", tables))
 
 
 def stream_incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, rescoring each affected site; return the maintained index."""
-    return run_rescore_stream(spark, data_dir, _progress(spark, data_dir, "stream_rescore", SCORED_TABLES).root)
+    return run_rescore_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_rescore", SCORED_TABLES))
 

@@ -67,6 +67,10 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "repeated_sample_readings": ("typed_readings",),
     "collection_empty_sites": ("collection_scan",),
     "display_guidelines": (),
+    "archive_backfill": ("current_readings",),
+    "monthly_medians": ("samples_long",),
+    "parameter_trends": ("monthly_medians",),
+    "suspect_samples": ("samples_long",),
 }
 
 # Jobs whose result is, by definition, another job's result.
@@ -122,6 +126,9 @@ JOBS = (
     "repeated_sample_readings",
     "collection_empty_sites",
     "display_guidelines",
+    "archive_backfill",
+    "parameter_trends",
+    "suspect_samples",
 )
 
 

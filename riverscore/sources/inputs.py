@@ -41,19 +41,32 @@ def input_version(spark: SparkSession, data_dir: str, tables: Sequence[str]) ->
 class Progress:
     """Where a growing table is kept, and which files it hasn't read."""
 
-    root: str
+    base: str
+    run: str
     started: bool
     unread: list[str]
+    files: DataFrame
+
+    @property
+    def root(self) -> str:
+        return f"{self.base}/{self.run}"
 
 
 def progress(spark: SparkSession, base: str, files: DataFrame) -> Progress:
-    """Go on with the table under ``base``, or start a new one if a file it has read has changed."""
+    """Go on with the table under ``base``, or start a new one if a file it has read has changed.
+
+    The unread files stay unread until :func:`remember`.
+    """
     read = versioned.read_current(spark, f"{base}/files", files.withColumn("run", F.lit("")).schema)
     last = read.select("run").first()
     started = last is not None and read.join(files, list(_FILE), "left_anti").isEmpty()
     run = last["run"] if started else f"run-{uuid.uuid4().hex}"
     unread = files.join(read, list(_FILE), "left_anti") if started else files
     paths = sorted(row["path"] for row in unread.select("path").collect())
-    if paths:
-        versioned.replace_table(spark, f"{base}/files", files.withColumn("run", F.lit(run)))
-    return Progress(f"{base}/{run}", started, paths)
+    return Progress(base, run, started, paths, files)
+
+
+def remember(spark: SparkSession, seen: Progress) -> None:
+    """Note that the table has read all files of ``seen``."""
+    if seen.unread:
+        versioned.replace_table(spark, f"{seen.base}/files", seen.files.withColumn("run", F.lit(seen.run)))

@@ -33,7 +33,7 @@ def write_yearly_snapshot(spark: SparkSession, root: str, name: str, df: DataFra
     """As :func:`write_snapshot`, with the rows stored by calendar year of ``time``."""
     path = snapshot_path(root, name)
     yearly = df.withColumn("year", F.year("time")).hint("rebalance", "year")
-    return versioned.commit(spark, path, versioned.next_seq(spark, path), yearly, "year")
+    return versioned.commit(spark, path, versioned.next_seq(spark, path), yearly, "year", exclusive=True)
 
 
 def read_years(

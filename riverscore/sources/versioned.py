@@ -9,7 +9,8 @@ newest manifest.  Hence:
 * a reader sees either the previous or the new version, never a mix;
 * a job stopped midway leaves only unreferenced files, and running it
   again commits an identical version;
-* a partition-level commit rewrites only the partitions it touches.
+* a partition-level commit writes only the partitions it touches;
+* of two writers that start from the same version, the second is refused.
 
 Layout under ``root`` (any Hadoop-compatible path)::
 
@@ -18,7 +19,8 @@ Layout under ``root`` (any Hadoop-compatible path)::
 
 Nothing is ever deleted: superseded versions stay until an operator's
 retention job removes them.  The manifest holds one row per partition of
-the table (a few hundred at most), so it is read on the driver.
+the table (a few hundred at most), or a few where a partition has several
+directories, so it is read on the driver.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 WHOLE = "*"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer has published a version since this one began."""
+
+
 def _attempt() -> str:
     return "a" + uuid.uuid4().hex
 
@@ -117,15 +123,22 @@ def commit(
     df: DataFrame,
     partition_col: str | None = None,
     carried: dict[str, str] | None = None,
-    written: list[str] | None = None,
+    written: dict[str, str] | None = None,
+    exclusive: bool = False,
 ) -> dict[str, str]:
     """Write ``df`` as commit ``seq`` and publish its manifest.
 
     Without ``partition_col`` the commit replaces the whole table.  With it,
-    ``df`` holds the full new content of the partitions it touches (listed
-    in ``written`` when the caller knows them, which saves a pass over
-    ``df``); the partitions listed in ``carried`` keep their previous
-    directories.  Returns the new manifest.
+    ``df`` holds the new content of the partitions it touches; the entries in
+    ``carried`` keep their previous directories.  ``written`` names the
+    manifest entry of each touched partition, when that isn't the partition's
+    own value.  Returns the new manifest.
+
+    With ``exclusive`` the commit fails with :class:`ConcurrentCommit` if a
+    version ``seq`` or later was published while the data were written.  The
+    check comes right before the manifest, so only writers that publish within
+    the same moment could miss each other.  A stream leaves it out: it has one
+    writer, which may publish a batch again after a restart.
     """
     base = root.rstrip("/")
     attempt = _attempt()
@@ -139,7 +152,9 @@ def commit(
         if written is None:
             entries.update(_written_partitions(spark, data_dir, partition_col, df.schema))
         else:
-            entries.update({str(v): f"{data_dir}/{partition_col}={v}" for v in written})
+            entries.update({name: f"{data_dir}/{partition_col}={v}" for v, name in written.items()})
+    if exclusive and next_seq(spark, root) > seq:
+        raise ConcurrentCommit(f"{root}: another writer has published a version since this one began")
     rows = sorted(entries.items())
     manifest = spark.createDataFrame(rows, "part string, path string").coalesce(1)
     manifest.write.parquet(f"{base}/manifest/seq={seq}/attempt={attempt}")
@@ -170,7 +185,7 @@ def next_seq(spark: SparkSession, root: str) -> int:
 
 def replace_table(spark: SparkSession, root: str, df: DataFrame) -> dict[str, str]:
     """Publish ``df`` as the new whole content of the table; returns the new manifest."""
-    return commit(spark, root, next_seq(spark, root), df)
+    return commit(spark, root, next_seq(spark, root), df, exclusive=True)
 
 
 def replace_and_read(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:

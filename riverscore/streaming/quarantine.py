@@ -25,7 +25,7 @@ from riverscore import schemas
 from riverscore.operators.readings import quarantine_readings
 from riverscore.plans.pipeline import load_inputs
 from riverscore.sources import versioned
-from riverscore.streaming.upsert import PARTITION, month_key, observations_stream, upsert_batch
+from riverscore.streaming.upsert import PARTITION, month_key, observations_stream, read_months, upsert_batch
 
 QUARANTINE_COLUMNS = ("site", "time", "measurement", "project", "sample_id", "raw_value", "raw_quality")
 QUARANTINE = StructType(
@@ -40,7 +40,7 @@ def quarantine_batch(spark: SparkSession, data_dir: str, root: str, batch: DataF
     if not months:
         return
     entries = versioned.manifest_entries(spark, readings_root, before=seq + 1)
-    current = versioned.read_paths(spark, schemas.OBSERVATIONS, sorted(entries[m] for m in months if m in entries))
+    current = read_months(spark, entries, months)
     inputs = load_inputs(spark, data_dir)
     fresh = quarantine_readings(current, inputs.sites, inputs.determinands).withColumn(PARTITION, month_key())
     previous = versioned.manifest_entries(spark, quarantine_root, before=seq)

@@ -65,6 +65,21 @@ def test_current_readings_and_stream_read_only_new_files(spark, data_root, table
     assert versioned.latest_seq(spark, f"{streamed.root}/table") == 1
 
 
+def test_files_of_a_stopped_run_are_read_again(spark, data_root, tables, monkeypatch):
+    jobs.current_readings(spark, tables)
+    add_later_deliveries(spark, data_root, tables)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "upsert_batch", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.current_readings(spark, tables)
+    log = jobs.read_table(spark, tables, "observations")
+    assert jobs.current_readings(spark, tables).count() == jobs.deliveries.current_readings(log).count()
+
+
 def test_a_changed_file_starts_the_table_anew(spark, tables):
     first = jobs.current_readings(spark, tables).count()
     log = jobs.read_table(spark, tables, "observations").where(F.year("time") < 2010).collect()
