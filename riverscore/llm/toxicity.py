@@ -39,6 +39,8 @@ class Training:
     least_evidence: float = 4.0
     folds: int = 4
     steps: int = 200
+    #: Missed texts that weigh as much as one text taken wrongly.
+    false_alarm: float = 5.0
 
 
 def features_of(text: str) -> set[str]:
@@ -73,13 +75,30 @@ def _probability(
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+def _limit(probability: np.ndarray, target: np.ndarray, false_alarm: float) -> float:
+    """The probability from which on a text counts as in the category.
+
+    Few labels make for cautious models, whose probabilities stay low, so the
+    limit is where texts that a model hasn't seen are told apart best. It is
+    at most one half.
+    """
+    order = np.argsort(-probability, kind="stable")
+    ranked = probability[order]
+    gain = np.cumsum(np.where(target[order] > 0, 1.0, -false_alarm))
+    ends = np.flatnonzero(np.r_[ranked[1:] < ranked[:-1], True][: len(ranked)])
+    if not len(ends) or gain[ends].max() <= 0:
+        return 0.5
+    return min(0.5, float(ranked[ends[np.argmax(gain[ends])]]))
+
+
 @dataclass
 class Chain:
-    """Trained models of the ``categories``, in order."""
+    """Trained models of the ``categories``, in order, and the limits from which on they apply."""
 
     categories: list[str]
     place: dict[str, int]
     models: list[np.ndarray]
+    limits: list[float]
 
     def sparse(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Row and column of every feature that the chain knows."""
@@ -123,6 +142,7 @@ class Chain:
                 held = fold == one
                 apart[held] = _probability(*part(held), model, int(held.sum()))
             self.models.append(_fit(*part(judged), target[judged], width, training.steps))
+            self.limits.append(_limit(apart[judged], target[judged], training.false_alarm))
             known = np.c_[known, apart]
 
 
@@ -176,7 +196,7 @@ def train_chain(
         top = best.orderBy(F.desc("evidence"), "feature").limit(training.features).collect()
         chosen.update(dict.fromkeys(row["feature"] for row in top))
     counted.unpersist()
-    chain = Chain(list(categories), {feature: at for at, feature in enumerate(chosen)}, [])
+    chain = Chain(list(categories), {feature: at for at, feature in enumerate(chosen)}, [], [])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -210,9 +230,10 @@ def score_texts(docs: DataFrame, chain: Chain, key: str = "doc_id", text: str =
 
 
 def keep_civil_texts(docs: DataFrame, chain: Chain, category: str = "toxic", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are more likely outside ``category`` than in it."""
+    """The rows of ``docs`` whose probability of ``category`` is below its limit."""
     shared, place = docs.sparkSession.sparkContext.broadcast(chain), chain.categories.index(category)
-    return filter_texts(docs, lambda texts: shared.value.predict(texts)[:, place] < 0.5, text)
+    limit = chain.limits[place]
+    return filter_texts(docs, lambda texts: shared.value.predict(texts)[:, place] < limit, text)
 
 
 def judged_chain(spark: SparkSession, data_dir: str) -> Chain:
@@ -226,5 +247,6 @@ def judged_chain(spark: SparkSession, data_dir: str) -> Chain:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, after training on those that people have judged."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    scored = score_texts(docs, judged_chain(spark, data_dir))
-    return scored.withColumn("is_toxic", F.col("toxic") >= 0.5)
+    chain = judged_chain(spark, data_dir)
+    limit = chain.limits[chain.categories.index("toxic")]
+    return score_texts(docs, chain).withColumn("is_toxic", F.col("toxic") >= limit)

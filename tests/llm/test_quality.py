@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from riverscore.llm.repetition import QualityRules, keep_good_texts, longest_repeats, quality_report
-from riverscore.llm.toxicity import Training, keep_civil_texts, score_texts, train_chain
+from riverscore.llm.toxicity import Training, _limit, keep_civil_texts, score_texts, train_chain
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,6 +76,13 @@ def test_quality_measures_and_verdicts(spark):
     assert {0, 1, 2} <= {row["doc_id"] for row in lenient.collect()}
 
 
+def test_limit_weighs_false_alarms_against_misses():
+    scores, toxic = np.array([0.9, 0.4, 0.3, 0.3, 0.2, 0.1]), np.array([1, 1, 1, 0, 1, 0])
+    assert _limit(scores, toxic, 5.0) == 0.4
+    assert _limit(scores, toxic, 0.5) == 0.2
+    assert _limit(scores, np.zeros(6), 5.0) == _limit(scores[:0], toxic[:0], 5.0) == 0.5
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Invented texts: rude ones hold forms of a made-up stem, and most of them are also shouted.
     chosen = random.Random(9)
@@ -94,7 +101,7 @@ def test_toxicity_on_held_out_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     judged = spark.createDataFrame(labels, "doc_id long, shouted int, toxic int")
     chain = train_chain(docs, judged, ["shouted", "toxic"])
-    found = [(row["doc_id"], row["toxic"] >= 0.5) for row in score_texts(docs, chain).collect()]
+    found = [(row["doc_id"], row["toxic"] >= chain.limits[1]) for row in score_texts(docs, chain).collect()]
     assert len(found) == len(rows)
     right = [toxic == (key % 4 == 0) for key, toxic in found if 800 <= key < 1200]
     assert np.mean(right) > 0.98
