@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned; every part of it
 that decodes (percent escapes, Unicode escapes and character references,
-base64, compressed bytes) becomes a further layer, unless the same layer was
-seen before. Each layer knows which part of the text every character came
+base64, compressed bytes) becomes a further layer, unless the same part gave
+the same layer before. Each layer knows which part of the text every character came
 from, so that what is found inside is reported as a span of the text.
 """
 
@@ -142,11 +142,12 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     plain = sorted(_scan(text))
     every = set(plain)
     whole = range(len(text)), range(1, len(text) + 1)
-    work, seen = [_Layer(text, *whole)], {text}
+    work, seen = [_Layer(text, *whole)], set()
     while work:
         for inner in _opened(work.pop()):
-            if inner.text not in seen:
-                seen.add(inner.text)
+            known = inner.text, *inner.span(0, len(inner.text))
+            if known not in seen:
+                seen.add(known)
                 work.append(inner)
                 for start, place, end in _scan(inner.text):
                     a, b = inner.span(start, end)
