@@ -35,6 +35,11 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+")
 _UNICODE_ONE = re.compile(r"\\[ux]([0-9A-Fa-f]+)|(&#\w+;)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 that goes on over whole lines; a line that announces it, as in PEM, isn't part of it.
+_WRAPPED = re.compile(
+    r"[A-Za-z0-9+/_-]{16,}+(?<!-----)(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}(?:[ \t\r]*(?:\n|\Z)|[\"'<)])))+={0,2}"
+)
+_WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 
 #: Bytes to which one compressed layer may grow; larger ones stay closed, as they don't fit a worker.
 MOST_INFLATED = 64 << 20
@@ -77,8 +82,8 @@ def _unpacked(raw: bytes) -> bytes:
 
 def _base64_text(found: str) -> str | None:
     body = found.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
+    if len(body) % 4 == 1:  # the last character holds no whole byte
+        body = body[:-1]
     try:
         raw = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
@@ -116,6 +121,28 @@ def _rewritten(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     return _Layer("".join(parts) + layer.text[at:], [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
 
 
+def _base64_parts(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of what may be base64: single runs, and wrapped ones joined."""
+    for match in _BASE64.finditer(text):
+        yield *match.span(), match[0]
+    for match in _WRAPPED.finditer(text):
+        lines = [line.span() for line in _WRAPPED_LINE.finditer(text, *match.span())]
+        # Lines of one width and a shorter last one belong together; other text may stand right before or after.
+        blocks, at = [], 0
+        while at < len(lines):
+            first, width = at, lines[at][1] - lines[at][0]
+            while at < len(lines) and lines[at][1] - lines[at][0] == width:
+                at += 1
+            if at < len(lines) and lines[at][1] - lines[at][0] < width:
+                at += 1
+            blocks.append(lines[first:at])
+        if len(blocks) > 1:  # or the lines are just uneven
+            blocks.append(lines)
+        for block in blocks:
+            if len(block) > 1:
+                yield block[0][0], match.end() if block[-1] == lines[-1] else block[-1][1], "".join(text[a:b] for a, b in block)
+
+
 def _opened(layer: _Layer) -> Iterator[_Layer]:
     """The layers directly inside ``layer``."""
     text = layer.text
@@ -123,9 +150,9 @@ def _opened(layer: _Layer) -> Iterator[_Layer]:
         yield inner
     if ("\\" in text or "&#" in text) and (inner := _rewritten(layer, _UNICODE, _unicode_text)):
         yield inner
-    for match in _BASE64.finditer(text):
-        if inside := _base64_text(match[0]):
-            start, end = layer.span(*match.span())
+    for first, last, found in _base64_parts(text):
+        if inside := _base64_text(found):
+            start, end = layer.span(first, last)
             yield _Layer(inside, [start] * len(inside), [end] * len(inside))
 
 
