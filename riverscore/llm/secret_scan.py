@@ -59,13 +59,11 @@ class _Layer:
         return self.starts[start], self.ends[end - 1]
 
 
-def _readable(raw: bytes) -> str | None:
-    """``raw`` as text, if it looks like text."""
-    try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _readings(raw: bytes) -> Iterator[str]:
+    """``raw`` as text, whatever else it holds. Only UTF-16 writes plain letters with zero bytes."""
+    for coding in ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in raw else ("utf-8",):
+        if text := raw.decode(coding, "replace"):
+            yield text
 
 
 def _unpacked(raw: bytes) -> bytes:
@@ -80,17 +78,17 @@ def _unpacked(raw: bytes) -> bytes:
     return raw
 
 
-def _base64_text(found: str) -> str | None:
+def _base64_texts(found: str) -> Iterator[str]:
     body = found.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:  # the last character holds no whole byte
         body = body[:-1]
     try:
         raw = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None
+        return
     while (inner := _unpacked(raw)) != raw:
         raw = inner
-    return _readable(raw)
+    yield from _readings(raw)
 
 
 def _unicode_text(found: str) -> str | None:
@@ -151,8 +149,8 @@ def _opened(layer: _Layer) -> Iterator[_Layer]:
     if ("\\" in text or "&#" in text) and (inner := _rewritten(layer, _UNICODE, _unicode_text)):
         yield inner
     for first, last, found in _base64_parts(text):
-        if inside := _base64_text(found):
-            start, end = layer.span(first, last)
+        start, end = layer.span(first, last)
+        for inside in _base64_texts(found):
             yield _Layer(inside, [start] * len(inside), [end] * len(inside))
 
 
