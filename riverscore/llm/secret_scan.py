@@ -1,6 +1,6 @@
 """Find secrets in texts, also where they are wrapped in other encodings.
 
-A worklist starts with the text itself. Each layer is scanned; every part of it
+The text itself is the first layer. Each layer is scanned; every part of it
 that decodes (percent escapes, Unicode escapes and character references,
 base64, compressed bytes) becomes a further layer, unless the same part gave
 the same layer before. Each layer knows which part of the text every character came
@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import html
 import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riverscore.llm.batches import keyed_text, map_texts, text_slices
@@ -37,48 +40,104 @@ _UNICODE_ONE = re.compile(r"\\[ux]([0-9A-Fa-f]+)|(&#\w+;)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 that goes on over whole lines; a line that announces it, as in PEM, isn't part of it.
 _WRAPPED = re.compile(
-    r"[A-Za-z0-9+/_-]{16,}+(?<!-----)(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}(?:[ \t\r]*(?:\n|\Z)|[\"'<)])))+={0,2}"
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?<!-----)(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}(?:[ \t\r]*(?:\n|\Z)|[\"'<)])))+={0,2}"
 )
 _WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 
-#: Bytes to which one compressed layer may grow; larger ones stay closed, as they don't fit a worker.
-MOST_INFLATED = 64 << 20
+#: Packed content is read in pieces of about so many bytes, so that it needn't fit a worker.
+PIECE_BYTES = 4 << 20
+#: Where a piece may end: the last place that is neither inside a secret nor inside an encoded part.
+_BREAK = re.compile(r".*(?:[^A-Za-z0-9+/_.=%\\&#;:'\"\s-]|\n(?=[ \t]*[A-Za-z0-9+/_-]+[ \t]+[^\s=]))", re.DOTALL)
 
 PLACEHOLDER = "[secret]"
 
 
 @dataclass(frozen=True)
 class _Layer:
-    """Decoded text; character i came from ``starts[i]`` to ``ends[i]`` of the original text."""
+    """Decoded text; character i came from ``starts[i]`` to ``ends[i]`` of the original text.
+
+    Where all of it came from one encoded part, ``part`` is that part's span instead.
+    """
 
     text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    starts: Sequence[int] = ()
+    ends: Sequence[int] = ()
+    part: tuple[int, int] | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], self.ends[end - 1]
+        return self.part or (self.starts[start], self.ends[end - 1])
 
 
-def _readings(raw: bytes) -> Iterator[str]:
-    """``raw`` as text, whatever else it holds. Only UTF-16 writes plain letters with zero bytes."""
-    for coding in ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in raw else ("utf-8",):
-        if text := raw.decode(coding, "replace"):
-            yield text
+def _is_packed(raw: bytes) -> bool:
+    return raw[:2] == b"\x1f\x8b" or (raw[:1] == b"\x78" and len(raw) > 2 and int.from_bytes(raw[:2]) % 31 == 0)
 
 
-def _unpacked(raw: bytes) -> bytes:
-    """The content of zlib or gzip data; other bytes as they are."""
-    if raw[:2] == b"\x1f\x8b" or (raw[:1] == b"\x78" and len(raw) > 2 and int.from_bytes(raw[:2]) % 31 == 0):
-        opened = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
-        try:
-            content = opened.decompress(raw, MOST_INFLATED)
-        except zlib.error:
-            return raw
-        return content if opened.eof else raw
-    return raw
+def _inflated(content: Iterator[bytes]) -> Iterator[bytes]:
+    """What the zlib or gzip data in ``content`` holds, member after member, as far as it can be read.
+
+    Bytes that belong to no member follow as they are.
+    """
+    member, rest = None, b""
+    for chunk in content:
+        rest += chunk
+        while rest:
+            if member is None:
+                rest = rest.lstrip(b"\0")  # padding between members
+                if len(rest) < 3:
+                    break
+                if not _is_packed(rest):
+                    yield rest
+                    yield from content
+                    return
+                member = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+            some, rest = rest[: 1 << 16], rest[1 << 16 :]
+            before = member.copy()
+            try:
+                yield member.decompress(some, PIECE_BYTES)
+            except zlib.error:
+                for place in range(len(some)):  # all that comes before the fault
+                    try:
+                        yield before.decompress(some[place : place + 1])
+                    except zlib.error:
+                        break
+                yield some + rest
+                yield from content
+                return
+            rest = (member.unused_data if member.eof else member.unconsumed_tail) + rest
+            if member.eof:
+                member = None
+    yield member.flush() if member else rest
+
+
+def _unpacked(content: Iterator[bytes], outer: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """``content`` without the zlib or gzip data around it, however often it was packed."""
+    head = b""
+    for chunk in content:
+        head += chunk
+        if len(head) >= 1 << 16:
+            break
+    # Some data unpacks to itself; it holds nothing else.
+    if _is_packed(head) and head[: 1 << 16] not in outer:
+        return _unpacked(_inflated(chain([head], content)), (*outer, head[: 1 << 16]))
+    return chain([head], content)
+
+
+def _pieces(content: Iterator[bytes], coding: str) -> Iterator[str]:
+    """``content`` as text, in pieces that cut no secret and no encoded part."""
+    decoder = codecs.getincrementaldecoder(coding)("replace")
+    held, size = [], 0
+    for chunk in chain(content, [None]):
+        held.append(decoder.decode(chunk or b"", chunk is None))
+        size += len(held[-1])
+        if size >= PIECE_BYTES and (found := _BREAK.match(held[-1])):
+            held, rest = [*held[:-1], found[0]], held[-1][found.end() :]
+            yield "".join(held)
+            held, size = [rest], len(rest)
+    yield "".join(held)
 
 
 def _base64_texts(found: str) -> Iterator[str]:
+    """What ``found`` holds as text, whatever else is in it."""
     body = found.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:  # the last character holds no whole byte
         body = body[:-1]
@@ -86,9 +145,10 @@ def _base64_texts(found: str) -> Iterator[str]:
         raw = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
         return
-    while (inner := _unpacked(raw)) != raw:
-        raw = inner
-    yield from _readings(raw)
+    # Only UTF-16 writes plain letters with zero bytes.
+    wide = any(b"\0" in chunk for chunk in _unpacked(iter([raw])))
+    for coding in ("utf-8", "utf-16-le", "utf-16-be") if wide else ("utf-8",):
+        yield from _pieces(_unpacked(iter([raw])), coding)
 
 
 def _unicode_text(found: str) -> str | None:
@@ -105,6 +165,9 @@ def _percent_text(found: str) -> str | None:
 
 def _rewritten(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     """``layer`` with each escape replaced by what it stands for."""
+    if layer.part:
+        text = pattern.sub(lambda match: decode(match[0]) or match[0], layer.text)
+        return _Layer(text, part=layer.part) if text != layer.text else None
     parts, starts, ends, at = [], [], [], 0
     for match in pattern.finditer(layer.text):
         if not (text := decode(match[0])):
@@ -149,9 +212,8 @@ def _opened(layer: _Layer) -> Iterator[_Layer]:
     if ("\\" in text or "&#" in text) and (inner := _rewritten(layer, _UNICODE, _unicode_text)):
         yield inner
     for first, last, found in _base64_parts(text):
-        start, end = layer.span(first, last)
-        for inside in _base64_texts(found):
-            yield _Layer(inside, [start] * len(inside), [end] * len(inside))
+        for inside in filter(None, _base64_texts(found)):
+            yield _Layer(inside, part=layer.span(first, last))
 
 
 def _scan(text: str) -> Iterator[tuple[int, int, int]]:
@@ -166,17 +228,19 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     """Secrets as (start, kind's place, end): those written plainly, and all."""
     plain = sorted(_scan(text))
     every = set(plain)
-    whole = range(len(text)), range(1, len(text) + 1)
-    work, seen = [_Layer(text, *whole)], set()
+    # One layer is open at each depth, so that the pieces of a long one come and go.
+    work, seen = [_opened(_Layer(text, range(len(text)), range(1, len(text) + 1)))], set()
     while work:
-        for inner in _opened(work.pop()):
-            known = inner.text, *inner.span(0, len(inner.text))
-            if known not in seen:
-                seen.add(known)
-                work.append(inner)
-                for start, place, end in _scan(inner.text):
-                    a, b = inner.span(start, end)
-                    every.add((a, place, b))
+        if not (inner := next(work[-1], None)):
+            work.pop()
+            continue
+        known = xxhash.xxh3_128_digest(inner.text.encode("utf-8", "surrogatepass")), *inner.span(0, len(inner.text))
+        if known not in seen:
+            seen.add(known)
+            work.append(_opened(inner))
+            for start, place, end in _scan(inner.text):
+                a, b = inner.span(start, end)
+                every.add((a, place, b))
     return plain, sorted(every)
 
 
