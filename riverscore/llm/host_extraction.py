@@ -2,8 +2,9 @@
 
 Every page scores its containers by the running text they hold. A container is
 known by its path of tags and classes, with digits taken out, so that pages of
-one template share it. The scores are summed per host and path; each page is
-then read again from the path that won on its host. A page without that path
+one template share it. The scores are summed per host and path. The path that wins is
+widened to the container that most of the host's pages need to keep headings and
+text beside it, and each page is read again from there. A page without that path
 is read from its own best container.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -45,6 +47,8 @@ _OTHER_ARTICLES = {"ad", "advert", "comment", "comments", "related", "replies",
 _CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 #: Elements named for the main text count for more.
 _WEIGHTS = {"article": 4.0, "main": 2.0}
+#: Running text beside the best container counts from this length on.
+LEAST_BESIDE = 60
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark output q rp rt ruby s samp small "
@@ -59,6 +63,11 @@ class _Container:
     begin: int
     end: int = -1
     score: float = 0.0
+    around: _Container | None = None
+
+
+def _element(path: str) -> str:
+    return path.rpartition(">")[2].partition(".")[0]
 
 
 @dataclass
@@ -67,12 +76,35 @@ class _Page:
 
     blocks: list[str] = field(default_factory=list)
     containers: list[_Container] = field(default_factory=list)
+    #: Places of the blocks that are headings or running text.
+    telling: list[int] = field(default_factory=list)
+
+    def widened(self) -> dict[str, str]:
+        """For each path, the nearest one that also holds the headings and running text around it.
+
+        Elements named for the main text are taken at their word.
+        """
+        held: dict[str, int] = {}
+        for c in self.containers:  # outer ones come first
+            held[c.path] = held.get(c.path, 0) + bisect_left(self.telling, c.end) - bisect_left(self.telling, c.begin)
+        found: dict[str, str] = {}
+        for c in self.containers:
+            outer = c.around.path if c.around else None
+            if outer is None or _element(c.path) in _WEIGHTS:
+                found[c.path] = c.path
+            elif held[outer] > held[c.path] or found[outer] != outer:
+                found[c.path] = found[outer]
+            else:
+                found[c.path] = c.path
+        return found
 
     def text(self, path: str | None) -> str:
         """Text of the containers at ``path``, or of the best one if there is none."""
         found = [c for c in self.containers if c.path == path]
         if not any(block for c in found for block in self.blocks[c.begin : c.end]):
-            found = [max(self.containers, key=lambda c: c.score)] if self.containers else []
+            best = max(self.containers, key=lambda c: c.score)
+            wide = self.widened()[best.path]
+            found = [best] if wide == best.path else [c for c in self.containers if c.path == wide]
         parts, at = [], 0
         for container in found:  # a container inside one already taken adds nothing
             parts += self.blocks[max(at, container.begin) : container.end]
@@ -90,11 +122,13 @@ def read_page(source: str) -> _Page:
     piece: list[str] = []
     linked, links, at = 0, 0, 0
 
-    def close_block() -> None:
+    def close_block(heading: bool = False) -> None:
         nonlocal linked
         if piece:
             if text := " ".join(html.unescape("".join(piece)).split()):
                 container = stack[-1][1]
+                if len(text) > 2 * linked and (heading or len(text) >= LEAST_BESIDE):
+                    page.telling.append(len(page.blocks))
                 page.blocks.append(text)
                 # Long blocks that aren't links speak for their container, and less for those around it.
                 worth, depth = max(0, len(text) - 2 * linked), 0
@@ -122,7 +156,7 @@ def read_page(source: str) -> _Page:
         if not tag:
             continue
         if tag not in _INLINE:
-            close_block()
+            close_block(heading=bool(match[1]) and tag in ("h1", "h2"))
         if match[1]:
             if tag == "a":
                 links = max(0, links - 1)
@@ -150,7 +184,7 @@ def read_page(source: str) -> _Page:
         around = stack[-1][1]
         if tag in _CONTAINERS and not shut:
             name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for mark in marks for x in mark.lower().split()})])
-            around = _Container(f"{around.path}>{name}", len(page.blocks))
+            around = _Container(f"{around.path}>{name}", len(page.blocks), around=around)
             page.containers.append(around)
         elif not shut and tag not in ("ul", "ol", "table", "blockquote", "figure", "html") and not words:
             continue  # paragraphs and inline elements are often left open and matter to no one
@@ -159,7 +193,7 @@ def read_page(source: str) -> _Page:
     for container in page.containers:
         if container.end < 0:
             container.end = len(page.blocks)
-        container.score *= _WEIGHTS.get(container.path.rpartition(">")[2].partition(".")[0], 1.0)
+        container.score *= _WEIGHTS.get(_element(container.path), 1.0)
     return page
 
 
@@ -173,24 +207,32 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
     Ties go to the path that comes first in alphabetical order.
     """
 
+    kinds = pa.schema([("host", pa.string()), ("path", pa.string()), ("wide", pa.string()), ("score", pa.float64()), ("pages", pa.int64())])
+
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
-            sums: dict[tuple[str, str], float] = {}
+            sums: dict[tuple[str, str, str], tuple[float, int]] = {}
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                 best: dict[str, float] = {}
-                for container in read_page(page or "").containers:
+                read = read_page(page or "")
+                for container in read.containers:
                     best[container.path] = max(container.score, best.get(container.path, 0.0))
                 top = max(best.values()) or 1.0  # every page has the same say, however long it is
+                wide = read.widened()
                 for path, score in best.items():
-                    sums[host, path] = sums.get((host, path), 0.0) + score / top
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([h for h, _ in sums], pa.string()), pa.array([p for _, p in sums], pa.string()), pa.array(list(sums.values()), pa.float64())],
-                names=["host", "path", "score"],
+                    total, count = sums.get((host, path, wide[path]), (0.0, 0))
+                    sums[host, path, wide[path]] = total + score / top, count + 1
+            yield pa.RecordBatch.from_pylist(
+                [{"host": h, "path": p, "wide": w, "score": score, "pages": count} for (h, p, w), (score, count) in sums.items()], kinds
             )
 
     rows = pages.select(_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{source}`").cast("string").alias("html"))
-    scored = rows.mapInArrow(votes, "host string, path string, score double").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    return scored.groupBy("host").agg(F.min_by("path", F.struct(-F.round("score", 6), "path")).alias("path"))
+    voted = rows.mapInArrow(votes, "host string, path string, wide string, score double, pages long")
+    scored = voted.groupBy("host", "path", "wide").agg(F.sum("score").alias("score"), F.sum("pages").alias("pages"))
+    # Of two equally common widths, the wider one loses nothing.
+    widest = F.max_by("wide", F.struct("pages", -F.length("wide"))).alias("wide")
+    scored = scored.groupBy("host", "path").agg(F.sum("score").alias("score"), widest)
+    return scored.groupBy("host").agg(F.min_by("wide", F.struct(-F.round("score", 6), "path")).alias("path"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
