@@ -47,6 +47,13 @@ _OTHER_ARTICLES = {"ad", "advert", "comment", "comments", "related", "replies",
 _CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 #: Elements named for the main text count for more.
 _WEIGHTS = {"article": 4.0, "main": 2.0}
+#: Elements of a form in which no running text stands, and those that a visitor fills in or presses.
+_LABELS = {"a", "button", "label", "legend"}
+_CONTROLS = {"input", "select", "textarea", "button"}
+_HIDDEN_INPUT = re.compile(r"""type\s*=\s*["']?hidden""", re.IGNORECASE)
+#: A form with less running text than this for each control, and once more, is there to be filled in.
+LEAST_BESIDE_CONTROL = 50
+
 #: Running text beside the best container counts from this length on.
 LEAST_BESIDE = 60
 #: Elements inside a line of text; all others begin a new block.
@@ -112,6 +119,33 @@ class _Page:
         return " ".join(parts)
 
 
+def _raw_end(source: str, tag: str, at: int) -> int:
+    end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
+    return end.end() if end else len(source)
+
+
+def _wraps_text(source: str, at: int) -> bool:
+    """Whether the form whose content begins at ``at`` stands around parts of the page."""
+    size, controls, label = 0, 0, ""
+    while match := _TAG.search(source, at):
+        if not label:
+            size += len(" ".join(source[at : match.start()].split()))
+        at, tag = match.end(), (match[2] or "").lower()
+        if tag == "form":
+            break
+        if match[1]:
+            label = "" if tag == label else label
+            continue
+        if tag in ("article", "main", "nav", "h1"):
+            return True
+        controls += tag in _CONTROLS and not _HIDDEN_INPUT.search(match[3])
+        if tag in _RAW:
+            at = _raw_end(source, tag, at)
+        elif tag in _LABELS:
+            label = tag
+    return size >= LEAST_BESIDE_CONTROL * (controls + 1)
+
+
 def read_page(source: str) -> _Page:
     """Split a page into blocks, leaving out what can't be main text."""
     page = _Page()
@@ -173,14 +207,18 @@ def read_page(source: str) -> _Page:
         if tag in _VOID or match[3].endswith("/") and tag in _RAW:
             continue
         if tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
-            at = end.end() if end else length
+            at = _raw_end(source, tag, at)
             continue
         marks = [a or b or c for a, b, c in _MARKS.findall(match[3])]
         words = {word.lower() for word in _WORDS.findall(" ".join(marks))}
         telling = set() if tag == "body" else _OTHER_ARTICLES if tag in _WEIGHTS else _OUTSIDE_MARKS
         hidden = tag != "body" and match[3] and _HIDDEN.search(match[3])
-        shut = stack[-1][2] or tag in _OUTSIDE or bool(words & telling) or bool(hidden)
+        plain = tag == "form" and not stack[-1][2] and _wraps_text(source, at)
+        if plain:
+            telling = telling - {"form"}
+        shut = stack[-1][2] or tag in _OUTSIDE and not plain or bool(words & telling) or bool(hidden)
+        if plain and not shut:
+            continue
         around = stack[-1][1]
         if tag in _CONTAINERS and not shut:
             name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for mark in marks for x in mark.lower().split()})])
