@@ -1,9 +1,11 @@
 """Rebuild conversations from messages that quote each other.
 
 Quoted lines, however deep, are told from a message's own by their marks.
-Every line is hashed in a normal form, and a quoted line is taken to come from
-the last earlier message that has it as its own. The message that most quoted
-text leads to is the one replied to; replies that hang together are a
+Every passage (all lines of one level) is hashed in a normal form, by itself and
+together with what it quotes in turn, and so is every line. What is quoted is taken
+to come from the last earlier message that has it as its own. A passage with all or
+the first of its nested quotations says more than the passage alone, and that more
+than single lines; of these, the message that most text leads to counts. Replies that hang together are a
 conversation. A line that very many messages share costs no more than others:
 lines are sorted over all tasks, never gathered by their content.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -46,16 +49,36 @@ def _hash(line: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(line.lower().split())) - (1 << 63)
 
 
+def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, int, str]]:
+    """Level, rank and text to hash of each passage: alone (1), with the next one below it (2), with all below (3)."""
+    levels: dict[int, list[str]] = {}
+    for level, line in lines:
+        if line.strip():
+            levels.setdefault(level, []).append(line)
+    below = everything = ""
+    for level in sorted(levels, reverse=True):
+        passage = str(_hash(" ".join(levels[level])))
+        everything = str(_hash(f"{passage} {everything}"))
+        yield level, 1, f"passage {passage}"
+        yield level, 2, f"pair {passage} {below}"
+        yield level, 3, f"all {everything}"
+        below = passage
+
+
 def _parts(messages: DataFrame) -> DataFrame:
-    """Each message with its own text and its lines: level, hash and length."""
-    kind = "array<struct<level: int, hash: bigint, size: int>>"
-    arrow = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("size", pa.int32())]))
+    """Each message with its own text, and its lines and passages: level, rank (0 for lines), hash and length."""
+    kind = "array<struct<level: int, rank: int, hash: bigint, size: int>>"
+    arrow = pa.list_(pa.struct([("level", pa.int32()), ("rank", pa.int32()), ("hash", pa.int64()), ("size", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             split = [split_quotes(text) for text in part.column("text").to_pylist()]
             lines = [
-                [{"level": level, "hash": _hash(line), "size": len(line)} for level, line in found if line.strip()]
+                [
+                    {"level": level, "rank": rank, "hash": _hash(line), "size": len(line)}
+                    for level, rank, line in chain(((level, 0, line) for level, line in found), _passages(found))
+                    if line.strip()
+                ]
                 for _, found in split
             ]
             yield pa.RecordBatch.from_arrays(
@@ -81,11 +104,11 @@ def _replied_to(parts: DataFrame) -> DataFrame:
         placed.withColumn("source", F.last("own", ignorenulls=True).over(near))
         .where("own IS NULL")
         .join(carried, ["hash", "task"])
-        .select("id", "level", "size", F.coalesce("source", "before").getField("id").alias("parent_id"))
+        .select("id", "level", "rank", "size", F.coalesce("source", "before").getField("id").alias("parent_id"))
         .where("parent_id IS NOT NULL")
     )
-    votes = found.groupBy("id", "level", "parent_id").agg(F.sum("size").alias("size"))
-    return votes.groupBy("id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "size", "parent_id")).alias("parent_id"))
+    votes = found.groupBy("id", "level", "rank", "parent_id").agg(F.sum("size").alias("size"))
+    return votes.groupBy("id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "rank", "size", "parent_id")).alias("parent_id"))
 
 
 def _first_messages(parents: DataFrame) -> DataFrame:
