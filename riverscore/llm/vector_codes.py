@@ -74,7 +74,7 @@ def nearest(vectors: np.ndarray, codebooks: np.ndarray) -> tuple[np.ndarray, np.
 
 def _matrices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the batches with their vectors as a matrix."""
-    most = math.isqrt((1 << 61) // size)
+    most = math.isqrt((1 << 61) // max(size, 1))
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             part = batch.slice(start, ROWS)
