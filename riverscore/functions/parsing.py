@@ -48,6 +48,11 @@ def is_censored(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike("[<>]"), F.lit(False))
 
 
+def is_below_limit(text: Column | str) -> Column:
+    """Whether the mark that :func:`parse_censored` removes says that the value is smaller."""
+    return F.coalesce(_col(text).rlike("^[^<>]*<"), F.lit(False))
+
+
 def strip_all_censors(text: Column | str) -> Column:
     """A value text as a number after removing every '<' and '>'."""
     return parse_decimal(F.translate(_col(text), CENSOR_MARKS, ""))

@@ -91,17 +91,16 @@ def duplicate_readings(observations: DataFrame) -> DataFrame:
     One row per reading key with several deliveries: how many, how many
     distinct rows (1 for exact repeats, 2+ for corrections), how many
     distinct value texts (NULL counts as one) and the delivery time range.
-    Deliveries are counted per key first, and only those of repeated keys
-    are looked at closely.  Each level (row, value, key) is aggregated
-    partially before its shuffle, so exact copies collapse inside the task
-    that read them: a reading repeated across a large share of the log is
-    shuffled as one row per task.
+    Each level (row, value, key) is aggregated partially before its shuffle,
+    so exact copies collapse inside the task that read them: a reading
+    repeated across a large share of the log is shuffled as one row per task.
+    Only what belongs to repeated keys goes on to the later levels.
     """
     # A hash stands for the key, NULLs included; one shared by chance only lets a few more rows through.
     keyed = observations.select(*DELIVERY_COLUMNS, F.xxhash64(*READING_KEY).alias("_key"))
     repeated = keyed.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
-    rows = keyed.join(repeated, "_key", "left_semi")
-    per_row = rows.groupBy(*DELIVERY_COLUMNS).agg(F.count("*").alias("_copies"))
+    copies = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
+    per_row = copies.join(repeated, "_key", "left_semi")
     per_value = per_row.groupBy(*READING_KEY, "raw_value").agg(
         F.sum("_copies").alias("_copies"),
         F.count("*").alias("_rows"),

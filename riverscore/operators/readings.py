@@ -146,14 +146,14 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine_readings(
+def first_faults(
     current: DataFrame,
     sites: DataFrame,
     determinands: DataFrame,
     programme: str = settings.PROGRAMME,
     min_quality: int = settings.MIN_QUALITY,
 ) -> DataFrame:
-    """Current readings that cannot feed the index, each with its first failed check.
+    """Add ``reason``: the first check that a current reading fails, NULL if none.
 
     Checks in order: site not listed, project excluded, quality below the
     minimum, measurement unmapped, value present but unparsable.  The first
@@ -170,9 +170,20 @@ def quarantine_readings(
         .when(F.col("raw_value").isNotNull() & parse_censored("raw_value").isNull(), F.lit(QUARANTINE_REASONS[4]))
     )
     return (
-        current.join(listed, "site", "left")
-        .join(mapped, "measurement", "left")
-        .withColumn("reason", reason)
+        current.join(listed, "site", "left").join(mapped, "measurement", "left").withColumn("reason", reason).drop("_listed", "_mapped")
+    )
+
+
+def quarantine_readings(
+    current: DataFrame,
+    sites: DataFrame,
+    determinands: DataFrame,
+    programme: str = settings.PROGRAMME,
+    min_quality: int = settings.MIN_QUALITY,
+) -> DataFrame:
+    """Current readings that cannot feed the index, each with its first failed check."""
+    return (
+        first_faults(current, sites, determinands, programme, min_quality)
         .where(F.col("reason").isNotNull())
         .select("site", "time", "measurement", "project", "sample_id", "raw_value", "raw_quality", "reason")
     )

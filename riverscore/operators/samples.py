@@ -96,15 +96,26 @@ def repeated_sample_readings(typed: DataFrame) -> DataFrame:
     )
 
 
-def exclude_samples(wide: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Drop samples whose sample_id is on the exclusion list, as exact text.
+def listed_sample(rows: DataFrame, listed: str) -> Column:
+    """Join condition: the row's sample_id is the text in column ``listed``.
+
+    Many rows have no sample_id.  They match nothing, but a join that isn't a broadcast
+    would send them all to one task.  A second key, different for each of
+    them, deals them to all tasks.
+    """
+    spread = F.coalesce(F.col("sample_id"), F.xxhash64("site", "time").cast("string"))
+    return (F.col("sample_id") == F.col(listed)) & (spread == F.col(listed))
+
+
+def exclude_samples(samples: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Drop samples (or readings) whose sample_id is on the exclusion list, as exact text.
 
     A sample with no sample_id stays; repeated or unmatched list rows
     change nothing.  The anti join needs no distinct ids, so the list is
     not shuffled; it is broadcast when Spark's size estimate allows.
     """
-    ids = exclusions.where(F.col("sample_id").isNotNull()).select("sample_id")
-    return wide.join(ids, "sample_id", "left_anti").select(*wide.columns)
+    ids = exclusions.where(F.col("sample_id").isNotNull()).select(F.col("sample_id").alias("_listed_id"))
+    return samples.join(ids, listed_sample(samples, "_listed_id"), "left_anti")
 
 
 def label_lookup(determinands: DataFrame) -> DataFrame:

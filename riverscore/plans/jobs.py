@@ -16,13 +16,32 @@ from pyspark.sql import functions as F
 
 from riverscore import __version__, schemas, settings
 from riverscore.operators import collections as coll
-from riverscore.operators import deliveries, guidelines, history, overviews, publish, readings, reports, samples, scoring
+from riverscore.operators import (
+    accounts,
+    censored,
+    deliveries,
+    failures,
+    guidelines,
+    history,
+    levels,
+    matching,
+    network,
+    overviews,
+    publish,
+    readings,
+    reports,
+    samples,
+    scoring,
+    uncertainty,
+    validity,
+)
 from riverscore.plans import nightly
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.inputs import Progress, input_files, input_version, progress, remember
 from riverscore.sources.tables import read_table
+from riverscore.streaming.overdue import run_overdue_stream
 from riverscore.streaming.quarantine import run_quarantine_stream
 from riverscore.streaming.rescore import run_rescore_stream
 from riverscore.streaming.upsert import (
@@ -31,16 +50,21 @@ from riverscore.streaming.upsert import (
     run_upsert_stream,
     upsert_batch,
 )
+from riverscore.streaming.warnings import run_warnings_stream
 from riverscore.functions.parsing import (
+    is_below_limit,
     is_censored,
     parse_censored,
     parse_quality_code,
     passes_quality,
 )
 
-# The tables that the index is built from.
+# The tables that the index is built from: the delivery log, then the lookups.
 SCORED_TABLES = ("observations", "monitoring_sites", "determinands", "seasonal_limits", "sample_exclusions")
 
+# In the table of valid readings, the year that stands for those that are current.
+VALID_YET = 9999
+
 # Defaults of the parameterised reports and collection jobs.
 DEFAULT_REGION = "South Basin"
 DEFAULT_KNOWN_AT = dt.datetime(2020, 1, 1)
@@ -63,21 +87,17 @@ def _per_window(scores: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> str:
-    """Where snapshots of the present inputs are kept.
-
-    Changed inputs have another folder, and so has another release of the library.
-    """
-    version = input_version(spark, data_dir, SCORED_TABLES)
-    return f"{job_root(spark, data_dir, 'snapshots')}/{__version__}/{version}"
+def _tag(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = SCORED_TABLES) -> str:
+    """What a stored table was made from: the state of its input files and the library's release."""
+    return f"{__version__}-{input_version(spark, data_dir, tables)}"
 
 
 def _current_snapshots(spark: SparkSession, data_dir: str) -> str:
-    """As :func:`_snapshots`, with both snapshots written unless they are there."""
-    root = _snapshots(spark, data_dir)
+    """Where both snapshots lie, replaced first if the inputs have changed since they were written."""
+    root, tag = job_root(spark, data_dir, "snapshots"), _tag(spark, data_dir)
     names = (snapshots.WIDE_SNAPSHOT, snapshots.INDEX_SNAPSHOT)
-    if any(versioned.latest_seq(spark, snapshots.snapshot_path(root, n)) is None for n in names):
-        nightly.wqi_nightly_run(spark, data_dir, root)
+    if any(versioned.latest_tag(spark, snapshots.snapshot_path(root, n)) != tag for n in names):
+        nightly.wqi_nightly_run(spark, data_dir, root, tag=tag)
     return root
 
 
@@ -91,15 +111,16 @@ def _index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read_snapshot(spark, root, snapshots.INDEX_SNAPSHOT, schemas.INDEX_LONG)
 
 
-def _progress(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("observations",)) -> Progress:
+def _progress(spark: SparkSession, data_dir: str, job: str, lookups: tuple[str, ...] = ()) -> Progress:
     """The stored table of a job that follows the delivery log, kept per release of the library."""
     base = f"{job_root(spark, data_dir, job)}/{__version__}"
-    return progress(spark, base, input_files(spark, data_dir, tables))
+    version = input_version(spark, data_dir, lookups) if lookups else ""
+    return progress(spark, base, input_files(spark, data_dir, ("observations",)), version)
 
 
-def _stream_root(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = ("observations",)) -> str:
+def _stream_root(spark: SparkSession, data_dir: str, job: str, lookups: tuple[str, ...] = ()) -> str:
     """Where a stream goes on.  Its checkpoint knows what it has read, so the files are noted before it runs."""
-    seen = _progress(spark, data_dir, job, tables)
+    seen = _progress(spark, data_dir, job, lookups)
     remember(spark, seen)
     return seen.root
 
@@ -126,7 +147,7 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         rebuild_current_readings(spark, stored.root, read_table(spark, data_dir, "observations"))
     elif stored.unread:
         new = spark.read.schema(schemas.OBSERVATIONS).parquet(*stored.unread)
-        upsert_batch(spark, stored.root, new, versioned.next_seq(spark, stored.root), exclusive=True)
+        upsert_batch(spark, stored.root, new, versioned.next_seq(spark, stored.root))
     # Only now: a run stopped earlier reads the same files again, which changes nothing.
     remember(spark, stored)
     return read_current_readings(spark, stored.root)
@@ -565,12 +586,11 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored history, written anew if the inputs have changed.
     """
-    version = input_version(spark, data_dir, ("observations", "series"))
-    root = f"{job_root(spark, data_dir, 'reading_history')}/{__version__}/{version}"
+    root, tag = job_root(spark, data_dir, "reading_history"), _tag(spark, data_dir, ("observations", "series"))
     log = read_table(spark, data_dir, "observations")
     combined = coll.archive_backfill(deliveries.current_readings(log), log, read_table(spark, data_dir, "series"))
-    if versioned.latest_seq(spark, root) is None:
-        versioned.replace_table(spark, root, combined)
+    if versioned.latest_tag(spark, root) != tag:
+        versioned.replace_table(spark, root, combined, tag)
     return versioned.read_current(spark, root, combined.schema)
 
 
@@ -584,7 +604,8 @@ def strip_all_censors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wqi_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index from the raw tables, overwrite both snapshots, return the index."""
-    return nightly.wqi_nightly_run(spark, data_dir, _snapshots(spark, data_dir))
+    root = job_root(spark, data_dir, "snapshots")
+    return nightly.wqi_nightly_run(spark, data_dir, root, tag=_tag(spark, data_dir))
 
 
 def report_run_from_snapshot(
@@ -611,11 +632,98 @@ def observations_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, keeping the quarantined readings current; return them."""
-    tables = ("observations", "monitoring_sites", "determinands")
-    return run_quarantine_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_quarantine", tables))
+    lookups = ("monitoring_sites", "determinands")
+    return run_quarantine_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_quarantine", lookups))
 
 
 def stream_incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations, rescoring each affected site; return the maintained index."""
-    return run_rescore_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_rescore", SCORED_TABLES))
+    return run_rescore_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_rescore", SCORED_TABLES[1:]))
+
+
+# Beyond the index ------------------------------------------------------------
+
+
+def censored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and quartiles per site and parameter, with values below detection limits placed by estimate."""
+    inputs = load_inputs(spark, data_dir)
+    current = deliveries.current_readings(inputs.observations.drop("qa_comment"))
+    scored = readings.programme_readings(current, inputs.determinands).where("parameter IS NOT NULL AND value IS NOT NULL")
+    named = samples.exclude_samples(scored, inputs.exclusions).join(inputs.sites.select("site", "site_name", "region"), "site")
+    return censored.censored_summaries(named.withColumn("below", is_below_limit("raw_value")))
+
+
+def index_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95 % range for each site window's index, from redrawn samples."""
+    inputs = load_inputs(spark, data_dir)
+    long = samples.samples_long(_wide_snapshot(spark, data_dir), inputs.exclusions, inputs.determinands)
+    tests = guidelines.guideline_tests(long, inputs.determinands, inputs.seasonal_limits)
+    return uncertainty.index_uncertainty(tests, _per_window(scoring.score_sites(tests)))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady level in the history of each parameter at each site."""
+    return levels.level_shifts(_stages(spark, data_dir).long)
+
+
+def reading_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each delivered value was the current one.
+
+    Returns the stored table, written anew if the inputs have changed.  Its rows are
+    stored by the year in which they ceased to be valid.
+    """
+    return _validity(spark, data_dir)
+
+
+def readings_valid_at(spark: SparkSession, data_dir: str, moment: dt.datetime) -> DataFrame:
+    """The readings as they were known at a moment; rows replaced in earlier years aren't read."""
+    return validity.valid_at(_validity(spark, data_dir, moment.year), moment)
+
+
+def _validity(spark: SparkSession, data_dir: str, since: int = 0) -> DataFrame:
+    root, tag = job_root(spark, data_dir, "reading_validity"), _tag(spark, data_dir, ("observations",))
+    table = validity.reading_validity(read_table(spark, data_dir, "observations"))
+    if versioned.latest_tag(spark, root) != tag:
+        until = F.coalesce(F.year("valid_to"), F.lit(VALID_YET))
+        stored = table.withColumn("until", until).hint("rebalance", "until")
+        versioned.commit(spark, root, versioned.next_seq(spark, root), stored, "until", tag=tag)
+    entries = versioned.manifest_entries(spark, root)
+    return versioned.read_paths(spark, table.schema, [path for until, path in entries.items() if int(until) >= since])
+
+
+def delivery_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the delivered rows of each year: used for the index, or dropped at which step."""
+    inputs = load_inputs(spark, data_dir)
+    return accounts.delivery_accounts(inputs.observations, inputs.sites, inputs.determinands, inputs.exclusions)
+
+
+def failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of parameters that often fail in the same sample, per region."""
+    return failures.failing_together(_stages(spark, data_dir).tests)
+
+
+def measurement_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely parameters for measurement names that the lookup doesn't know."""
+    return matching.measurement_matches(
+        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "determinands")
+    )
+
+
+def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five closest monitored neighbours of each site."""
+    return network.nearest_sites(site_enrich(spark, data_dir))
+
+
+def core_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small core network per region that covers every month and parameter on record."""
+    return network.core_sites(_stages(spark, data_dir).long)
+
+
+def overdue_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the observations; return the sites that are silent for more than twice their usual interval."""
+    return run_overdue_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_overdue", ("monitoring_sites",)))
+
 
+def guideline_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the observations; return the spells during which a parameter stayed outside its guideline."""
+    return run_warnings_stream(spark, data_dir, _stream_root(spark, data_dir, "stream_warnings", SCORED_TABLES[1:]))

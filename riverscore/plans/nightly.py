@@ -42,6 +42,7 @@ def wqi_nightly_run(
     data_dir: str,
     snapshot_root: str,
     start: dt.datetime | None = settings.HISTORY_START,
+    tag: str = "",
 ) -> DataFrame:
     """Rebuild the published index from the raw tables and replace both snapshots.
 
@@ -49,16 +50,17 @@ def wqi_nightly_run(
     is scored from the committed files, so the expensive merge and pivot
     run once.  Each snapshot is replaced as a whole; a run stopped midway
     leaves the previous snapshots in force, and running again commits the
-    same rows.  Returns the committed index snapshot.
+    same rows.  ``tag`` is kept with both, to tell what they were made from.
+    Returns the committed index snapshot.
     """
     inputs = load_inputs(spark, data_dir)
     stages = build(inputs, start=start)
-    write_yearly_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, stages.wide)
+    write_yearly_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, stages.wide, tag)
     wide = read_snapshot(spark, snapshot_root, WIDE_SNAPSHOT, schemas.SAMPLES_WIDE)
     long = samples_long(wide, inputs.exclusions, inputs.determinands)
     tests = guideline_tests(long, inputs.determinands, inputs.seasonal_limits)
     index = index_long(score_sites(tests), inputs.determinands)
-    write_snapshot(spark, snapshot_root, INDEX_SNAPSHOT, index)
+    write_snapshot(spark, snapshot_root, INDEX_SNAPSHOT, index, tag)
     return read_snapshot(spark, snapshot_root, INDEX_SNAPSHOT, schemas.INDEX_LONG)
 
 

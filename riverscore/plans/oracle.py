@@ -71,6 +71,14 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "monthly_medians": ("samples_long",),
     "parameter_trends": ("monthly_medians",),
     "suspect_samples": ("samples_long",),
+    "censored_summaries": ("typed_readings", "parsed_current"),
+    "reading_validity": (),
+    "delivery_accounts": ("quarantine_readings",),
+    "failing_together": ("guideline_tests",),
+    "nearest_sites": ("site_enrich",),
+    "measurement_matches": ("current_readings",),
+    "overdue_sites": (),
+    "guideline_warnings": ("guideline_tests",),
 }
 
 # Jobs whose result is, by definition, another job's result.
@@ -129,6 +137,14 @@ JOBS = (
     "archive_backfill",
     "parameter_trends",
     "suspect_samples",
+    "censored_summaries",
+    "reading_validity",
+    "delivery_accounts",
+    "failing_together",
+    "nearest_sites",
+    "measurement_matches",
+    "overdue_sites",
+    "guideline_warnings",
 )
 
 

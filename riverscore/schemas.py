@@ -155,3 +155,11 @@ INDEX_LONG = StructType(
         StructField("label", StringType(), True),
     ]
 )
+
+
+def columns(**kinds: str) -> StructType:
+    """A schema from column names and Spark's type names ('integer', 'long', 'timestamp_ntz', ...)."""
+    schema = StructType()
+    for name, kind in kinds.items():
+        schema.add(name, kind)
+    return schema

@@ -1,10 +1,10 @@
 """Which input files a stored table was built from.
 
-Published tables are kept per version of their inputs, so a report never
-reads an index older than the data, and nothing is written again while the
-data stay the same.  Tables that grow with the delivery log remember the
-files they have read: new files are added, and a changed one starts the
-table anew.
+Published tables carry a tag of their inputs, so a report never reads an index
+older than the data, and nothing is written again while the data stay the
+same.  Tables that grow with the delivery log remember the files they have
+read: new files are added, and a changed one starts the table anew, as does
+any change to the lookup tables beside the log.
 """
 
 from __future__ import annotations
@@ -52,14 +52,16 @@ class Progress:
         return f"{self.base}/{self.run}"
 
 
-def progress(spark: SparkSession, base: str, files: DataFrame) -> Progress:
-    """Go on with the table under ``base``, or start a new one if a file it has read has changed.
+def progress(spark: SparkSession, base: str, files: DataFrame, lookups: str = "") -> Progress:
+    """Go on with the table under ``base``, or start a new one if what it has read has changed.
 
-    The unread files stay unread until :func:`remember`.
+    ``files`` are those of the log, and ``lookups`` is the version of the other tables
+    that the table depends on.  Unread files stay unread until :func:`remember`.
     """
+    files = files.withColumn("lookups", F.lit(lookups))
     read = versioned.read_current(spark, f"{base}/files", files.withColumn("run", F.lit("")).schema)
-    last = read.select("run").first()
-    started = last is not None and read.join(files, list(_FILE), "left_anti").isEmpty()
+    last = read.select("run", "lookups").first()
+    started = last is not None and last["lookups"] == lookups and read.join(files, list(_FILE), "left_anti").isEmpty()
     run = last["run"] if started else f"run-{uuid.uuid4().hex}"
     unread = files.join(read, list(_FILE), "left_anti") if started else files
     paths = sorted(row["path"] for row in unread.select("path").collect())

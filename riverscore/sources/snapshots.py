@@ -24,16 +24,16 @@ def snapshot_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> dict[str, str]:
-    """Replace snapshot ``name`` with ``df``; readers never see a mix."""
-    return versioned.replace_table(spark, snapshot_path(root, name), df)
+def write_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame, tag: str = "") -> dict[str, str]:
+    """Replace snapshot ``name`` with ``df``; readers never see a mix.  The tag says what it was made from."""
+    return versioned.replace_table(spark, snapshot_path(root, name), df, tag)
 
 
-def write_yearly_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame) -> dict[str, str]:
+def write_yearly_snapshot(spark: SparkSession, root: str, name: str, df: DataFrame, tag: str = "") -> dict[str, str]:
     """As :func:`write_snapshot`, with the rows stored by calendar year of ``time``."""
     path = snapshot_path(root, name)
     yearly = df.withColumn("year", F.year("time")).hint("rebalance", "year")
-    return versioned.commit(spark, path, versioned.next_seq(spark, path), yearly, "year", exclusive=True)
+    return versioned.commit(spark, path, versioned.next_seq(spark, path), yearly, "year", tag=tag)
 
 
 def read_years(

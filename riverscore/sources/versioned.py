@@ -9,24 +9,25 @@ newest manifest.  Hence:
 * a reader sees either the previous or the new version, never a mix;
 * a job stopped midway leaves only unreferenced files, and running it
   again commits an identical version;
-* a partition-level commit writes only the partitions it touches;
-* of two writers that start from the same version, the second is refused.
+* a partition-level commit writes only the partitions it touches.
+
+A table has one writer at a time.
 
 Layout under ``root`` (any Hadoop-compatible path)::
 
     data/seq=<n>/attempt=<id>/[<partition>=<v>/]part-*.parquet
-    manifest/seq=<n>/attempt=<id>/part-0.parquet   rows (part, path)
+    manifest/seq=<n>/attempt=<id>/part-0.parquet   rows (part, path, tag)
 
 Nothing is ever deleted: superseded versions stay until an operator's
 retention job removes them.  The manifest holds one row per partition of
-the table (a few hundred at most), or a few where a partition has several
-directories, so it is read on the driver.
+the table (a few hundred at most), so it is read on the driver.  Its tag
+says what the version was made from.
 """
 
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 WHOLE = "*"
 
 
-class ConcurrentCommit(RuntimeError):
-    """Another writer has published a version since this one began."""
-
-
 def _attempt() -> str:
     return "a" + uuid.uuid4().hex
 
@@ -123,22 +120,14 @@ def commit(
     df: DataFrame,
     partition_col: str | None = None,
     carried: dict[str, str] | None = None,
-    written: dict[str, str] | None = None,
-    exclusive: bool = False,
+    touched: Iterable[str] | None = None,
+    tag: str = "",
 ) -> dict[str, str]:
-    """Write ``df`` as commit ``seq`` and publish its manifest.
+    """Write ``df`` as commit ``seq`` and publish its manifest, which is returned.
 
     Without ``partition_col`` the commit replaces the whole table.  With it,
-    ``df`` holds the new content of the partitions it touches; the entries in
-    ``carried`` keep their previous directories.  ``written`` names the
-    manifest entry of each touched partition, when that isn't the partition's
-    own value.  Returns the new manifest.
-
-    With ``exclusive`` the commit fails with :class:`ConcurrentCommit` if a
-    version ``seq`` or later was published while the data were written.  The
-    check comes right before the manifest, so only writers that publish within
-    the same moment could miss each other.  A stream leaves it out: it has one
-    writer, which may publish a batch again after a restart.
+    ``df`` holds the new content of the partitions ``touched`` (by default those
+    that it has rows of); the entries in ``carried`` keep their directories.
     """
     base = root.rstrip("/")
     attempt = _attempt()
@@ -148,44 +137,30 @@ def commit(
         entries = {WHOLE: data_dir}
     else:
         df.write.partitionBy(partition_col).parquet(data_dir)
-        entries = dict(carried or {})
-        if written is None:
-            entries.update(_written_partitions(spark, data_dir, partition_col, df.schema))
-        else:
-            entries.update({name: f"{data_dir}/{partition_col}={v}" for v, name in written.items()})
-    if exclusive and next_seq(spark, root) > seq:
-        raise ConcurrentCommit(f"{root}: another writer has published a version since this one began")
-    rows = sorted(entries.items())
-    manifest = spark.createDataFrame(rows, "part string, path string").coalesce(1)
+        if touched is None:
+            written = spark.read.schema(df.schema).parquet(data_dir)
+            touched = [str(row[0]) for row in written.select(partition_col).distinct().collect()]
+        entries = dict(carried or {}) | {value: f"{data_dir}/{partition_col}={value}" for value in touched}
+    rows = [(part, path, tag) for part, path in sorted(entries.items())]
+    manifest = spark.createDataFrame(rows, "part string, path string, tag string").coalesce(1)
     manifest.write.parquet(f"{base}/manifest/seq={seq}/attempt={attempt}")
     return entries
 
 
-def _written_partitions(
-    spark: SparkSession, data_dir: str, partition_col: str, schema: StructType
-) -> dict[str, str]:
-    """Partition value to folder, from the file listing of a finished write (no job runs).
-
-    The declared schema lets an empty write (no partition folders) list as
-    no partitions instead of failing schema inference.
-    """
-    prefix = f"{partition_col}="
-    found: dict[str, str] = {}
-    for path in spark.read.schema(schema).parquet(data_dir).inputFiles():
-        for segment in path.split("/"):
-            if segment.startswith(prefix):
-                found[unquote(segment[len(prefix):])] = f"{data_dir}/{segment}"
-    return found
-
-
 def next_seq(spark: SparkSession, root: str) -> int:
     seq = latest_seq(spark, root)
     return 0 if seq is None else seq + 1
 
 
-def replace_table(spark: SparkSession, root: str, df: DataFrame) -> dict[str, str]:
+def latest_tag(spark: SparkSession, root: str) -> str | None:
+    """The tag of the newest commit."""
+    manifests = _manifests(spark, root)
+    return None if manifests is None else manifests.agg(F.max_by("tag", "seq")).first()[0]
+
+
+def replace_table(spark: SparkSession, root: str, df: DataFrame, tag: str = "") -> dict[str, str]:
     """Publish ``df`` as the new whole content of the table; returns the new manifest."""
-    return commit(spark, root, next_seq(spark, root), df, exclusive=True)
+    return commit(spark, root, next_seq(spark, root), df, tag=tag)
 
 
 def replace_and_read(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:

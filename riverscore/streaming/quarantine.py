@@ -12,8 +12,8 @@ follows the months it touches, not the length of the history.
 
 Both tables commit batch ``n`` as version ``n`` starting from the newest
 version before ``n``, so a batch re-run after a restart commits the same content.
-A change to the site list or determinand lookup is not a delivery: rebuild
-the table with the batch job (:func:`riverscore.plans.jobs.quarantine_readings`).
+A change to the site list or determinand lookup is not a delivery: the table
+has to start anew then, as :func:`riverscore.plans.jobs.stream_quarantine` does.
 """
 
 from __future__ import annotations

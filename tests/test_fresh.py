@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverscore import __version__
@@ -15,6 +17,8 @@ from riverscore.sources import versioned
 from riverscore.sources.inputs import input_files
 from riverscore.sources.workspace import job_root
 
+from test_index_cases import assert_same_rows
+
 
 @pytest.fixture()
 def tables(spark, data_root, scratch) -> str:
@@ -36,11 +40,16 @@ def test_reports_follow_new_observations_and_exclusions(spark, data_root, tables
         return jobs.report_index_trend(spark, tables).agg(F.max("year_end")).first()[0]
 
     assert last_year() == 2019
-    root = jobs._snapshots(spark, tables)
+    index = f"{job_root(spark, tables, 'snapshots')}/index_long"
+
+    def published() -> int:
+        """The last year that a reader sees who knows only where the index lies."""
+        return versioned.read_current(spark, index, jobs.schemas.INDEX_LONG).agg(F.max("year_end")).first()[0]
+
     jobs.index_long(spark, tables)
-    assert versioned.latest_seq(spark, f"{root}/index_long") == 0
+    assert versioned.latest_seq(spark, index) == 0 and published() == 2019
     add_later_deliveries(spark, data_root, tables)
-    assert last_year() == 2025
+    assert last_year() == published() == 2025
     before = sorted(map(str, jobs.report_index_facets(spark, tables, 2022).collect()))
     ids = spark.read.parquet(f"{tables}/observations.parquet").select("sample_id").where("sample_id IS NOT NULL").distinct()
     excluded = ids.select("sample_id", F.lit("test").alias("reason"), F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("flagged_at"))
@@ -65,6 +74,30 @@ def test_current_readings_and_stream_read_only_new_files(spark, data_root, table
     assert versioned.latest_seq(spark, f"{streamed.root}/table") == 1
 
 
+def test_streams_start_anew_when_a_lookup_gains_a_file(spark, data_root, tables):
+    def as_folder(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        rows.write.parquet(f"{tables}/copy-{name}")
+        os.remove(f"{tables}/{name}.parquet")
+        spark.read.parquet(f"{tables}/copy-{name}").write.parquet(f"{tables}/{name}.parquet")
+        return rows
+
+    as_folder("sample_exclusions"), as_folder("monitoring_sites")
+    before = sorted(map(str, jobs.stream_incremental_rescore(spark, tables).collect()))
+    held = jobs.stream_quarantine(spark, tables).where("reason = 'site_not_listed'").select("site").distinct().collect()
+    ids = spark.read.parquet(f"{tables}/observations.parquet").where("sample_id IS NOT NULL AND year(time) > 2010")
+    ids.select("sample_id", F.lit("test").alias("reason"), F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("flagged_at")).distinct().write.mode(
+        "append"
+    ).parquet(f"{tables}/sample_exclusions.parquet")
+    rescored = jobs.stream_incremental_rescore(spark, tables)
+    assert sorted(map(str, rescored.collect())) != before
+    assert_same_rows(rescored.collect(), jobs.index_long(spark, tables).collect())
+    new = spark.createDataFrame([(held[0]["site"], "New", "North", None, None)], jobs.schemas.MONITORING_SITES)
+    new.write.mode("append").parquet(f"{tables}/monitoring_sites.parquet")
+    streamed = sorted(map(str, jobs.stream_quarantine(spark, tables).collect()))
+    assert streamed == sorted(map(str, jobs.quarantine_readings(spark, tables).collect()))
+
+
 def test_files_of_a_stopped_run_are_read_again(spark, data_root, tables, monkeypatch):
     jobs.current_readings(spark, tables)
     add_later_deliveries(spark, data_root, tables)

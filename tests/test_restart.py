@@ -26,10 +26,10 @@ def test_nightly_run_stopped_between_snapshots(spark, data_root, scratch, monkey
     first = nightly.wqi_nightly_run(spark, data_dir, scratch).collect()
     real = snapshots.write_snapshot
 
-    def stop_on_index(spark_, root, name, df):
+    def stop_on_index(spark_, root, name, df, tag):
         if name == snapshots.INDEX_SNAPSHOT:
             raise Stop("stopped before the index snapshot")
-        return real(spark_, root, name, df)
+        return real(spark_, root, name, df, tag)
 
     monkeypatch.setattr(nightly, "write_snapshot", stop_on_index)
     with pytest.raises(Stop):
@@ -73,12 +73,12 @@ def test_upsert_stream_stopped_mid_batch_resumes(spark, data_root, scratch, monk
     real = versioned.commit
     calls = {"n": 0}
 
-    def stop_after_data(spark_, root, seq, df, partition_col=None, carried=None, **kwargs):
+    def stop_after_data(spark_, root, seq, df, partition_col=None, carried=None, *args, **kwargs):
         calls["n"] += 1
         if seq == 2 and calls["n"] < 10:
             df.write.partitionBy(partition_col).parquet(f"{root}/data/seq={seq}/attempt=astopped")
             raise Stop("stopped after writing data, before the manifest")
-        return real(spark_, root, seq, df, partition_col, carried, **kwargs)
+        return real(spark_, root, seq, df, partition_col, carried, *args, **kwargs)
 
     monkeypatch.setattr(upsert.versioned, "commit", stop_after_data)
     with pytest.raises(Exception, match="stopped after writing data"):
@@ -126,11 +126,11 @@ def test_quarantine_stream_follows_redeliveries(spark, data_root, scratch, monke
     real = versioned.commit
     calls = {"n": 0}
 
-    def stop_once(spark_, root, seq, df, partition_col=None, carried=None, **kwargs):
+    def stop_once(spark_, root, seq, df, partition_col=None, carried=None, *args, **kwargs):
         if root.endswith("/quarantine") and seq == 2 and calls["n"] == 0:
             calls["n"] += 1
             raise Stop("stopped between the readings and the quarantine commit")
-        return real(spark_, root, seq, df, partition_col, carried, **kwargs)
+        return real(spark_, root, seq, df, partition_col, carried, *args, **kwargs)
 
     monkeypatch.setattr(quarantine.versioned, "commit", stop_once)
     with pytest.raises(Exception, match="stopped between"):
@@ -142,3 +142,48 @@ def test_quarantine_stream_follows_redeliveries(spark, data_root, scratch, monke
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     reasons = {r["reason"] for r in got.collect()}
     assert "value_unparsed" in reasons
+
+
+def test_alerts_and_warnings_are_the_same_in_any_order_of_files(spark, data_root, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from riverscore.operators.warnings import guideline_warnings, outcomes_by_time
+    from riverscore.streaming import overdue, warnings
+
+    folder = f"{data_root}/sf0.001"
+    log = read_table(spark, folder, "observations")
+    data_dir = f"{scratch}/data"
+    for name in ("monitoring_sites", "determinands", "seasonal_limits", "sample_exclusions"):
+        read_table(spark, folder, name).write.parquet(f"{data_dir}/{name}.parquet")
+    # The newest deliveries come first.
+    part = F.pmod(F.year("received_at"), F.lit(3))
+    for number in (2, 0, 1):
+        log.where(part == number).coalesce(1).write.mode("append").parquet(f"{data_dir}/observations.parquet")
+    real, stopped = versioned.commit, []
+
+    def stop_once(spark_, root, seq, *args, **kwargs):
+        if root.endswith(("/alerts", "/warnings")) and seq == 1 and root not in stopped:
+            stopped.append(root)
+            raise Stop("stopped before the last table of a batch")
+        return real(spark_, root, seq, *args, **kwargs)
+
+    monkeypatch.setattr(versioned, "commit", stop_once)
+    sites = read_table(spark, data_dir, "monitoring_sites")
+    due = overdue.overdue_sites(overdue.sampling_rhythm(overdue.sampling_days(log, sites)), sites)
+    spells = guideline_warnings(outcomes_by_time(build(load_inputs(spark, data_dir)).tests))
+    for run, expected in ((overdue.run_overdue_stream, due), (warnings.run_warnings_stream, spells)):
+        target = f"{scratch}/{run.__name__}"
+        with pytest.raises(Exception, match="stopped before"):
+            run(spark, data_dir, target, max_files_per_trigger=1)
+        assert_same_rows(run(spark, data_dir, target, max_files_per_trigger=1).collect(), expected.collect())
+
+
+def test_readings_as_they_were_known(spark, data_root):
+    from riverscore.plans import jobs
+
+    folder = f"{data_root}/sf0.001"
+    log = read_table(spark, folder, "observations")
+    for moment in (dt.datetime(2012, 5, 1), dt.datetime(2019, 1, 1), dt.datetime(2030, 1, 1)):
+        known = log.where(log.received_at <= moment)
+        found = jobs.readings_valid_at(spark, folder, moment)
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, current_readings(known).collect()), key=repr)

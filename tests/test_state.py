@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from riverscore.operators.deliveries import current_readings
@@ -12,7 +11,6 @@ from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources import versioned
 from riverscore.sources.snapshots import read_snapshot, write_snapshot
 from riverscore.sources.tables import read_table
-from riverscore.streaming import upsert
 from riverscore.streaming.rescore import rescore_batch, run_rescore_stream
 from riverscore.streaming.upsert import read_current_readings, run_upsert_stream, upsert_batch
 
@@ -141,32 +139,14 @@ def test_a_late_delivery_rewrites_one_bucket_of_sites(spark, data_root, scratch)
     listed = read_table(spark, data_dir, "monitoring_sites").select("site")
     scored = log.where((F.col("project") == "SW SoE") & (F.col("measurement") == name))
     row = scored.join(listed, "site", "left_semi").orderBy("time", "site").first()
+    when = f"{row['time']:%Y-%m}"
     same = (F.col("site") == row["site"]) & (F.col("time") == F.lit(row["time"]).cast("timestamp_ntz"))
     late = log.where(same & (F.col("measurement") == name)).limit(1).withColumn("raw_value", F.lit("9.9"))
     late = late.withColumn("received_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
     rescore_batch(spark, data_dir, scratch, late, 1)
-    # The delivery is the only row that the readings table takes.
-    assert spark.read.parquet(f"{scratch}/readings/data/seq=1").count() == 1
+    # Of the readings, only the month of the delivery is written again.
+    months = spark.read.parquet(f"{scratch}/readings/data/seq=1").select("month").distinct().collect()
+    assert [row["month"] for row in months] == [when]
     for name, entries in before.items():
         after = versioned.manifest_entries(spark, f"{scratch}/{name}")
         assert sum(after[bucket] != path for bucket, path in entries.items()) == 1 and set(after) == set(entries)
-
-
-def test_many_small_batches_are_merged_in_storage(spark, data_root, scratch, monkeypatch):
-    log = read_table(spark, f"{data_root}/sf0.001", "observations").where("time < '2009-01-01'").cache()
-    monkeypatch.setattr(upsert, "MOST_ADDITIONS", 2)
-    part = F.pmod(F.hash("site", "received_at"), F.lit(4))
-    for seq in range(4):
-        upsert_batch(spark, scratch, log.where(part == seq), seq)
-        assert rows(read_current_readings(spark, scratch)) == rows(current_readings(log.where(part <= seq)))
-        additions = {name.partition("+")[2] for name in versioned.manifest_entries(spark, scratch)} - {""}
-        assert len(additions) == [1, 2, 0, 1][seq]
-
-
-def test_the_second_of_two_writers_is_refused(spark, scratch):
-    one = spark.createDataFrame([(1,)], "k int")
-    for seq in range(2):
-        versioned.commit(spark, scratch, seq, one, exclusive=True)
-        with pytest.raises(versioned.ConcurrentCommit):
-            versioned.commit(spark, scratch, seq, one.withColumn("k", F.lit(2)), exclusive=True)
-    assert rows(versioned.read_current(spark, scratch, one.schema)) == [(1,)]
