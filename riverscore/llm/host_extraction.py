@@ -2,7 +2,7 @@
 
 Every page scores its containers by the running text they hold. A container is
 known by its path of tags and classes, with digits taken out, so that pages of
-one template share it. The scores are summed per host and path. The path that wins is
+one template share it; the path is kept as a hash. The scores are summed per host and path. The path that wins is
 widened to the container that most of the host's pages need to keep headings and
 text beside it, and each page is read again from there. A page without that path
 is read from its own best container.
@@ -12,20 +12,24 @@ from __future__ import annotations
 
 import html
 import re
+import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riverscore.llm.batches import text_slices
+from riverscore.sources.workspace import shared_dir
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
-    r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL,
-)
+_OTHER_MARKUP = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
+_NAME = r"<(/?)([A-Za-z][^\s/>]*)"
+_TAG = re.compile(_OTHER_MARKUP + _NAME + r"""(?:((?:[^>"']++|"[^"]*"|'[^']*')*+)>|([^>]*)>)""", re.DOTALL)
+#: From a quote on that is never closed, quotes mean nothing.
+_UNQUOTED_TAG = re.compile(_OTHER_MARKUP + _NAME + r"()([^>]*)>", re.DOTALL)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?=[\s/]|\Z)|\shidden\s*=\s*[\"']?(?!false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,8 +45,11 @@ _OUTSIDE_MARKS = set(
     "popup promo promoted promotion related reply replies respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
-#: Those of them that also count on an element named for the main text.
+#: Those of them that always count, even on an element named for the main text.
 _OTHER_ARTICLES = {"ad", "advert", "comment", "comments", "related", "replies", "reply", "sponsored"}
+#: The others count on a part with at most this share of the page's running text.
+MOST_OUTSIDE = 0.5
+_HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that can hold the main text, and so take part in the vote.
 _CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 #: Elements named for the main text count for more.
@@ -64,17 +71,33 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
-@dataclass
+@dataclass(slots=True)
 class _Container:
+    #: Depth and hash of the path, so that outer ones sort first.
     path: str
+    tag: str
     begin: int
     end: int = -1
     score: float = 0.0
     around: _Container | None = None
 
 
-def _element(path: str) -> str:
-    return path.rpartition(">")[2].partition(".")[0]
+class _Tags:
+    """The tags of a page, found in one pass forward however broken they are."""
+
+    def __init__(self, source: str):
+        self.source, self.end, self.pattern = source, source.rfind(">") + 1, _TAG
+
+    def after(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """Start and end of the next tag, its slash, name and attributes; other markup has no name."""
+        if not (match := self.pattern.search(self.source, at, self.end)):
+            return None
+        if match[4] is not None:
+            self.pattern = _UNQUOTED_TAG
+        end = match.end()
+        if end == self.end and match[0].startswith(("<!--", "<![")) and not match[0].endswith(("-->", "]]>")):
+            end = len(self.source)
+        return match.start(), end, match[1] or "", (match[2] or "").lower(), match[3] or match[4] or ""
 
 
 @dataclass
@@ -97,7 +120,7 @@ class _Page:
         found: dict[str, str] = {}
         for c in self.containers:
             outer = c.around.path if c.around else None
-            if outer is None or _element(c.path) in _WEIGHTS:
+            if outer is None or c.tag in _WEIGHTS:
                 found[c.path] = c.path
             elif held[outer] > held[c.path] or found[outer] != outer:
                 found[c.path] = found[outer]
@@ -108,7 +131,7 @@ class _Page:
     def text(self, path: str | None) -> str:
         """Text of the containers at ``path``, or of the best one if there is none."""
         found = [c for c in self.containers if c.path == path]
-        if not any(block for c in found for block in self.blocks[c.begin : c.end]):
+        if not any(any(self.blocks[c.begin : c.end]) for c in found):
             best = max(self.containers, key=lambda c: c.score)
             wide = self.widened()[best.path]
             found = [best] if wide == best.path else [c for c in self.containers if c.path == wide]
@@ -116,7 +139,7 @@ class _Page:
         for container in found:  # a container inside one already taken adds nothing
             parts += self.blocks[max(at, container.begin) : container.end]
             at = max(at, container.end)
-        return " ".join(parts)
+        return " ".join(filter(None, parts))
 
 
 def _raw_end(source: str, tag: str, at: int) -> int:
@@ -124,114 +147,162 @@ def _raw_end(source: str, tag: str, at: int) -> int:
     return end.end() if end else len(source)
 
 
-def _wraps_text(source: str, at: int) -> bool:
+def _wraps_text(tags: _Tags, at: int) -> bool:
     """Whether the form whose content begins at ``at`` stands around parts of the page."""
     size, controls, label = 0, 0, ""
-    while match := _TAG.search(source, at):
+    while found := tags.after(at):
+        start, end, closing, tag, marks = found
         if not label:
-            size += len(" ".join(source[at : match.start()].split()))
-        at, tag = match.end(), (match[2] or "").lower()
+            size += len(" ".join(tags.source[at:start].split()))
+        at = end
         if tag == "form":
             break
-        if match[1]:
+        if closing:
             label = "" if tag == label else label
             continue
         if tag in ("article", "main", "nav", "h1"):
             return True
-        controls += tag in _CONTROLS and not _HIDDEN_INPUT.search(match[3])
+        controls += tag in _CONTROLS and not _HIDDEN_INPUT.search(marks)
         if tag in _RAW:
-            at = _raw_end(source, tag, at)
+            at = _raw_end(tags.source, tag, at)
         elif tag in _LABELS:
             label = tag
     return size >= LEAST_BESIDE_CONTROL * (controls + 1)
 
 
+@dataclass(slots=True)
+class _Open:
+    """An element that isn't closed yet."""
+
+    tag: str
+    container: _Container
+    #: Whether its content can't be main text.
+    shut: bool = False
+    #: Number of the nearest part whose class says that it is no main text, 0 for none.
+    mark: int = 0
+    #: Whether its class says so inside a line of text.
+    inline: bool = False
+
+
+@dataclass(slots=True)
+class _Block:
+    text: str
+    worth: int
+    heading: bool
+    container: _Container
+    mark: int
+
+
+def _judged(page: _Page, blocks: list[_Block], marks: list[int]) -> None:
+    """Leave out marked parts that hold little running text; score containers by the rest.
+
+    ``marks`` names the marked part around each marked part.
+    """
+    held = [0] * len(marks)
+    for block in blocks:
+        held[block.mark] += block.worth if len(block.text) >= LEAST_BESIDE else 0
+    for mark in range(len(marks) - 1, 0, -1):
+        held[marks[mark]] += held[mark]
+    kept = [True] * len(marks)
+    for mark in range(1, len(marks)):
+        kept[mark] = kept[marks[mark]] and held[mark] > MOST_OUTSIDE * held[0]
+    for place, block in enumerate(blocks):
+        page.blocks.append(block.text if kept[block.mark] else "")
+        if not kept[block.mark]:
+            continue
+        if block.worth > 0 and (block.heading or len(block.text) >= LEAST_BESIDE):
+            page.telling.append(place)
+        # Long blocks that aren't links speak for their container, and less for those around it.
+        worth, container = float(block.worth), block.container
+        while worth >= 1 and container:
+            container.score += worth
+            worth, container = worth / 2, container.around
+
+
 def read_page(source: str) -> _Page:
     """Split a page into blocks, leaving out what can't be main text."""
-    page = _Page()
-    root = _Container("", 0)
+    page, tags = _Page(), _Tags(source)
+    root = _Container("", "", 0)
     page.containers.append(root)
-    # Open elements: tag, container or None, and whether it shuts out its content.
-    stack: list[tuple[str, _Container, bool]] = [("", root, False)]
+    stack, names = [_Open("", root)], Counter()
+    blocks: list[_Block] = []
+    marks = [0]
     piece: list[str] = []
-    linked, links, at = 0, 0, 0
+    linked = links = at = 0
+    # Whether the block has text that no inline mark speaks against.
+    plain_text = False
 
     def close_block(heading: bool = False) -> None:
-        nonlocal linked
-        if piece:
-            if text := " ".join(html.unescape("".join(piece)).split()):
-                container = stack[-1][1]
-                if len(text) > 2 * linked and (heading or len(text) >= LEAST_BESIDE):
-                    page.telling.append(len(page.blocks))
-                page.blocks.append(text)
-                # Long blocks that aren't links speak for their container, and less for those around it.
-                worth, depth = max(0, len(text) - 2 * linked), 0
-                while worth >= 1 and depth < len(stack):
-                    container = stack[-1 - depth][1]
-                    if depth == 0 or container is not stack[-depth][1]:
-                        container.score += worth
-                        worth *= 0.5
-                    depth += 1
-            piece.clear()
-        linked = 0
+        nonlocal linked, plain_text
+        if piece and plain_text and (text := " ".join(html.unescape("".join(piece)).split())):
+            blocks.append(_Block(text, max(0, len(text) - 2 * linked), heading, stack[-1].container, stack[-1].mark))
+        piece.clear()
+        linked, plain_text = 0, False
 
     length = len(source)
     while at < length:
-        match = _TAG.search(source, at)
-        if not stack[-1][2]:
-            text = source[at : match.start() if match else length]
-            if text:
-                piece.append(text)
-                linked += len(text) if links else 0
-        if not match:
+        found = tags.after(at)
+        inner = stack[-1]
+        if not inner.shut and (text := source[at : found[0] if found else length]):
+            piece.append(text)
+            linked += len(text) if links else 0
+            plain_text = plain_text or not inner.inline and not text.isspace()
+        if not found:
             break
-        at = match.end()
-        tag = match[2].lower() if match[2] else ""
+        _, at, closing, tag, attributes = found
         if not tag:
             continue
         if tag not in _INLINE:
-            close_block(heading=bool(match[1]) and tag in ("h1", "h2"))
-        if match[1]:
+            close_block(heading=bool(closing) and tag in ("h1", "h2"))
+        if closing:
             if tag == "a":
                 links = max(0, links - 1)
-            for place in range(len(stack) - 1, 0, -1):
-                if stack[place][0] == tag:
-                    for _, container, _ in stack[place:]:
-                        if container is not stack[place - 1][1]:
-                            container.end = len(page.blocks)
-                    del stack[place:]
+            while names[tag]:
+                last = stack.pop()
+                names[last.tag] -= 1
+                if last.container is not stack[-1].container:
+                    last.container.end = len(blocks)
+                if last.tag == tag:
                     break
             continue
         if tag == "a":
             links += 1
-        if tag in _VOID or match[3].endswith("/") and tag in _RAW:
+        if tag in _VOID or attributes.endswith("/") and tag in _RAW:
             continue
         if tag in _RAW:
             at = _raw_end(source, tag, at)
             continue
-        marks = [a or b or c for a, b, c in _MARKS.findall(match[3])]
-        words = {word.lower() for word in _WORDS.findall(" ".join(marks))}
-        telling = set() if tag == "body" else _OTHER_ARTICLES if tag in _WEIGHTS else _OUTSIDE_MARKS
-        hidden = tag != "body" and match[3] and _HIDDEN.search(match[3])
-        plain = tag == "form" and not stack[-1][2] and _wraps_text(source, at)
-        if plain:
-            telling = telling - {"form"}
-        shut = stack[-1][2] or tag in _OUTSIDE and not plain or bool(words & telling) or bool(hidden)
-        if plain and not shut:
+        inner = stack[-1]
+        classes = [a or b or c for a, b, c in _MARKS.findall(attributes)]
+        words = {word.lower() for word in _WORDS.findall(" ".join(classes))}
+        wraps = tag == "form" and not inner.shut and _wraps_text(tags, at)
+        telling = set() if tag == "body" or tag in _HEADLINES else _OTHER_ARTICLES if tag in _WEIGHTS else _OUTSIDE_MARKS
+        marked = bool(words & (telling - {"form"} if wraps else telling))
+        inline = marked and tag in _INLINE
+        hidden = tag != "body" and attributes and _HIDDEN.search(attributes)
+        shut = inner.shut or tag in _OUTSIDE and not wraps or bool(hidden) or marked and not inline and bool(words & _OTHER_ARTICLES)
+        if wraps and not shut and not marked:
             continue
-        around = stack[-1][1]
+        opened = _Open(tag, inner.container, shut, inner.mark, inner.inline or inline)
+        if marked and not inline and not shut:
+            marks.append(inner.mark)
+            opened.mark = len(marks) - 1
         if tag in _CONTAINERS and not shut:
-            name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for mark in marks for x in mark.lower().split()})])
-            around = _Container(f"{around.path}>{name}", len(page.blocks), around=around)
-            page.containers.append(around)
+            name = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for c in classes for x in c.lower().split()})])
+            depth = int(inner.container.path[:8] or 0) + 1
+            path = f"{depth:08}{xxhash.xxh3_64_hexdigest(f'{inner.container.path}>{name}')}"
+            opened.container = _Container(path, tag, len(blocks), around=inner.container)
+            page.containers.append(opened.container)
         elif not shut and tag not in ("ul", "ol", "table", "blockquote", "figure", "html") and not words:
             continue  # paragraphs and inline elements are often left open and matter to no one
-        stack.append((tag, around, shut))
+        stack.append(opened)
+        names[tag] += 1
     close_block()
+    _judged(page, blocks, marks)
     for container in page.containers:
         if container.end < 0:
-            container.end = len(page.blocks)
-        container.score *= _WEIGHTS.get(_element(container.path), 1.0)
+            container.end = len(blocks)
+        container.score *= _WEIGHTS.get(container.tag, 1.0)
     return page
 
 
@@ -242,7 +313,7 @@ def _host(url: Column) -> Column:
 def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """Vote on the path of the main text: one row with ``host`` and ``path`` per host.
 
-    Ties go to the path that comes first in alphabetical order.
+    Ties go to the outermost path.
     """
 
     kinds = pa.schema([("host", pa.string()), ("path", pa.string()), ("wide", pa.string()), ("score", pa.float64()), ("pages", pa.int64())])
@@ -267,8 +338,8 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
     rows = pages.select(_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{source}`").cast("string").alias("html"))
     voted = rows.mapInArrow(votes, "host string, path string, wide string, score double, pages long")
     scored = voted.groupBy("host", "path", "wide").agg(F.sum("score").alias("score"), F.sum("pages").alias("pages"))
-    # Of two equally common widths, the wider one loses nothing.
-    widest = F.max_by("wide", F.struct("pages", -F.length("wide"))).alias("wide")
+    # Of two equally common widths, the wider one loses nothing. Its path sorts first.
+    widest = F.min_by("wide", F.struct(-F.col("pages"), "wide")).alias("wide")
     scored = scored.groupBy("host", "path").agg(F.sum("score").alias("score"), widest)
     return scored.groupBy("host").agg(F.min_by("wide", F.struct(-F.round("score", 6), "path")).alias("path"))
 
@@ -282,7 +353,11 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     rows = pages.select(
         F.col(f"`{key}`"), F.col(f"`{url}`"), F.col(f"`{source}`").cast("string").alias("html"), _host(F.col(f"`{url}`")).alias("host")
     )
-    chosen = rows.join(host_paths(pages, url, source), "host", "left").select(key, url, "html", "path")
+    # Once written, the paths have a known size: Spark broadcasts them if they are few, and leaves the pages in place.
+    written = f"{shared_dir(pages.sparkSession)}/riverscore/host-paths-{uuid.uuid4().hex}"
+    host_paths(pages, url, source).write.parquet(written)
+    paths = pages.sparkSession.read.parquet(written)
+    chosen = rows.join(paths, "host", "left").select(key, url, "html", "path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):

@@ -3,20 +3,22 @@
 The text itself is the first layer. Each layer is scanned; every part of it
 that decodes (percent escapes, Unicode escapes and character references,
 base64, compressed bytes) becomes a further layer, unless the same part gave
-the same layer before. Each layer knows which part of the text every character came
+the same layer before. Each layer knows which part of the text its stretches came
 from, so that what is found inside is reported as a span of the text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import codecs
 import html
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from io import StringIO
 from itertools import chain
 from urllib.parse import unquote_to_bytes
 
@@ -37,7 +39,12 @@ _SCANS = [(place, re.compile(pattern, re.ASCII), group, least) for place, (_, pa
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+")
 _UNICODE_ONE = re.compile(r"\\[ux]([0-9A-Fa-f]+)|(&#\w+;)")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+LEAST_BASE64 = 16
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_BASE64)
+#: How gzip and zlib data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+_BYTE_ESCAPE = re.compile(rb"\\(?:x([0-9A-Fa-f]{2})|(.))", re.DOTALL)
+_NAMED_BYTES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"0": b"\0"}
 #: Base64 that goes on over whole lines; a line that announces it, as in PEM, isn't part of it.
 _WRAPPED = re.compile(
     r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?<!-----)(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}(?:[ \t\r]*(?:\n|\Z)|[\"'<)])))+={0,2}"
@@ -52,20 +59,47 @@ _BREAK = re.compile(r".*(?:[^A-Za-z0-9+/_.=%\\&#;:'\"\s-]|\n(?=[ \t]*[A-Za-z0-9+
 PLACEHOLDER = "[secret]"
 
 
-@dataclass(frozen=True)
-class _Layer:
-    """Decoded text; character i came from ``starts[i]`` to ``ends[i]`` of the original text.
+class _Origins:
+    """Where a layer's characters came from, by stretches.
 
-    Where all of it came from one encoded part, ``part`` is that part's span instead.
+    A stretch was either taken over as it stood, character by character, or
+    decoded from one part of the text.
     """
 
+    def __init__(self) -> None:
+        # First place in the layer; start in the text; end in the text, -1 if taken over.
+        self.places, self.starts, self.ends = array("q"), array("q"), array("q")
+
+    def add(self, place: int, start: int, end: int = -1) -> None:
+        self.places.append(place)
+        self.starts.append(start)
+        self.ends.append(end)
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        one, two = (bisect_right(self.places, place) - 1 for place in (start, end - 1))
+        first = self.starts[one] + (start - self.places[one] if self.ends[one] < 0 else 0)
+        return first, self.ends[two] if self.ends[two] >= 0 else self.starts[two] + end - self.places[two]
+
+    def take(self, place: int, other: _Origins, start: int, end: int) -> None:
+        """Add what ``other`` has from ``start`` to ``end``, at ``place``."""
+        at = bisect_right(other.places, start) - 1
+        while start < end:
+            after = other.places[at + 1] if at + 1 < len(other.places) else end
+            whole = other.ends[at] >= 0
+            self.add(place, other.starts[at] + (0 if whole else start - other.places[at]), other.ends[at])
+            place, start, at = place + min(after, end) - start, min(after, end), at + 1
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """Decoded text with its origins, or the span of the one encoded part that it all came from."""
+
     text: str
-    starts: Sequence[int] = ()
-    ends: Sequence[int] = ()
+    origins: _Origins | None = None
     part: tuple[int, int] | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.part or (self.starts[start], self.ends[end - 1])
+        return self.part or self.origins.span(start, end)
 
 
 def _is_packed(raw: bytes) -> bool:
@@ -136,21 +170,41 @@ def _pieces(content: Iterator[bytes], coding: str) -> Iterator[str]:
     yield "".join(held)
 
 
-def _base64_texts(found: str) -> Iterator[str]:
-    """What ``found`` holds as text, whatever else is in it."""
-    body = found.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:  # the last character holds no whole byte
-        body = body[:-1]
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return
+def _texts(raw: bytes) -> Iterator[str]:
+    """What ``raw`` holds as text, packed or not, whatever else is in it."""
     # Only UTF-16 writes plain letters with zero bytes.
     wide = any(b"\0" in chunk for chunk in _unpacked(iter([raw])))
     for coding in ("utf-8", "utf-16-le", "utf-16-be") if wide else ("utf-8",):
         yield from _pieces(_unpacked(iter([raw])), coding)
 
 
+def _base64_texts(found: str) -> Iterator[str]:
+    """What ``found`` holds as text.
+
+    A path or a name may stand right before the encoded part and look like it, so
+    each of the four places is tried where a group of characters can begin.
+    """
+    body = found.rstrip("=").replace("-", "+").replace("_", "/")
+    for first in range(4):
+        part = body[first:]
+        if len(part) % 4 == 1:  # the last character holds no whole byte
+            part = part[:-1]
+        if len(part) < LEAST_BASE64:
+            return
+        raw = base64.b64decode(part + "=" * (-len(part) % 4))
+        yield from _texts(raw)
+        for packed in _PACKED.finditer(raw, 1):
+            if _unpacks(raw, packed.start()):
+                yield from _texts(raw[packed.start() :])
+
+
+def _unpacks(raw: bytes, start: int) -> bool:
+    try:
+        return bool(zlib.decompressobj(wbits=zlib.MAX_WBITS | 32).decompress(raw[start : start + 1024], 64))
+    except zlib.error:
+        return False
+
+
 def _unicode_text(found: str) -> str | None:
     def one(match: re.Match) -> str:
         return chr(int(match[1], 16)) if match[1] else html.unescape(match[2])
@@ -163,23 +217,50 @@ def _percent_text(found: str) -> str | None:
     return unquote_to_bytes(found).decode("utf-8", "replace")
 
 
+def _escaped_bytes(found: str) -> bytes:
+    """The bytes that a program writes as ``found``: plain characters, and escapes for the rest."""
+    return _BYTE_ESCAPE.sub(lambda m: bytes([int(m[1], 16)]) if m[1] else _NAMED_BYTES.get(m[2], m[2]), found.encode("latin-1"))
+
+
+def _program_string(quote: str) -> re.Pattern:
+    """Packed bytes as a program shows them, up to the quote that they began with."""
+    before, printable = (f"(?<={quote})", f"[^{quote}") if quote else ("(?<!['\"])", "[^'\"\x20")
+    begin = r"(?:\\x1[fF]\\x8[bB]|(?:x|\\x78)(?:\\x01|\^|\\x5[eE]|\\x9[cC]|\\x[dD][aA]))"
+    return re.compile(before + begin + r"(?:\\x[0-9A-Fa-f]{2}|\\[0nrt\\'\"]|" + printable + r"\\\x00-\x1F\x7F-\U0010FFFF])+")
+
+
+#: Packed bytes written with percent escapes or as a program's string, which leave printable bytes as they are.
+_PACKED_ESCAPES = (
+    (
+        re.compile(
+            r"(?:%1[fF]%8[bB]|(?:x|%78)(?:%01|%5[eE]|\^|%9[cC]|%[dD][aA]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'()/-])+"
+        ),
+        unquote_to_bytes,
+    ),
+    *((_program_string(quote), _escaped_bytes) for quote in ("'", '"', "")),
+)
+
+
 def _rewritten(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     """``layer`` with each escape replaced by what it stands for."""
     if layer.part:
         text = pattern.sub(lambda match: decode(match[0]) or match[0], layer.text)
         return _Layer(text, part=layer.part) if text != layer.text else None
-    parts, starts, ends, at = [], [], [], 0
+    made, origins, size, at = StringIO(newline=""), _Origins(), 0, 0
     for match in pattern.finditer(layer.text):
         if not (text := decode(match[0])):
             continue
         start, end = match.span()
-        parts += layer.text[at:start], text
-        starts += [*layer.starts[at:start], *[layer.starts[start]] * len(text)]
-        ends += [*layer.ends[at:start], *[layer.ends[end - 1]] * len(text)]
+        origins.take(size, layer.origins, at, start)
+        size += made.write(layer.text[at:start])
+        origins.add(size, *layer.span(start, end))
+        size += made.write(text)
         at = end
-    if not parts:
+    if not at:
         return None
-    return _Layer("".join(parts) + layer.text[at:], [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
+    origins.take(size, layer.origins, at, len(layer.text))
+    made.write(layer.text[at:])
+    return _Layer(made.getvalue(), origins)
 
 
 def _base64_parts(text: str) -> Iterator[tuple[int, int, str]]:
@@ -211,6 +292,10 @@ def _opened(layer: _Layer) -> Iterator[_Layer]:
         yield inner
     if ("\\" in text or "&#" in text) and (inner := _rewritten(layer, _UNICODE, _unicode_text)):
         yield inner
+    for pattern, decode in _PACKED_ESCAPES:
+        for match in pattern.finditer(text):
+            for inside in filter(None, _texts(decode(match[0]))):
+                yield _Layer(inside, part=layer.span(*match.span()))
     for first, last, found in _base64_parts(text):
         for inside in filter(None, _base64_texts(found)):
             yield _Layer(inside, part=layer.span(first, last))
@@ -228,8 +313,10 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     """Secrets as (start, kind's place, end): those written plainly, and all."""
     plain = sorted(_scan(text))
     every = set(plain)
+    origins = _Origins()
+    origins.add(0, 0)
     # One layer is open at each depth, so that the pieces of a long one come and go.
-    work, seen = [_opened(_Layer(text, range(len(text)), range(1, len(text) + 1)))], set()
+    work, seen = [_opened(_Layer(text, origins))], set()
     while work:
         if not (inner := next(work[-1], None)):
             work.pop()
