@@ -4,8 +4,9 @@ A store is a folder with two Parquet tables. ``payload`` has the raw ids in
 ascending key order, a few million bytes a row, each row with the keys and
 places of its documents. ``index`` has one row per bucket of keys: a minimal
 perfect hash that gives a key its slot, and for each slot the key's
-fingerprint, shard, place and length. Parquet only carries the bytes; it lets
-any cluster storage hold them and makes each write all or nothing.
+fingerprint and the shard, place and length of its documents. To look up a few
+keys, only their buckets and shards are read. Parquet only carries the bytes; it
+lets any cluster storage hold them and makes each write all or nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ from riverscore.sources.workspace import shared_dir
 #: Keys that one bucket of the index holds, on average.
 BUCKET_KEYS = 16_384
 
-_ENTRY = np.dtype([("print", "<u4"), ("shard", "<i4"), ("start", "<i8"), ("length", "<i8")])
+#: Buckets or shards that a lookup may name one by one; if it needs more, it reads all.
+MOST_NAMED = 1000
+
+_ENTRY = np.dtype([("print", "<u4"), ("first", "<u4"), ("count", "<u4")])
+_PLACE = np.dtype([("shard", "<i4"), ("start", "<i8"), ("length", "<i8")])
 
 
 def write_store(
@@ -37,9 +42,8 @@ def write_store(
     """Encode ``docs`` and write a store to ``folder``, which must not exist.
 
     ``end_id`` closes each document; a null or empty text has no other id. Ids
-    take two bytes each, so the vocabulary must have at most 65,536. Rows
-    without a key, and repeats of a key after its first, are in the payload
-    but not in the index.
+    take two bytes each, or four where one of them needs it. A repeated key stands
+    for all its rows. Rows without a key are in the payload but not in the index.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -50,8 +54,7 @@ def write_store(
             packed = [ids + end for ids in encode([x or "" for x in part.column(text).to_pylist()])]
             lengths = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
             ids = np.frombuffer(b"".join(packed), dtype="<u4")
-            if int(ids.max()) >= 1 << 16:
-                raise ValueError("ids of more than two bytes")
+            width = 2 if int(ids.max()) < 1 << 16 else 4
             starts = before + np.cumsum(lengths) - lengths
             one = pa.array([0, part.num_rows], pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -60,15 +63,16 @@ def write_store(
                     pa.ListArray.from_arrays(one, part.column(key)),
                     pa.ListArray.from_arrays(one, pa.array(starts)),
                     pa.ListArray.from_arrays(one, pa.array(lengths)),
-                    pa.array([ids.astype("<u2").tobytes()], pa.binary()),
+                    pa.array([width], pa.int32()),
+                    pa.array([ids.astype(f"<u{width}").tobytes()], pa.binary()),
                 ],
-                names=["shard", "keys", "starts", "lengths", "ids"],
+                names=["shard", "keys", "starts", "lengths", "width", "ids"],
             )
             before += int(lengths.sum())
 
     rows = keyed_text(docs, key, text).repartitionByRange(F.col(key)).sortWithinPartitions(key)
     payload = rows.mapInArrow(
-        run, f"shard int, keys array<{kind}>, starts array<long>, lengths array<long>, ids binary"
+        run, f"shard int, keys array<{kind}>, starts array<long>, lengths array<long>, width int, ids binary"
     )
     payload.write.parquet(f"{folder}/payload")
     _write_index(docs.sparkSession, folder)
@@ -91,24 +95,25 @@ def _write_index(spark: SparkSession, folder: str) -> None:
     buckets = 1 + entries.count() // BUCKET_KEYS
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["shard", "start"]).drop_duplicates(["hash", "print"])
         keys = rows["hash"].to_numpy(np.int64).view(np.uint64)
-        table = PerfectHash(keys)
-        stored = np.zeros(len(rows), dtype=_ENTRY)
-        at = table.slots(keys)
-        stored["print"][at] = _fingerprint(rows)
-        for name in ("shard", "start", "length"):
-            stored[name][at] = rows[name]
+        table = PerfectHash(np.unique(keys))
+        rows = rows.assign(slot=table.slots(keys)).sort_values(["slot", "shard", "start"])
+        _, first, count = np.unique(rows["slot"], return_index=True, return_counts=True)
+        stored, places = np.zeros(len(first), dtype=_ENTRY), np.zeros(len(rows), dtype=_PLACE)
+        stored["print"], stored["first"], stored["count"] = _fingerprint(rows)[first], first, count
+        for name in _PLACE.names:
+            places[name] = rows[name]
         return pd.DataFrame(
             {
-                "bucket": rows["bucket"].iloc[:1],
+                "bucket": rows["bucket"].iloc[:1].to_numpy(),
                 "levels": [[level.astype("<i4").tobytes() for level in table.levels]],
                 "entries": [stored.tobytes()],
+                "places": [places.tobytes()],
             }
         )
 
     index = _hashed(entries, buckets).drop("key").groupBy("bucket")
-    index.applyInPandas(build, "bucket long, levels array<binary>, entries binary").withColumn(
+    index.applyInPandas(build, "bucket long, levels array<binary>, entries binary, places binary").withColumn(
         "buckets", F.lit(buckets)
     ).write.parquet(f"{folder}/index")
 
@@ -117,35 +122,53 @@ def _fingerprint(rows: pd.DataFrame) -> np.ndarray:
     return (rows["print"].to_numpy(np.int64).view(np.uint64) >> np.uint64(32)).astype(np.uint32)
 
 
-def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
-    """Find ``keys`` (one column) in the index: ``key``, ``shard``, ``start``, ``length``.
+def _named(rows: DataFrame, column: str) -> list | None:
+    """The different values of a column, unless there are very many."""
+    found = rows.select(column).distinct().limit(MOST_NAMED + 1).collect()
+    return [row[0] for row in found] if len(found) <= MOST_NAMED else None
 
-    One row per distinct key in the store; others are left out, but for one in
-    four billion, whose fingerprint matches by chance.
-    """
+
+def _probed(spark: SparkSession, folder: str, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """The result of :func:`locate`, and whether only part of the index is read for it."""
     index = spark.read.parquet(f"{folder}/index")
     first = index.select("buckets").first()
     wanted = keys.toDF("key").where("key IS NOT NULL").distinct()
     kind = wanted.schema["key"].dataType.simpleString()
 
     def find(rows: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame({"key": rows["key"], "shard": 0, "start": 0, "length": 0})
         if rows.empty or tables.empty:
-            return found.iloc[:0]
+            return pd.DataFrame({"key": rows["key"], "shard": 0, "start": 0, "length": 0}).iloc[:0]
         table = PerfectHash.stored([np.frombuffer(level, dtype="<i4") for level in tables["levels"].iloc[0]])
-        entries = np.frombuffer(tables["entries"].iloc[0], dtype=_ENTRY)
+        entries, places = (np.frombuffer(tables[c].iloc[0], dtype=d) for c, d in (("entries", _ENTRY), ("places", _PLACE)))
         slots = table.slots(rows["hash"].to_numpy(np.int64).view(np.uint64))
         hit = entries[slots]
-        for name in ("shard", "start", "length"):
-            found[name] = hit[name]
-        return found[(slots >= 0) & (hit["print"] == _fingerprint(rows))]
-
-    probes = _hashed(wanted, first["buckets"] if first else 1)
-    return (
+        known = (slots >= 0) & (hit["print"] == _fingerprint(rows))
+        hit, counts = hit[known], hit["count"][known].astype(np.int64)
+        # The places of a key's documents follow each other.
+        at = np.repeat(hit["first"] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        return pd.DataFrame({"key": rows["key"][known].repeat(counts).array} | {c: places[c][at] for c in _PLACE.names})
+
+    buckets = first["buckets"] if first else 1
+    probes = _hashed(wanted, buckets)
+    named = _named(probes, "bucket") if buckets > 1 else None
+    part = named is not None and len(named) < buckets
+    if part:
+        index = index.where(F.col("bucket").isin(named))
+    located = (
         probes.groupBy("bucket")
         .cogroup(index.drop("buckets").groupBy("bucket"))
         .applyInPandas(find, f"key {kind}, shard int, start long, length long")
     )
+    return located, part or buckets == 1
+
+
+def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
+    """Find ``keys`` (one column) in the index: ``key``, ``shard``, ``start``, ``length``.
+
+    One row per document of each distinct key; keys that aren't in the store are
+    left out, but for one in four billion, whose fingerprint matches by chance.
+    """
+    return _probed(spark, folder, keys)[0]
 
 
 def fetch(spark: SparkSession, folder: str, keys: DataFrame, value: Column | None = None) -> DataFrame:
@@ -159,16 +182,19 @@ def fetch(spark: SparkSession, folder: str, keys: DataFrame, value: Column | Non
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, starts, lengths, raw in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                ids = np.frombuffer(raw, dtype="<u2").astype("<u4").tobytes()
+            for shard, starts, lengths, width, raw in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = np.frombuffer(raw, dtype=f"<u{width}").astype("<u4").tobytes()
                 made = [ids[4 * (a - starts[0]) : 4 * (a - starts[0] + n)] for a, n in zip(starts, lengths)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard] * len(made), pa.int32()), pa.array(starts, pa.int64()), pa.array(made, pa.binary())],
                     names=["shard", "start", "ids"],
                 )
 
+    located, part = _probed(spark, folder, keys)
+    shards = _named(located, "shard") if part else None
+    needed = payload if shards is None else payload.where(F.col("shard").isin(shards))
     records = (
-        payload.select("shard", "starts", "lengths", "ids")
+        needed.select("shard", "starts", "lengths", "width", "ids")
         .mapInArrow(cut, "shard int, start long, ids binary")
         .select("shard", "start", (F.col("ids") if value is None else value).alias("value"))
     )
@@ -176,7 +202,7 @@ def fetch(spark: SparkSession, folder: str, keys: DataFrame, value: Column | Non
     # One row a shard, so a single task adds them up.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    return locate(spark, folder, keys).join(records, ["shard", "start"]).join(bases, "shard")
+    return located.join(records, ["shard", "start"]).join(bases, "shard")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

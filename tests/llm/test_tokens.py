@@ -8,6 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from riverscore.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from riverscore.llm import id_store
 from riverscore.llm.id_store import fetch, locate, write_store
 from riverscore.llm.packing import cut_documents, fill_sequences, pack
 from riverscore.llm.perfect_hash import PerfectHash
@@ -112,10 +113,33 @@ def test_id_store_finds_every_document(spark, docs, scratch):
     keys = spark.createDataFrame([(i,) for i in [*range(len(TEXTS)), 3, 999, None]], "k long")
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
-    found = {row["key"]: unpack(row["value"]) for row in fetch(spark, f"{scratch}/store", keys).collect()}
-    assert sorted(found) == list(range(len(TEXTS)))
+    rows = fetch(spark, f"{scratch}/store", keys).collect()
+    # A repeated key has all its rows, one after the other.
+    assert sorted(row["key"] for row in rows) == sorted([*range(len(TEXTS)), 7])
+    found = {row["key"]: unpack(row["value"]) for row in rows}
     for key, text in enumerate(TEXTS):
         if key != 7:
             assert found[key] == library.encode(text or "", add_special_tokens=False).ids + [1]
     write_store(docs.limit(0), f"{scratch}/none", path, end_id=1)
     assert locate(spark, f"{scratch}/none", keys).count() == 0
+
+
+def test_one_key_reads_its_bucket_and_its_shard(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(id_store, "BUCKET_KEYS", 50)
+    texts = spark.range(2000).selectExpr("id AS doc_id", "concat('document ', id) AS text")
+    write_store(texts, f"{scratch}/store", tokenizer_file("word_bpe_49k.json"), end_id=1)
+    one = fetch(spark, f"{scratch}/store", spark.createDataFrame([(1234,)], "k long"))
+    one.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert any("EqualTo(bucket," in line for line in filters) and any("EqualTo(shard," in line for line in filters)
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    (row,) = one.collect()
+    assert unpack(row["value"]) == library.encode("document 1234", add_special_tokens=False).ids + [1]
+
+
+def test_repeated_rows_and_ids_of_four_bytes(spark, scratch):
+    docs = spark.createDataFrame([(i % 20, f"text {i % 20}") for i in range(40)], "doc_id long, text string")
+    write_store(docs, f"{scratch}/store", tokenizer_file("word_bpe_49k.json"), end_id=70_000)
+    rows = fetch(spark, f"{scratch}/store", docs.select("doc_id")).collect()
+    assert len(rows) == 40 and len({row["base"] + row["start"] for row in rows}) == 40
+    assert all(unpack(row["value"])[-1] == 70_000 and len(unpack(row["value"])) == row["length"] for row in rows)
