@@ -499,7 +499,8 @@ def parameter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples to consider for the exclusion list: several values far outside their site's history."""
-    return history.suspect_samples(_stages(spark, data_dir).kept)
+    exclusions = read_table(spark, data_dir, "sample_exclusions")
+    return history.suspect_samples(samples.exclude_samples(_wide_snapshot(spark, data_dir), exclusions))
 
 
 # Collections and archived series -----------------------------------------

@@ -85,3 +85,41 @@ def test_empty_sites_with_one_dominant_site(spark):
     got = sorted(r["site"] for r in empty_sites(listed, scanned).collect())
     assert got == ["C", "D"]
     assert empty_sites(listed, scanned).columns == ["site", "site_name", "region"]
+
+
+def test_archived_readings_fill_only_what_was_never_delivered(spark):
+    from riverscore.operators.collections import archive_backfill
+    from riverscore.operators.deliveries import current_readings
+
+    first, second, third = (dt.datetime(2010, month, 1) for month in (1, 2, 3))
+    received = dt.datetime(2010, 6, 1)
+    log = spark.createDataFrame(
+        [
+            ("a", first, "pH", "7.1", "600", None, "Other", "id1", received),
+            ("a", first, "pH", "7.2", "600", None, "Other", "id1", received + dt.timedelta(days=1)),
+            ("b", first, "pH", None, None, None, None, None, received),
+        ],
+        schemas.OBSERVATIONS,
+    )
+    series = spark.createDataFrame(
+        [
+            # The first time was delivered, whatever its project; the second is given twice, and its last value counts.
+            ("a", "pH", [first, second, second, None], ["6.0", "<5", "<6", "9"]),
+            ("a", "Nitrate", [first], ["0.2"]),
+            ("b", "pH", [first, third], ["8.0", None]),
+            ("c", "pH", [], []),
+        ],
+        schemas.SERIES,
+    )
+    found = archive_backfill(current_readings(log), log, series)
+    columns = ("site", "time", "measurement", "raw_value", "project", "sample_id", "source")
+    assert sorted((tuple(row[c] for c in columns) for row in found.collect()), key=str) == sorted(
+        [
+            ("a", first, "pH", "7.2", "Other", "id1", "delivery"),
+            ("b", first, "pH", None, None, None, "delivery"),
+            ("a", second, "pH", "<6", None, None, "archive"),
+            ("a", first, "Nitrate", "0.2", None, None, "archive"),
+            ("b", third, "pH", None, None, None, "archive"),
+        ],
+        key=str,
+    )

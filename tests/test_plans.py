@@ -5,7 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from riverscore.operators.deliveries import duplicate_readings
+from riverscore.operators.samples import exclude_samples
 from riverscore.plans.pipeline import build, load_inputs
+from riverscore.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -82,3 +87,26 @@ def test_period_filter_reaches_the_scan(spark, data_root):
     stages = build(load_inputs(spark, f"{data_root}/sf0.001"), start=dt.datetime(2007, 1, 1))
     text = plan_text(stages.wide)
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in text or "GreaterThanOrEqual(time" in text
+
+
+def test_samples_without_an_id_are_dealt_to_all_tasks(spark, data_root):
+    """Also where the exclusion list is too large to broadcast."""
+    schema = "site string, time timestamp_ntz, sample_id string"
+    many = spark.range(4000).selectExpr("'s' AS site", "timestamp_ntz'2010-01-01' + make_interval(0,0,0,0,id) AS time", "if(id < 10, string(id), NULL) AS sample_id")
+    listed = spark.createDataFrame([("s", None, "3"), ("s", None, None), ("s", None, "x")], schema)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = exclude_samples(many, listed)
+        sizes = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+        copies = duplicate_readings(read_table(spark, f"{data_root}/sf0.001", "observations"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 3999 and max(sizes) < 1000
+    # Whatever of the log is shuffled to find repeated readings was aggregated before.
+    lines = copies.splitlines()
+    below = [lines[at + 1] + lines[at + 2] for at, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert below and all("HashAggregate" in x or "SortAggregate" in x for x in below)
