@@ -67,15 +67,21 @@ class SimilarSets:
     """Groups ``sets`` (sorted arrays of distinct 64-bit tokens, none empty) by similarity.
 
     ``sides``, if given, deals the sets to two sides; only pairs across count.
+    ``known``, if given, has equal labels for sets that are connected already.
     ``group`` then has, for each set, the place of the first set that it can
     reach by links. Pairs that are already connected aren't compared.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> None:
+    def __init__(
+        self, sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None, known: np.ndarray | None = None
+    ) -> None:
         self.sets, self.percent = sets, percent
         self.sides = np.zeros(len(sets), dtype=np.int64) if sides is None else np.asarray(sides)
         self.apart = sides is not None
         self.parent = list(range(len(sets)))
+        if known is not None:
+            _, first, label = np.unique(known, return_index=True, return_inverse=True)
+            self.parent = first[label].tolist()
         self.order = np.array(sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i]))), dtype=np.int64)
         for near in range(1, _FAN):
             for a, b in zip(self.order[:-near].tolist(), self.order[near:].tolist()):

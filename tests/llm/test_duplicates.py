@@ -5,9 +5,10 @@ import re
 
 import numpy as np
 
+from riverscore.llm import text_duplicates
 from riverscore.llm.components import components
 from riverscore.llm.signature_tree import SimilarSets
-from riverscore.llm.text_duplicates import Similarity, keep_one_of_each, link_texts
+from riverscore.llm.text_duplicates import Similarity, keep_one_of_each, link_texts, min_hashes, shingles
 from riverscore.llm.vector_duplicates import Hashing, link_vectors
 
 
@@ -90,6 +91,26 @@ def test_linked_texts_equal_comparison_of_all_pairs(spark):
     assert link_texts(rows.limit(0)).count() == 0
 
 
+def test_chain_of_loosely_similar_texts_is_not_compared_in_all_pairs(spark):
+    # Each text shares 65 % of its shingles with the next one, so candidate keys connect all of them.
+    texts = [" ".join(f"w{20 * i + j}" for j in range(100)) for i in range(400)]
+    rows = [(i, min_hashes(shingles(text), Similarity()).tolist()) for i, text in enumerate(texts)]
+    keyed = text_duplicates._shared_keys(spark.createDataFrame(rows, "id long, keys array<long>"))
+    assert keyed.select("id").distinct().count() > 390
+    none = spark.createDataFrame([], "id long, group long")
+    work = text_duplicates._at_fullest_key(keyed, 2048).union(text_duplicates._across_groups(keyed, none, 2048))
+    sizes = [row["count"] for row in work.groupBy("work").count().collect()]
+    assert max(sizes) < 10 and sum(n * (n - 1) / 2 for n in sizes) < 0.1 * 400 * 399 / 2
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert link_texts(table).where("doc_id != component_id").count() == 0
+
+
+def test_known_groups_are_not_compared_again():
+    sets = [np.arange(100 * i, 100 * i + 50, dtype=np.uint64) for i in range(4)]
+    sets.append(sets[3])
+    assert SimilarSets(sets, 80, known=np.array([7, 5, 7, 1, 2])).group.tolist() == [0, 1, 0, 3, 3]
+
+
 def test_linked_vectors_equal_comparison_of_all_pairs(spark):
     chosen = np.random.default_rng(6)
     rows = []
