@@ -178,7 +178,7 @@ def _across_groups(keyed: DataFrame, groups: DataFrame, block: int) -> DataFrame
     )
 
 
-def _compared(work: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _compared(work: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` among the texts of each ``work``, found by a signature tree."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +190,7 @@ def _compared(work: DataFrame, rows: DataFrame, similarity: Similarity) -> DataF
             linked = found.group != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[found.group[linked]])], names=["a", "b"])
 
-    dealt = work.join(rows, "id").select("id", "text", "work", "block", "alone", "group")
+    dealt = work.join(texts, "id").select("id", "text", "work", "block", "alone", "group")
     return dealt.repartition("work").sortWithinPartitions("work", "block", "id").mapInArrow(compare, "a long, b long")
 
 
@@ -209,9 +209,11 @@ def link_texts(
     classes = sketches.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"), F.first("keys").alias("keys")).checkpoint()
 
     keyed = _shared_keys(classes)
-    first = _compared(_at_fullest_key(keyed, similarity.block), rows, similarity)
+    # Kept apart, so that only this step moves the texts that meet no other.
+    texts = rows.join(keyed.select("id").distinct(), "id").checkpoint()
+    first = _compared(_at_fullest_key(keyed, similarity.block), texts, similarity)
     groups = components(first).toDF("id", "group").checkpoint()
-    rest = _compared(_across_groups(keyed, groups, similarity.block), rows, similarity)
+    rest = _compared(_across_groups(keyed, groups, similarity.block), texts, similarity)
     groups = components(groups.toDF("a", "b").union(rest))
     labelled = classes.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     labelled = labelled.select("same", F.coalesce("component", "id").alias("component_id"))
