@@ -36,7 +36,7 @@ from riverscore.operators import (
     validity,
 )
 from riverscore.plans import nightly
-from riverscore.plans.pipeline import build, load_inputs
+from riverscore.plans.pipeline import build, load_inputs, score_from_current
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.inputs import Progress, input_files, input_version, progress, remember
@@ -483,13 +483,15 @@ def index_revisions(
     Leaves out deliveries received and exclusions made since then; the other
     tables have no history.
     """
-    now = load_inputs(spark, data_dir)
-    then = replace(
-        now,
-        observations=now.observations.where(F.col("received_at") < F.lit(known_at).cast("timestamp_ntz")),
-        exclusions=now.exclusions.where(F.col("flagged_at") < F.lit(known_at).cast("timestamp_ntz")),
+    inputs = load_inputs(spark, data_dir)
+    flagged = inputs.exclusions.where(F.col("flagged_at") < F.lit(known_at).cast("timestamp_ntz"))
+    # Comments play no part in scores, so they needn't travel.
+    log = inputs.observations.withColumn("qa_comment", F.lit(None).cast("string"))
+    then, now = deliveries.readings_then_and_now(log, known_at)
+    return history.index_revisions(
+        _per_window(score_from_current(then, replace(inputs, exclusions=flagged)).scores),
+        _per_window(score_from_current(now, inputs).scores),
     )
-    return history.index_revisions(_per_window(build(then).scores), _per_window(build(now).scores))
 
 
 def parameter_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riverscore.operators.deliveries import duplicate_readings
 from riverscore.operators.samples import exclude_samples
+from riverscore.plans import jobs
 from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.tables import read_table
 
@@ -81,6 +82,13 @@ def test_wide_samples_shuffle_fact_rows_twice(spark, data_root):
     assert all("site#" in line and "sample_id#" in line for line in hashed)
 
 
+def test_both_states_of_the_index_come_from_one_merge(spark, data_root):
+    revisions = jobs.index_revisions(spark, f"{data_root}/sf0.001")
+    revisions.collect()
+    final = revisions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("observations.parquet") == 1 and "ReusedExchange" in final
+
+
 def test_period_filter_reaches_the_scan(spark, data_root):
     import datetime as dt
 
