@@ -99,6 +99,38 @@ def test_pieces_are_packed_without_gaps(docs):
         assert end <= room
 
 
+def fewest_sequences(lengths: list[int], room: int) -> int:
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(at: int, gaps: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(gaps) >= best:
+            return
+        if at == len(lengths):
+            best = len(gaps)
+            return
+        for gap in {gap for gap in gaps if gap >= lengths[at]}:
+            rest = list(gaps)
+            rest.remove(gap)
+            place(at + 1, tuple(sorted([*rest, gap - lengths[at]])))
+        place(at + 1, tuple(sorted([*gaps, room - lengths[at]])))
+
+    place(0, ())
+    return best
+
+
+def test_packing_comes_close_to_the_fewest_sequences():
+    draw = np.random.default_rng(5)
+    used = fewest = 0
+    for _ in range(150):
+        lengths = draw.integers(1, 17, draw.integers(1, 9))
+        made, least = int(fill_sequences(lengths, 16)[0].max()) + 1, fewest_sequences(lengths.tolist(), 16)
+        assert least <= made <= least + 1
+        used, fewest = used + made, fewest + least
+    assert used <= 1.02 * fewest
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(3).integers(1, 1025, 4000)
     sequence, _ = fill_sequences(lengths, 1024)
