@@ -24,8 +24,14 @@ _FILE = ("path", "length", "modified")
 
 
 def input_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
-    """Path, length and modification time of every file of the given tables (contents aren't read)."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in tables])
+    """Path, length and modification time of every file of the given tables.
+
+    Contents aren't read, so files of any size share a task: there are about as many
+    tasks as cores.  That setting is kept in a session of its own.
+    """
+    listing = spark.newSession()
+    listing.conf.set("spark.sql.files.maxPartitionBytes", str(2**60))
+    files = listing.read.format("binaryFile").load([table_path(data_dir, name) for name in tables])
     return files.select("path", "length", F.col("modificationTime").alias("modified"))
 
 

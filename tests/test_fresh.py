@@ -149,3 +149,17 @@ def test_region_report_scans_three_years(spark, tables):
     assert {row[0] for row in wide.select(F.year("time")).distinct().collect()} == {2013, 2014, 2015}
     plan = wide._jdf.queryExecution().executedPlan().toString()
     assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_large_files_are_listed_by_few_tasks(spark, scratch):
+    spark.range(0, 40, 1, 40).write.parquet(f"{scratch}/observations.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        # As if every file were larger than a task may read.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+        files = input_files(spark, scratch, ["observations"])
+        assert files.count() == 40
+        assert files.select(F.spark_partition_id()).distinct().count() <= 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100b"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
