@@ -61,43 +61,54 @@ def parameter_trends(long: DataFrame) -> DataFrame:
     compared (January with January), so seasons don't count as a trend.  ``s``
     is the number of rises minus falls over all pairs of years, ``z`` its
     standard score with ties taken into account, and ``slope`` the median
-    change per year.  The lists that are compared hold one value per year.
+    change per year.  A series travels as one list with a value per month; its
+    pairs, which are many more, exist only while its row is computed.
     """
     series = [*SITE_KEY, "parameter"]
     monthly = (
         long.where(F.col("value").isNotNull())
         .groupBy(*series, F.year("time").alias("year"), F.month("time").alias("month"))
-        .agg(F.round(F.median("value"), 6).alias("x"))
+        .agg(F.sort_array(F.collect_list("value")).alias("_values"))
+        .select(*series, "year", "month", F.round(_middle("_values"), 6).alias("x"))
     )
-    years = monthly.groupBy(*series, "month").agg(F.collect_list(F.struct("year", "x")).alias("_years"))
+    months = monthly.groupBy(*series).agg(F.collect_list(F.struct("month", "year", "x")).alias("_months"))
 
-    def slopes_from(earlier: Column) -> Column:
-        later = F.filter("_years", lambda y: y["year"] > earlier["year"])
-        return F.transform(later, lambda y: (y["x"] - earlier["x"]) / (y["year"] - earlier["year"]))
+    def slopes(years: Column) -> Column:
+        def from_year(earlier: Column) -> Column:
+            later = F.filter(years, lambda y: y["year"] > earlier["year"])
+            return F.transform(later, lambda y: (y["x"] - earlier["x"]) / (y["year"] - earlier["year"]))
 
-    def tie_term(value: Column) -> Column:
-        # Summed over the t members of a tie, this is t(t-1)(2t+5).
-        ties = F.size(F.filter("_years", lambda y: y["x"] == value["x"])).cast("long")
-        return (ties - 1) * (2 * ties + 5)
+        return F.flatten(F.transform(years, from_year))
 
-    n = F.size("_years").cast("long")
-    tied = F.aggregate(F.transform("_years", tie_term), F.lit(0).cast("long"), lambda total, term: total + term)
-    pairs = years.select(
+    def spread(years: Column) -> Column:
+        def tie_term(value: Column) -> Column:
+            # Summed over the t members of a tie, this is t(t-1)(2t+5).
+            ties = F.size(F.filter(years, lambda y: y["x"] == value["x"])).cast("long")
+            return (ties - 1) * (2 * ties + 5)
+
+        n = F.size(years).cast("long")
+        return n * (n - 1) * (2 * n + 5) - _total(F.transform(years, tie_term))
+
+    names = F.sequence(F.lit(1), F.lit(12))
+    alike = months.withColumn("_alike", F.transform(names, lambda name: F.filter("_months", lambda m: m["month"] == name)))
+    tested = alike.select(
         *series,
-        n.alias("_n"),
-        (n * (n - 1) * (2 * n + 5) - tied).alias("_spread"),
-        F.posexplode_outer(F.flatten(F.transform("_years", slopes_from))).alias("_pair", "_slope"),
-    )
-    # A month's own figures count once, beside its first pair.
-    first = F.coalesce(F.col("_pair"), F.lit(0)) == 0
-    tested = pairs.groupBy(*series).agg(
-        F.sum(F.when(first, F.col("_n"))).alias("n_months"),
-        (F.count_if(F.col("_slope") > 0) - F.count_if(F.col("_slope") < 0)).alias("s"),
-        (F.sum(F.when(first, F.col("_spread"))) / 18).alias("_var"),
-        F.median("_slope").alias("slope"),
-    )
+        F.size("_months").cast("long").alias("n_months"),
+        (_total(F.transform("_alike", spread)) / 18).alias("_var"),
+        F.sort_array(F.flatten(F.transform("_alike", slopes))).alias("_slopes"),
+    ).withColumn("s", _total(F.transform("_slopes", lambda slope: F.signum(slope).cast("long"))))
     z = F.when(F.col("_var") > 0, (F.col("s") - F.signum("s")) / F.sqrt("_var"))
-    return tested.select(*series, "n_months", "s", z.alias("z"), "slope")
+    return tested.select(*series, "n_months", "s", z.alias("z"), _middle("_slopes").alias("slope"))
+
+
+def _middle(ordered: str) -> Column:
+    """The median of a list that is in order; NULL if it is empty."""
+    n = F.size(ordered)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
 def suspect_samples(

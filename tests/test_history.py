@@ -72,3 +72,12 @@ def test_index_as_known_before_a_correction_and_an_exclusion(spark, scratch):
     assert (row["n_then"], row["n_now"], row["status"]) == (2, 1, "changed")
     (row,) = jobs.index_revisions(spark, scratch, dt.datetime(2030, 1, 1)).collect()
     assert (row["n_then"], row["n_now"], row["status"]) == (1, 1, "unchanged")
+
+
+def test_pairs_of_years_stay_in_the_row_of_their_series(spark):
+    """There are many times more pairs than values, so they never become rows."""
+    schema = "site_name string, region string, site string, time timestamp_ntz, parameter string, value double"
+    rows = [("A", "R", "a", dt.datetime(2000 + year, 1, 1), "pH", float(year)) for year in range(4)]
+    trends = parameter_trends(spark.createDataFrame(rows, schema))
+    assert "Generate" not in trends._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[4:6] + (r["slope"],) for r in trends.collect()] == [(4, 6, 1.0)]
