@@ -21,12 +21,13 @@ def _square(level: Column, metres: str) -> Column:
     return F.floor(F.col(metres) / F.pow(F.lit(2.0), level)).cast("long")
 
 
-def nearest_sites(sites: DataFrame, neighbours: int = 5) -> DataFrame:
-    """The closest other sites of each site on a flat grid.
+def near_pairs(sites: DataFrame, neighbours: int = 5) -> DataFrame:
+    """Each site with all others that could be among its ``neighbours`` closest, and some more.
 
     The map is covered with squares of all sizes.  The smallest square that holds
-    enough other sites bounds how far the neighbours can be, and only the squares of
-    twice that size around the site are searched.  Dense and empty regions thus cost
+    enough other sites bounds how far the neighbours can be: no further than its
+    diagonal.  Only the squares of twice that size around the site are searched, and
+    pairs beyond the bound are dropped at once.  Dense and empty regions thus cost
     about the same, and no site meets all others.  Of many sites at one place only
     the first by name can be anyone's neighbours.
     """
@@ -39,6 +40,9 @@ def nearest_sites(sites: DataFrame, neighbours: int = 5) -> DataFrame:
         squares = {c: _square(F.col("level"), m) for c, m in (("x", "easting"), ("y", "northing"))}
         return rows.select("*", levels).withColumns(squares)
 
+    def whole_metres(distance: Column) -> Column:
+        return F.floor(distance + 0.5).cast("long")
+
     filled = placed(candidates)
     enough = filled.groupBy("level", "x", "y").agg(F.count("*").alias("_n")).where(F.col("_n") > neighbours)
     smallest = placed(known).join(enough, ["level", "x", "y"], "left_semi").groupBy("site").agg(F.min("level").alias("level"))
@@ -46,17 +50,27 @@ def nearest_sites(sites: DataFrame, neighbours: int = 5) -> DataFrame:
     # Sites without such a square are few, or far from all others: the largest squares around them hold everything.
     searched = (
         known.join(smallest, "site", "left")
+        .withColumn("reach", whole_metres(F.sqrt(F.lit(2.0)) * F.pow(F.lit(2.0), F.col("level"))))
         .withColumn("level", F.least(F.coalesce(F.col("level"), F.lit(TOP)) + 1, F.lit(TOP)))
         .select("*", F.inline(around))
-        .select("site", "easting", "northing", "level", (_square(F.col("level"), "easting") + F.col("i")).alias("x"), (_square(F.col("level"), "northing") + F.col("j")).alias("y"))
+        .select("site", "easting", "northing", "reach", "level", (_square(F.col("level"), "easting") + F.col("i")).alias("x"), (_square(F.col("level"), "northing") + F.col("j")).alias("y"))
     )
     other = filled.select(F.col("site").alias("neighbour"), F.col("easting").alias("_e"), F.col("northing").alias("_n"), "level", "x", "y")
-    distance = F.floor(F.sqrt(F.pow(F.col("easting") - F.col("_e"), 2) + F.pow(F.col("northing") - F.col("_n"), 2)) + 0.5)
-    nearest_first = Window.partitionBy("site").orderBy("distance_m", "neighbour")
+    distance = F.sqrt(F.pow(F.col("easting") - F.col("_e"), 2) + F.pow(F.col("northing") - F.col("_n"), 2))
     return (
         searched.join(other, ["level", "x", "y"])
         .where("site != neighbour")
-        .select("site", "neighbour", distance.cast("long").alias("distance_m"))
+        .select("site", "neighbour", whole_metres(distance).alias("distance_m"), "reach")
+        .where("reach IS NULL OR distance_m <= reach")
+        .drop("reach")
+    )
+
+
+def nearest_sites(sites: DataFrame, neighbours: int = 5) -> DataFrame:
+    """The closest other sites of each site on a flat grid, chosen among :func:`near_pairs`."""
+    nearest_first = Window.partitionBy("site").orderBy("distance_m", "neighbour")
+    return (
+        near_pairs(sites, neighbours)
         .withColumn("neighbour_rank", F.row_number().over(nearest_first))
         .where(F.col("neighbour_rank") <= neighbours)
         .select("site", "neighbour_rank", "neighbour", "distance_m")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from riverscore.operators.network import core_sites, nearest_sites
+from riverscore.operators.network import core_sites, near_pairs, nearest_sites
 
 LONG = "site_name string, region string, site string, time timestamp_ntz, parameter string, value double"
 
@@ -57,3 +57,10 @@ def test_core_sites_equal_a_search_of_all_sites(spark):
         found = sorted(map(tuple, core_sites(long, pool).collect()), key=str)
         assert found == sorted(expected, key=str), pool
     assert core_sites(long.where("value > 5")).count() == 0
+
+
+def test_sites_meet_only_those_that_could_be_neighbours(spark):
+    """On an even grid the search must not pair a site with all others in the squares around it."""
+    rows = [(f"{i:02d}-{j:02d}", 1000.0 * i + 1, 1000.0 * j + 1) for i in range(40) for j in range(40)]
+    pairs = near_pairs(spark.createDataFrame(rows, "site string, easting double, northing double"))
+    assert 5 * len(rows) <= pairs.count() < 120 * len(rows)
