@@ -56,6 +56,7 @@ def censored_summaries(readings: DataFrame) -> DataFrame:
         *series,
         "n",
         "n_below",
-        (F.col("_sum") + F.col("_least") * F.col("_rest")).alias("mean"),
+        # The last digits depend on the order in which the rows were summed.
+        F.round(F.col("_sum") + F.col("_least") * F.col("_rest"), 12).alias("mean"),
         *[F.when(F.col("_rest") < p - TOLERANCE, F.col(f"_{q}")).alias(q) for q, p in QUARTILES.items()],
     )

@@ -32,7 +32,7 @@ summed AS (
     FROM shares GROUP BY ALL
 )
 SELECT s.site_name, s.region, s.site, s.parameter, s.n, s.n_below,
-       m.total + s.least * m.rest AS mean,
+       round(m.total + s.least * m.rest, 12) AS mean,
        CASE WHEN m.rest < 0.25 - 1e-9 THEN m.q1 END AS q1,
        CASE WHEN m.rest < 0.5 - 1e-9 THEN m.q2 END AS median,
        CASE WHEN m.rest < 0.75 - 1e-9 THEN m.q3 END AS q3
