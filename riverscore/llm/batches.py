@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from riverscore.llm.worker_memory import forget
+
 SLICE_BYTES = 4 << 20
 
 
@@ -63,6 +65,7 @@ def filter_texts(
     """The rows for whose text ``keep`` says true, with all columns, without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for part in text_slices(batches, text):
             yield part.filter(pa.array(keep(part.column(text).to_pylist()), pa.bool_()))
 

@@ -7,7 +7,6 @@ pieces of a corpus repeat, and looking one up is far cheaper than encoding it.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -16,6 +15,8 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
+from riverscore.llm.worker_memory import kept
+
 _SPACE = r"\t-\r \x85\xa0  -     　"
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -101,12 +102,7 @@ def library_encoder(path: str) -> RememberingEncoder:
     return RememberingEncoder(encode_pieces)
 
 
-@functools.cache
-def _loaded(path: str) -> RememberingEncoder:
-    return library_encoder(path)
-
-
 def worker_encoder(path: str) -> RememberingEncoder:
-    """The encoder for ``path``, loaded once in each worker process."""
+    """The encoder for ``path``, kept by the worker process from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _loaded(path)
+    return kept(("encoder", path), lambda: library_encoder(path))

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riverscore.llm.batches import keyed_text, map_texts, text_slices
+from riverscore.llm.worker_memory import forget
 
 #: Kind, pattern, group that must be long enough, and its least length.
 KINDS = (
@@ -368,6 +369,7 @@ def redact_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with all rows and columns, secrets replaced in ``text``. Nulls stay null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for part in text_slices(batches, text):
             clean = [None if x is None else redact(x) for x in part.column(text).to_pylist()]
             yield part.set_column(part.schema.get_field_index(text), text, pa.array(clean, pa.string()))

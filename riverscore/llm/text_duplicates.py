@@ -22,6 +22,7 @@ from riverscore.llm.blocks import runs
 from riverscore.llm.components import components
 from riverscore.llm.perfect_hash import mix
 from riverscore.llm.signature_tree import SimilarSets
+from riverscore.llm.worker_memory import kept
 from riverscore.sources.workspace import shared_dir
 
 SHINGLE_WORDS = 5
@@ -51,7 +52,6 @@ class _Hashes(dict):
         return found
 
 
-_HASHES = _Hashes()
 _FACTORS = mix(np.arange(SHINGLE_WORDS, dtype=np.uint64), 11) | np.uint64(1)
 
 
@@ -62,7 +62,8 @@ def shingles(text: str | None) -> np.ndarray:
     words than a shingle has are one shingle; no words have none.
     """
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    known = kept("word hashes", _Hashes)
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     if not len(words):
         return hashes
     size = min(len(words), SHINGLE_WORDS)
