@@ -13,7 +13,7 @@ import struct
 from collections.abc import Callable
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from riverscore.llm.worker_memory import kept
 
@@ -28,6 +28,9 @@ _PIECES = re.compile(
     f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 ).findall
 
+#: A word that is one pre-token wherever words are split at white space and marks.
+_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
+
 #: Pieces of one generation in a worker's memory, which holds two. A full one replaces the
 #: older, so frequent pieces stay known; results don't depend on it.
 REMEMBERED = 500_000
@@ -75,6 +78,18 @@ class RememberingEncoder:
         return packed
 
 
+def _takes_words(tokenizer: Tokenizer) -> bool:
+    """Whether the model gets a word just as its bytes spell it, with the space before it."""
+    split = tokenizer.pre_tokenizer
+    return (
+        tokenizer.normalizer is None
+        and isinstance(split, pre_tokenizers.ByteLevel)
+        and split.use_regex
+        and not split.add_prefix_space
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 def library_encoder(path: str) -> RememberingEncoder:
     """An encoder for a tokenizer file of the ``tokenizers`` library, without special tokens."""
     tokenizer = Tokenizer.from_file(path)
@@ -85,17 +100,33 @@ def library_encoder(path: str) -> RememberingEncoder:
     def encode_all(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    model, spelling = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    direct, space = _takes_words(tokenizer), spelling.pre_tokenize_str(" ")[0][0]
+
+    def spelled(words: list[str]) -> list[str]:
+        """The words with a character for each byte, as the model knows them."""
+        text = _BORDER.join(words)
+        return (text.replace(" ", space) if text.isascii() else spelling.pre_tokenize_str(text)[0][0]).split(_BORDER)
+
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        # Words of letters only are encoded many at a time, with a border between them.
-        words = [piece for piece in pieces if piece.removeprefix(" ").isalpha()]
         found = {}
+        if direct:
+            # The model alone takes less time than the whole way through the tokenizer.
+            words = sorted(filter(_WORD, pieces), key=str.isascii)
+            for start in range(0, len(words), _TOGETHER):
+                some = words[start : start + _TOGETHER]
+                ids = [pack([token.id for token in model.tokenize(word)]) for word in spelled(some)]
+                found.update(zip(some, ids))
+        # Other words of letters only are encoded many at a time, with a border between them.
+        others = [piece for piece in pieces if piece not in found]
+        words = [piece for piece in others if piece.removeprefix(" ").isalpha()]
         for start in range(0, len(words), _TOGETHER):
             some = words[start : start + _TOGETHER]
             ids = np.array(encode_all([_BORDER.join([*some, ""])])[0], dtype="<u4")
             ends = np.flatnonzero(ids == border[0]).tolist()
             packed = ids.tobytes()
             found.update((word, packed[4 * a : 4 * b]) for word, a, b in zip(some, [0, *(x + 1 for x in ends)], ends))
-        others = [piece for piece in pieces if piece not in found]
+        others = [piece for piece in others if piece not in found]
         found.update((piece, pack(ids)) for piece, ids in zip(others, encode_all(others)))
         return [found[piece] for piece in pieces]
 

@@ -8,7 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from riverscore.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
-from riverscore.llm import id_store
+from riverscore.llm import id_store, remembered
 from riverscore.llm.id_store import fetch, locate, write_store
 from riverscore.llm.packing import cut_documents, fill_sequences, pack
 from riverscore.llm.perfect_hash import PerfectHash
@@ -65,6 +65,30 @@ def test_byte_bpe_equals_library_and_round_trips(docs, name):
     assert encode(docs.limit(0), vocabulary).count() == 0
 
 
+class CountingTokenizer:
+    """A tokenizer that notes the texts it encodes."""
+
+    def __init__(self, path: str) -> None:
+        self.inner, self.texts = Tokenizer.from_file(path), []
+
+    def __getattr__(self, name: str):
+        return getattr(self.inner, name)
+
+    def encode_batch_fast(self, texts: list[str], **options):
+        self.texts += texts
+        return self.inner.encode_batch_fast(texts, **options)
+
+
+def test_words_go_straight_to_the_model(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    counting = CountingTokenizer(path)
+    monkeypatch.setattr(remembered, "Tokenizer", type("Files", (), {"from_file": staticmethod(lambda _: counting)}))
+    text = "unheardofword another Überstraße éclair naïvement ÿ again"
+    found = unpack(library_encoder(path)([text])[0])
+    assert found == counting.inner.encode(text, add_special_tokens=False).ids
+    assert counting.texts == []
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_equal_whole_texts(name):
     library = Tokenizer.from_file(tokenizer_file(name))
