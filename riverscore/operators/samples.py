@@ -8,15 +8,21 @@ project or sample number are different samples and never combine.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverscore import settings
-from riverscore.functions.parsing import parameter_label
+from riverscore.functions.parsing import in_programme, parameter_label, parse_censored, parse_quality_code, passes_quality
 from riverscore.schemas import SAMPLE_KEY
 
+# The sample key before the site's names are attached.
+_VISIT = ("site", "time", "project", "sample_id")
+
 
 def _measured(parameters: Sequence[str], derived: str, derived_from: Sequence[str]) -> list[str]:
     """Parameters read from the pivot: the scored ones that are measured,
@@ -37,15 +43,15 @@ def _sample_name() -> Column:
     )
 
 
-def _pivot_cell(parameter: str, sample_name: Column) -> Column:
+def _pivot_cell(parameter: str, sample_name: Column, hit: Column | None = None, value: Column | None = None) -> Column:
     """Value of the sample's reading of one parameter; fails on a repeated reading.
 
     The check sits inside the value expression so it cannot be pruned away.
     """
-    hit = F.col("parameter") == F.lit(parameter)
+    hit = F.col("parameter") == F.lit(parameter) if hit is None else hit
     message = F.concat(F.lit(f"repeated {parameter} reading in sample: "), sample_name)
     return F.when(F.count_if(hit) > 1, F.raise_error(message)).otherwise(
-        F.max(F.when(hit, F.col("value")))
+        F.max(F.when(hit, F.col("value") if value is None else value))
     )
 
 
@@ -75,10 +81,16 @@ def samples_wide(
     """
     measured = _measured(parameters, derived, derived_from)
     name = _sample_name()
-    key = SAMPLE_KEY if sites is None else tuple(c for c in SAMPLE_KEY if c not in ("site_name", "region"))
-    pivot = typed.groupBy(*key).agg(
+    pivot = typed.groupBy(*(SAMPLE_KEY if sites is None else _VISIT)).agg(
         *[_pivot_cell(p, name).alias(settings.wide_column(p)) for p in measured]
     )
+    return _finished(pivot, parameters, derived, derived_from, sites)
+
+
+def _finished(
+    pivot: DataFrame, parameters: Sequence[str], derived: str, derived_from: Sequence[str], sites: DataFrame | None
+) -> DataFrame:
+    """Pivoted samples with the sites' names and the derived parameter."""
     if sites is not None:
         pivot = pivot.join(sites.select("site", "site_name", "region"), "site", "inner")
     left, right = (settings.wide_column(p) for p in derived_from)
@@ -86,6 +98,121 @@ def samples_wide(
     return pivot.select(*SAMPLE_KEY, *[settings.wide_column(p) for p in parameters])
 
 
+def samples_of_log(
+    log: DataFrame,
+    sites: DataFrame,
+    determinands: DataFrame,
+    programme: str = settings.PROGRAMME,
+    min_quality: int = settings.MIN_QUALITY,
+    parameters: Sequence[str] = settings.PARAMETER_ORDER,
+    derived: str = settings.DERIVED_PARAMETER,
+    derived_from: Sequence[str] = settings.DERIVED_FROM,
+) -> DataFrame:
+    """:func:`samples_wide` straight from the delivery log.
+
+    Merging the log into current readings first would sort and shuffle every reading.
+    Here each task combines its deliveries into one row per sample, which holds
+    the latest delivery of each parameter, and only these rows are sorted or shuffled.
+    """
+    measured = _measured(parameters, derived, derived_from)
+    latest = _latest_cells(log, determinands, programme, min_quality, measured, {"": None})
+    return _finished(_joined_cells(latest, measured), parameters, derived, derived_from, sites)
+
+
+def samples_then_and_now(
+    log: DataFrame,
+    sites: DataFrame,
+    determinands: DataFrame,
+    known_at: dt.datetime,
+    programme: str = settings.PROGRAMME,
+    min_quality: int = settings.MIN_QUALITY,
+    parameters: Sequence[str] = settings.PARAMETER_ORDER,
+    derived: str = settings.DERIVED_PARAMETER,
+    derived_from: Sequence[str] = settings.DERIVED_FROM,
+) -> tuple[DataFrame, DataFrame]:
+    """The samples as known before a moment, and as they are now.
+
+    One aggregate over the log finds both.  Each side takes its own from the same
+    rows, so Spark reads, combines and shuffles the log once for both.
+    """
+    measured = _measured(parameters, derived, derived_from)
+    early = F.col("received_at") < F.lit(known_at).cast("timestamp_ntz")
+    both = _latest_cells(log, determinands, programme, min_quality, measured, {"then ": early, "now ": None})
+    cells = [*measured, _OTHER]
+    states = F.array(
+        *[F.struct(F.lit(state).alias("state"), *[F.col(f"`{state}{c}`").alias(c) for c in cells]) for state in ("then ", "now ")]
+    )
+    rows = both.select(*_VISIT, F.inline(states))
+    then, now = (
+        _finished(_joined_cells(rows.where(F.col("state") == state), measured), parameters, derived, derived_from, sites)
+        for state in ("then ", "now ")
+    )
+    return then, now
+
+
+# The cell of a reading that isn't one of the pivoted parameters.
+_OTHER = "other"
+
+
+def _latest_cells(
+    log: DataFrame,
+    determinands: DataFrame,
+    programme: str,
+    min_quality: int,
+    measured: Sequence[str],
+    states: dict[str, Column | None],
+) -> DataFrame:
+    """The latest delivery of each parameter, for each state of the log: a prefix and the deliveries it counts.
+
+    A cell is a plain number, so that Spark combines deliveries by hashing, without
+    a sort: NaN if the latest delivery's quality fails, infinity if it passes but has
+    no number (no parsed value is either), and NULL if nothing was delivered.
+
+    A sample is one row, but readings of any other measurement, and of second names of
+    a parameter, have rows of their own, as a cell holds one reading only.
+    """
+    # The lookup has a few rows; in one partition it needs no shuffle.
+    names = determinands.where(F.col("measurement").isNotNull()).select("measurement", "parameter").coalesce(1)
+    order = F.row_number().over(Window.partitionBy("parameter").orderBy("measurement"))
+    passes = passes_quality(parse_quality_code("raw_quality"), min_quality)
+    number = F.coalesce(parse_censored("raw_value"), F.lit(float("inf")))
+    pivoted = F.coalesce(F.col("parameter").isin(*measured), F.lit(False))
+    rows = (
+        log.where(in_programme("project", programme))
+        .join(names.withColumn("_order", order), "measurement", "left")
+        .select(
+            *_VISIT,
+            "received_at",
+            F.when(pivoted, F.col("parameter")).otherwise(F.lit(_OTHER)).alias("_cell"),
+            F.when(~pivoted | (F.col("_order") > 1), F.struct("measurement", "_order")).alias("_apart"),
+            F.when(passes, number).otherwise(F.lit(float("nan"))).alias("_reading"),
+        )
+    )
+
+    # A delivery without a date counts as the oldest.
+    received = F.coalesce("received_at", F.lit(dt.datetime(1, 1, 2)).cast("timestamp_ntz"))
+
+    def latest(cell: str, counted: Column | None) -> Column:
+        hit = F.col("_cell") == F.lit(cell)
+        return F.max_by("_reading", F.when(hit if counted is None else hit & counted, received))
+
+    return rows.groupBy(*_VISIT, "_apart").agg(
+        *[latest(c, counted).alias(f"{state}{c}") for state, counted in states.items() for c in (*measured, _OTHER)]
+    )
+
+
+def _joined_cells(latest: DataFrame, measured: Sequence[str]) -> DataFrame:
+    """One row per sample with any passing reading, from the rows of :func:`_latest_cells`."""
+    passing = {c: F.col(c).isNotNull() & ~F.isnan(c) for c in (*measured, _OTHER)}
+    name = _sample_name()
+    return latest.where(reduce(or_, passing.values())).groupBy(*_VISIT).agg(
+        *[
+            _pivot_cell(p, name, passing[p], F.nullif(F.col(p), F.lit(float("inf")))).alias(settings.wide_column(p))
+            for p in measured
+        ]
+    )
+
+
 def repeated_sample_readings(typed: DataFrame) -> DataFrame:
     """Sample keys with more than one reading of a parameter, which the pivot rejects."""
     return (

@@ -18,7 +18,7 @@ from riverscore.operators.deliveries import current_readings
 from riverscore.operators.guidelines import guideline_tests
 from riverscore.operators.publish import index_long
 from riverscore.operators.readings import programme_readings, time_range, typed_readings
-from riverscore.operators.samples import exclude_samples, samples_long, samples_wide
+from riverscore.operators.samples import exclude_samples, samples_long, samples_of_log, samples_wide
 from riverscore.operators.scoring import score_sites
 from riverscore.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def build(
         window_years,
         parameters,
         seasonal,
-        scored=current_readings(log.drop("qa_comment")),
+        wide=samples_of_log(log, inputs.sites, inputs.determinands, programme, min_quality, parameters),
     )
 
 
@@ -95,18 +95,18 @@ def score_from_current(
     window_years: int = settings.WINDOW_YEARS,
     parameters: Sequence[str] = settings.PARAMETER_ORDER,
     seasonal: bool = True,
-    scored: DataFrame | None = None,
+    wide: DataFrame | None = None,
 ) -> Stages:
     """The pipeline from an already merged current-readings table.
 
     ``typed`` is the published typed-readings table; the samples are pivoted
     from the same readings before the site lookup (see
-    :func:`riverscore.operators.samples.samples_wide`).  ``scored`` has the
-    same readings with only the columns that scores need.
+    :func:`riverscore.operators.samples.samples_wide`), unless ``wide`` has them.
     """
     typed = typed_readings(current, inputs.sites, inputs.determinands, programme, min_quality)
-    readings = programme_readings(current if scored is None else scored, inputs.determinands, programme, min_quality)
-    wide = samples_wide(readings, parameters, sites=inputs.sites)
+    if wide is None:
+        readings = programme_readings(current, inputs.determinands, programme, min_quality)
+        wide = samples_wide(readings, parameters, sites=inputs.sites)
     kept = exclude_samples(wide, inputs.exclusions)
     long = samples_long(wide, inputs.exclusions, inputs.determinands, parameters)
     tests = guideline_tests(long, inputs.determinands, inputs.seasonal_limits if seasonal else None)

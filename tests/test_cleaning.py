@@ -15,7 +15,13 @@ from riverscore.functions.parsing import (
 )
 from riverscore.operators.deliveries import current_readings, duplicate_readings, merge_new_deliveries
 from riverscore.operators.readings import quarantine_readings, split_samples, typed_readings
-from riverscore.operators.samples import repeated_sample_readings, samples_wide, unpivot_samples
+from riverscore.operators.samples import (
+    repeated_sample_readings,
+    samples_of_log,
+    samples_then_and_now,
+    samples_wide,
+    unpivot_samples,
+)
 
 from builders import determinands, observations, sample, sample_rows, sites
 
@@ -136,6 +142,45 @@ def test_repeated_reading_fails_the_pivot(spark):
     assert rep["count"] == 2
 
 
+def test_samples_of_the_log_equal_those_of_merged_readings(spark):
+    t, later = D(2016, 1, 1), D(2018, 1, 1)
+    lookup = determinands(spark).unionByName(  # an older name of a measurement
+        spark.createDataFrame([("pH", None, "Acidity", None, None, None, None, None)], schemas.DETERMINANDS)
+    )
+
+    def reading(sample_id, measurement, text, quality="600", received=t, project="SW SoE"):
+        return ("S1", t, measurement, text, quality, None, project, sample_id, received)
+
+    rows = [
+        reading("corrected", "pH", "7.0"), reading("corrected", "pH", "7.5", received=later),
+        reading("copied", "pH", "7.0"), reading("copied", "pH", "7.0"),
+        reading("undated", "pH", "7.0", received=None),
+        reading("once undated", "pH", "7.0", received=None), reading("once undated", "pH", "7.3"),
+        reading("no longer a number", "pH", "7.0"), reading("no longer a number", "pH", "ND", received=later),
+        reading("withdrawn", "pH", "7.0"), reading("withdrawn", "pH", "7.0", "-1", later),
+        reading("unmapped", "Conductivity", "120"),
+        reading("unmapped, withdrawn", "Conductivity", "120"), reading("unmapped, withdrawn", "Conductivity", "120", "-1", later),
+        reading("one left", "Conductivity", "120", "-1", later), reading("one left", "Clarity", "1"),
+        reading("old name", "Acidity", "6.9"),
+        reading("one name left", "Acidity", "6.9"), reading("one name left", "pH", "7.1", "-1", later),
+        reading(None, "Ammonia", "<0.1", project=None), reading(None, "Nitrite", "0.2", project=None),
+        reading("other project", "pH", "7", project="Other"),
+    ]
+    log = observations(spark, rows)
+
+    def merged(deliveries):
+        return sorted(map(repr, samples_wide(typed_readings(current_readings(deliveries), sites(spark), lookup)).collect()))
+
+    assert sorted(map(repr, samples_of_log(log, sites(spark), lookup).collect())) == merged(log)
+    assert len(merged(log)) == 10
+    then, now = samples_then_and_now(log, sites(spark), lookup, D(2017, 1, 1))
+    assert sorted(map(repr, now.collect())) == merged(log)
+    assert sorted(map(repr, then.collect())) == merged(log.where("received_at < '2017-01-01'"))
+    both = observations(spark, [reading("both names", "Acidity", "6.9"), reading("both names", "pH", "7.1")])
+    with pytest.raises(Exception, match="repeated pH reading in sample: site=S1"):
+        samples_of_log(both, sites(spark), lookup).collect()
+
+
 def test_declared_schemas_match_test_tables(spark, data_root):
     from riverscore.sources.tables import read_table
 
