@@ -8,8 +8,6 @@ greatest ``received_at``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,28 +74,6 @@ def current_readings(observations: DataFrame) -> DataFrame:
     return latest_per_key(observations)
 
 
-def readings_then_and_now(observations: DataFrame, known_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """The current readings as known before a moment, and as they are now.
-
-    One aggregate over the log finds both deliveries of a reading.  Each side
-    takes its own from the same rows, so Spark reads, combines and shuffles the
-    log once for both.
-    """
-    payload = [c for c in observations.columns if c not in READING_KEY]
-    delivery = F.struct("received_at", *[c for c in payload if c != "received_at"])
-    early = F.col("received_at") < F.lit(known_at).cast("timestamp_ntz")
-    both = observations.groupBy(*READING_KEY).agg(
-        F.max(F.when(early, delivery)).alias("_then"), F.max(delivery).alias("_now")
-    )
-    states = F.array(
-        F.struct(F.lit(True).alias("past"), F.col("_then").alias("delivery")),
-        F.struct(F.lit(False).alias("past"), F.col("_now").alias("delivery")),
-    )
-    rows = both.select(*READING_KEY, F.inline(states)).where("delivery IS NOT NULL")
-    columns = [F.col(c) if c in READING_KEY else F.col(f"delivery.{c}") for c in observations.columns]
-    return rows.where("past").select(*columns), rows.where("NOT past").select(*columns)
-
-
 def merge_new_deliveries(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of deliveries into a current-readings table.
 

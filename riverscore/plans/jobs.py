@@ -36,7 +36,7 @@ from riverscore.operators import (
     validity,
 )
 from riverscore.plans import nightly
-from riverscore.plans.pipeline import build, load_inputs, score_from_current
+from riverscore.plans.pipeline import build, load_inputs
 from riverscore.sources.workspace import job_root
 from riverscore.sources import snapshots, versioned
 from riverscore.sources.inputs import Progress, input_files, input_version, progress, remember
@@ -485,13 +485,13 @@ def index_revisions(
     """
     inputs = load_inputs(spark, data_dir)
     flagged = inputs.exclusions.where(F.col("flagged_at") < F.lit(known_at).cast("timestamp_ntz"))
-    # Comments play no part in scores, so they needn't travel.
-    log = inputs.observations.withColumn("qa_comment", F.lit(None).cast("string"))
-    then, now = deliveries.readings_then_and_now(log, known_at)
-    return history.index_revisions(
-        _per_window(score_from_current(then, replace(inputs, exclusions=flagged)).scores),
-        _per_window(score_from_current(now, inputs).scores),
-    )
+    then, now = samples.samples_then_and_now(inputs.observations, inputs.sites, inputs.determinands, known_at)
+
+    def scores(wide: DataFrame, exclusions: DataFrame) -> DataFrame:
+        long = samples.samples_long(wide, exclusions, inputs.determinands)
+        return _per_window(scoring.score_sites(guidelines.guideline_tests(long, inputs.determinands, inputs.seasonal_limits)))
+
+    return history.index_revisions(scores(then, flagged), scores(now, inputs.exclusions))
 
 
 def parameter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
