@@ -82,6 +82,13 @@ def test_wide_samples_shuffle_fact_rows_twice(spark, data_root):
     assert all("site#" in line and "sample_id#" in line for line in hashed)
 
 
+def test_scores_sort_no_readings(spark, data_root):
+    """A sort of each task's deliveries would need memory for all of them, or spill."""
+    for job in (jobs.water_quality_index, jobs.index_revisions):
+        text = plan_text(job(spark, f"{data_root}/sf0.001"))
+        assert "HashAggregate" in text and "SortAggregate" not in text
+
+
 def test_both_states_of_the_index_come_from_one_merge(spark, data_root):
     revisions = jobs.index_revisions(spark, f"{data_root}/sf0.001")
     revisions.collect()
