@@ -302,12 +302,12 @@ def rolling_year_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_parameter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive test statistics per site, calendar year and parameter."""
-    return scoring.yearly_parameter_totals(_stages(spark, data_dir).tests)
+    return scoring.yearly_parameter_totals(_stages(spark, data_dir).gathered)
 
 
 def parameter_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test statistics per site window and parameter."""
-    yearly = scoring.yearly_parameter_totals(_stages(spark, data_dir).tests)
+    yearly = scoring.yearly_parameter_totals(_stages(spark, data_dir).gathered)
     return scoring.parameter_window_stats(yearly)
 
 
@@ -333,7 +333,7 @@ def score_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_factor_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older attribution, on tests with fixed (non-seasonal) limits."""
-    return scoring.three_factor_contribution(build(load_inputs(spark, data_dir), seasonal=False).tests)
+    return scoring.three_factor_contribution(build(load_inputs(spark, data_dir), seasonal=False).gathered)
 
 
 def index_long(spark: SparkSession, data_dir: str) -> DataFrame:

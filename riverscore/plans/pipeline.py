@@ -18,7 +18,7 @@ from riverscore.operators.deliveries import current_readings
 from riverscore.operators.guidelines import guideline_tests
 from riverscore.operators.publish import index_long
 from riverscore.operators.readings import programme_readings, time_range, typed_readings
-from riverscore.operators.samples import exclude_samples, samples_long, samples_of_log, samples_wide
+from riverscore.operators.samples import exclude_samples, gather_site_years, samples_long, samples_of_log, samples_wide
 from riverscore.operators.scoring import score_sites
 from riverscore.sources.tables import read_table
 
@@ -47,7 +47,10 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 @dataclass(frozen=True)
 class Stages:
-    """Every intermediate table of one pipeline run (all lazy)."""
+    """Every intermediate table of one pipeline run (all lazy).
+
+    ``gathered`` has the same rows as ``tests``, arranged for totals per site and year.
+    """
 
     current: DataFrame
     typed: DataFrame
@@ -55,6 +58,7 @@ class Stages:
     kept: DataFrame
     long: DataFrame
     tests: DataFrame
+    gathered: DataFrame
     scores: DataFrame
     index: DataFrame
 
@@ -109,7 +113,10 @@ def score_from_current(
         wide = samples_wide(readings, parameters, sites=inputs.sites)
     kept = exclude_samples(wide, inputs.exclusions)
     long = samples_long(wide, inputs.exclusions, inputs.determinands, parameters)
-    tests = guideline_tests(long, inputs.determinands, inputs.seasonal_limits if seasonal else None)
-    scores = score_sites(tests, len(parameters), window_years)
+    limits = inputs.seasonal_limits if seasonal else None
+    tests = guideline_tests(long, inputs.determinands, limits)
+    by_year = samples_long(gather_site_years(wide), inputs.exclusions, inputs.determinands, parameters)
+    gathered = guideline_tests(by_year, inputs.determinands, limits)
+    scores = score_sites(gathered, len(parameters), window_years)
     index = index_long(scores, inputs.determinands, parameters)
-    return Stages(current, typed, wide, kept, long, tests, scores, index)
+    return Stages(current, typed, wide, kept, long, tests, gathered, scores, index)

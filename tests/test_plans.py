@@ -89,6 +89,15 @@ def test_scores_sort_no_readings(spark, data_root):
         assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+def test_scores_gather_site_years_before_their_totals(spark, data_root):
+    """Tasks that each held totals of nearly all site years would need more memory as sites are added."""
+    for job in (jobs.water_quality_index, jobs.score_sites, jobs.three_factor_contribution):
+        nodes = plan_nodes(plan_text(job(spark, f"{data_root}/sf0.001")))
+        gathered = [i for i, (name, details) in enumerate(nodes) if name == "Exchange" and "REBALANCE" in details]
+        assert len(gathered) == 1 and "hashpartitioning(site#" in nodes[gathered[0]][1] and "_year#" in nodes[gathered[0]][1]
+        assert gathered[0] < next(i for i, (name, _) in enumerate(nodes) if name == "Expand")
+
+
 def test_both_states_of_the_index_come_from_one_merge(spark, data_root):
     revisions = jobs.index_revisions(spark, f"{data_root}/sf0.001")
     revisions.collect()
